@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bizlink import config
@@ -48,17 +48,37 @@ def vector_text(c) -> Column:
 
 
 def ngram_count_vector(c, n: int = 3) -> Column:
-    """Sparse n-gram count vector as ``struct<grams: array<string>, weights: array<double>>``.
+    """Sparse n-gram vector as ``struct<grams, counts, weights>`` of parallel arrays.
 
-    ``weights`` are the counts divided by (Euclidean norm + 1e-8); both arrays
-    are empty for a text with fewer than ``n`` characters.
+    ``weights`` are the counts divided by (Euclidean norm + 1e-8); all arrays
+    are empty for a text with fewer than ``n`` characters. Inside a plan,
+    prefer :func:`with_ngram_vector`, which computes each step once.
     """
     grams = _ngrams(vector_text(c), n)
     distinct = F.array_sort(F.array_distinct(grams))
     counts = F.transform(distinct, lambda g: F.size(F.filter(grams, lambda x: x == g)).cast("double"))
     norm = F.sqrt(F.aggregate(counts, F.lit(0.0), lambda acc, x: acc + x * x))
     weights = F.transform(counts, lambda x: x / (norm + NORM_EPSILON))
-    return F.struct(distinct.alias("grams"), weights.alias("weights"))
+    return F.struct(distinct.alias("grams"), counts.alias("counts"), weights.alias("weights"))
+
+
+def with_ngram_vector(df: DataFrame, c: str, out: str, n: int = 3) -> DataFrame:
+    """Add column ``out`` = :func:`ngram_count_vector` of ``c``, one step per projection.
+
+    Each intermediate (grams, distinct grams, counts, norm) is its own column,
+    so the regex and the counting run once per row instead of once per use.
+    """
+    tmp = f"_{out}"
+    df = df.withColumn(f"{tmp}_all", _ngrams(vector_text(c), n))
+    df = df.withColumn(f"{tmp}_g", F.array_sort(F.array_distinct(f"{tmp}_all")))
+    df = df.withColumn(f"{tmp}_c", F.transform(
+        f"{tmp}_g", lambda g: F.size(F.filter(f"{tmp}_all", lambda x: x == g)).cast("double")))
+    df = df.withColumn(f"{tmp}_n", F.sqrt(F.aggregate(f"{tmp}_c", F.lit(0.0),
+                                                      lambda acc, x: acc + x * x)))
+    df = df.withColumn(out, F.struct(
+        F.col(f"{tmp}_g").alias("grams"), F.col(f"{tmp}_c").alias("counts"),
+        F.transform(f"{tmp}_c", lambda x: x / (F.col(f"{tmp}_n") + NORM_EPSILON)).alias("weights")))
+    return df.drop(f"{tmp}_all", f"{tmp}_g", f"{tmp}_c", f"{tmp}_n")
 
 
 def sparse_cosine(a_vec, b_vec) -> Column:

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bizlink.functions.similarity import ngram_count_vector
+from bizlink.functions.similarity import with_ngram_vector
 from bizlink.session import cut_lineage
 
 # Scores are rounded to this many places before ranking, so that sums taken in
@@ -110,7 +110,7 @@ def trigram_top_k(left: DataFrame, right: DataFrame, k: int = 5, block_size: int
     ``left_name, right_name, rank, score`` with the score rounded for ranking.
     """
     def vectors(df: DataFrame) -> DataFrame:
-        v = df.select("name", ngram_count_vector("name", n).alias("v"))
+        v = with_ngram_vector(df.select("name"), "name", "v", n)
         return (v.where(F.size("v.grams") > 0)
                  .select("name", F.col("v.grams").alias("grams"), F.col("v.weights").alias("weights")))
 
