@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlink import config
@@ -10,7 +10,7 @@ from bizlink.functions.text import domain_name_key, has_domain_suffix, normalize
 from bizlink.functions.urls import base_url, is_http, url_authority
 from bizlink.operators import reports
 from bizlink.operators.cleaning import check_web_rows, choose_shards, clean_web, extract_web
-from bizlink.operators.dedup import keep_first
+from bizlink.operators.dedup import keep_first, sequence_rows
 from bizlink.plans.sql_common import (
     RUN_TS_SQL,
     WEB_CHECKED_CTE,
@@ -22,7 +22,6 @@ from bizlink.plans.sql_common import (
     suffix_ok_sql,
     web_key_sql,
 )
-from bizlink.session import cut_lineage
 from bizlink.sources.tables import read_table
 
 
@@ -96,33 +95,6 @@ WHERE rn = 1
 """
 
 
-def sequence_rows(df: DataFrame, order_by, seq_col: str = "seq") -> DataFrame:
-    """Dense 0-based row numbers in a total order, without a single-partition window.
-
-    The rows are range-partitioned on the order, each partition numbers its
-    rows locally, and a small table of per-partition counts (one row per
-    partition) gives each partition its starting offset.
-    """
-    order = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    # Partition id and position within the partition, fixed by a checkpoint so
-    # that the counts and the numbering below read the same partitioning.
-    numbered = cut_lineage(ranged.withColumns({
-        "_part": F.spark_partition_id(),
-        "_mid": F.monotonically_increasing_id(),
-    }))
-    local = F.col("_mid") - F.shiftleft(F.col("_part").cast("bigint"), 33)
-    counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: the running total is the partition's first number.
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)))
-    return (numbered.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
-                    .withColumn(seq_col, (F.col("_offset") + local).cast("bigint"))
-                    .drop("_part", "_mid", "_offset"))
-
-
 def sequenced_crawl_extract(spark: SparkSession, root: str) -> DataFrame:
     """The crawl extract numbered densely, as a stand-in crawl id when none exists."""
     extract = crawl_extract(spark, root).drop("index")
