@@ -17,6 +17,7 @@ from bizlink import config
 from bizlink.config import LinkConfig
 from bizlink.functions.similarity import char_ngrams, hybrid_score, match_veto, ngram_jaccard
 from bizlink.operators.dedup import keep_first
+from bizlink.operators.frames import attach_single_row
 from bizlink.operators.knn import trigram_top_k
 
 SCORE_DECIMALS = 6
@@ -163,8 +164,7 @@ def unify_matches(exact: DataFrame, hybrid: DataFrame, web: DataFrame,
     )
     # One-row total, attached to every row through a broadcast of that single row.
     total = rows.agg(F.count_if(F.col("match_type") != "no_match").alias("total_matches"))
-    return (rows.crossJoin(F.broadcast(total))
-                .withColumn("matched_at", _ts(matched_at)))
+    return attach_single_row(rows, total).withColumn("matched_at", _ts(matched_at))
 
 
 def registry_with_flags(unified: DataFrame, registry: DataFrame) -> DataFrame:
@@ -224,9 +224,9 @@ def limit_input(registry: DataFrame, web: DataFrame, n: int | None = None) -> Da
 def hybrid_audit(hybrid: DataFrame, cfg: LinkConfig = LinkConfig()) -> DataFrame:
     """Every fuzzy match with its scores and the parameters really used."""
     total = hybrid.agg(F.count(F.lit(1)).alias("total_pairs"))
-    return (hybrid.crossJoin(F.broadcast(total))
-                  .select("registry_key", "web_key", "match_score", "semantic_score", "lexical_score",
-                          "total_pairs",
-                          F.lit(float(cfg.threshold)).alias("threshold"),
-                          F.lit(int(cfg.k)).alias("k"),
-                          F.lit(cfg.encoder).alias("method")))
+    return (attach_single_row(hybrid, total)
+            .select("registry_key", "web_key", "match_score", "semantic_score", "lexical_score",
+                    "total_pairs",
+                    F.lit(float(cfg.threshold)).alias("threshold"),
+                    F.lit(int(cfg.k)).alias("k"),
+                    F.lit(cfg.encoder).alias("method")))

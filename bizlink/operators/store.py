@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from bizlink import config
 from bizlink.operators.dedup import keep_first, sequence_rows
+from bizlink.operators.frames import attach_single_row
 
 REGISTRY_ATTRS = ["entity_name", "entity_type", "entity_status", "postcode", "state", "start_date",
                   "address"]
@@ -45,9 +46,9 @@ def assign_ids(store: DataFrame, new_rows: DataFrame, order_by: Sequence[str],
     """
     top = store.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("bigint").alias("_top"))
     numbered = sequence_rows(new_rows, order_by, "_seq")
-    return (numbered.crossJoin(F.broadcast(top))
-                    .withColumn(id_col, (F.col("_top") + F.col("_seq") + 1).cast("bigint"))
-                    .drop("_top", "_seq"))
+    return (attach_single_row(numbered, top)
+            .withColumn(id_col, (F.col("_top") + F.col("_seq") + 1).cast("bigint"))
+            .drop("_top", "_seq"))
 
 
 def _merge(store: DataFrame, batch: DataFrame, keys: Sequence[str], update_cols: Sequence[str],
@@ -161,8 +162,10 @@ def check_table(df: DataFrame, table: str, table_name: str, keys: Sequence[str])
     """Rows ``(table_name, id, rule)`` for every rule a stored row breaks, uniqueness included."""
     row_level = (df.select("id", F.explode(_row_rules(df, table)).alias("rule"))
                    .select(F.lit(table_name).alias("table_name"), "id", "rule"))
-    keyed = df.where(F.greatest(*[F.col(k).isNotNull() for k in keys]) if len(keys) == 1
-                     else F.least(*[F.col(k).isNotNull() for k in keys]))
+    all_keys = F.lit(True)
+    for k in keys:
+        all_keys = all_keys & F.col(k).isNotNull()
+    keyed = df.where(all_keys)
     shared = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
     dupes = (keyed.join(shared.select(*keys), list(keys), "left_semi")
                   .select(F.lit(table_name).alias("table_name"), "id", F.lit("unique").alias("rule")))

@@ -11,6 +11,7 @@ from bizlink.functions.urls import base_url, is_http, url_authority
 from bizlink.operators import reports
 from bizlink.operators.cleaning import check_web_rows, choose_shards, clean_web, extract_web
 from bizlink.operators.dedup import keep_first, sequence_rows
+from bizlink.operators.frames import attach_single_row
 from bizlink.plans.sql_common import (
     RUN_TS_SQL,
     WEB_CHECKED_CTE,
@@ -142,7 +143,7 @@ def crawl_shard_summary(spark: SparkSession, root: str, crawl: str = config.DEFA
     tried = chosen.agg(F.count(F.lit(1)).alias("shards_tried"))
     got = extract.agg(F.count_distinct("shard").alias("shards_with_rows"),
                       F.count(F.lit(1)).alias("rows"))
-    return tried.crossJoin(got)
+    return attach_single_row(tried, got)
 
 
 CRAWL_SHARD_SUMMARY_SQL = f"""

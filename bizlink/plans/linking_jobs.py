@@ -251,6 +251,8 @@ unified AS (
   FROM unified_rows)"""
 
 _UNIFIED_CHAIN = _HYBRID_CHAIN + _UNIFIED_CTE
+# The unified table as a chain of CTEs, for SQL that builds on it.
+UNIFIED_CHAIN_SQL = _UNIFIED_CHAIN
 
 
 def unified_links(spark: SparkSession, root: str) -> DataFrame:
