@@ -111,18 +111,21 @@ def valid_registry_rows(raw: DataFrame) -> DataFrame:
     return check_registry_rows(raw).where(F.col("rejected_by").isNull()).drop("rejected_by")
 
 
-def clean_registry(raw: DataFrame, run_ts=config.DEFAULT_RUN_TS) -> DataFrame:
-    """Validated register, one row per business number.
+def clean_registry(raw: DataFrame, run_ts=config.DEFAULT_RUN_TS, per: tuple = ()) -> DataFrame:
+    """Validated register, one row per business number (per value of the ``per`` columns).
 
     The surviving row per number is the one with the smallest ``source_order``
     (then the earliest ``run_date``); this is the extract's first occurrence.
+    With ``per=("run_date",)`` every snapshot is cleaned on its own.
     """
     valid = valid_registry_rows(raw)
     order = ["source_order"] + (["run_date"] if "run_date" in raw.columns else [])
-    first = keep_first(valid.select("abn", "entity_name", "entity_type", "entity_status",
+    order = [c for c in order if c not in per]
+    first = keep_first(valid.select(*per, "abn", "entity_name", "entity_type", "entity_status",
                                     "postcode", "state", "start_date", "registry_key", *order),
-                       ["abn"], order)
+                       [*per, "abn"], order)
     return first.select(
+        *per,
         "abn", "entity_name", "entity_type", "entity_status", "postcode", "state",
         "start_date",
         format_address("state", "postcode").alias("address"),
