@@ -51,7 +51,7 @@ def assign_ids(store: DataFrame, new_rows: DataFrame, order_by: Sequence[str],
             .drop("_top", "_seq"))
 
 
-def _merge(store: DataFrame, batch: DataFrame, keys: Sequence[str], update_cols: Sequence[str],
+def merge_rows(store: DataFrame, batch: DataFrame, keys: Sequence[str], update_cols: Sequence[str],
            insert_cols: dict, run_ts, columns: Sequence[str]) -> DataFrame:
     """Set-based upsert: update stored rows found in the batch, insert the rest with new ids.
 
@@ -81,14 +81,14 @@ def _merge(store: DataFrame, batch: DataFrame, keys: Sequence[str], update_cols:
 
 def upsert_registry(store: DataFrame, batch: DataFrame, run_ts=config.DEFAULT_RUN_TS) -> DataFrame:
     """Merge a clean register batch (one row per abn) into the stored register."""
-    return _merge(store.select(*REGISTRY_STORE_COLUMNS), batch, ["abn"], REGISTRY_ATTRS,
+    return merge_rows(store.select(*REGISTRY_STORE_COLUMNS), batch, ["abn"], REGISTRY_ATTRS,
                   {"match_flag": F.lit(0)}, run_ts, REGISTRY_STORE_COLUMNS)
 
 
 def upsert_web(store: DataFrame, batch: DataFrame, run_ts=config.DEFAULT_RUN_TS) -> DataFrame:
     """Merge a clean site batch into the stored sites by (domain, web_key)."""
     b = batch.select("domain", "web_key", "base_url", "extracted_index")
-    return _merge(store.select(*WEB_STORE_COLUMNS), b, ["domain", "web_key"],
+    return merge_rows(store.select(*WEB_STORE_COLUMNS), b, ["domain", "web_key"],
                   ["base_url", "extracted_index"], {"match_flag": F.lit(0)}, run_ts,
                   WEB_STORE_COLUMNS)
 
@@ -107,7 +107,7 @@ def match_batch(matched: DataFrame) -> DataFrame:
 def upsert_matches(store: DataFrame, matched: DataFrame, run_ts=config.DEFAULT_RUN_TS) -> DataFrame:
     """Merge one run's matched rows into the stored matches by (abn, web_key); nothing is removed."""
     batch = match_batch(matched)
-    return _merge(store.select(*MATCH_STORE_COLUMNS), batch, ["abn", "web_key"], MATCH_ATTRS,
+    return merge_rows(store.select(*MATCH_STORE_COLUMNS), batch, ["abn", "web_key"], MATCH_ATTRS,
                   {}, run_ts, MATCH_STORE_COLUMNS)
 
 
