@@ -160,23 +160,23 @@ def match_type_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- whole loads ----------------------------------------------------------------------------
 
-def load_stores(spark: SparkSession, root: str, run_ts=config.DEFAULT_RUN_TS,
-                out_root: str | None = None) -> DataFrame:
-    """Merge one run's register, sites and matches into the three stores and raise flags.
-
-    The three next tables are checked together and published as one version
-    only if no stored rule is broken. The result has one row per stored
-    table: its rows, matched and unmatched rows, the number of broken rules
-    and whether the version was published.
+def load_run(spark: SparkSession, registry: DataFrame, web: DataFrame, stores: dict[str, DataFrame],
+             run_ts=config.DEFAULT_RUN_TS, out_root: str | None = None) -> DataFrame:
+    """Link one run's clean register and sites, merge all three stores and publish them.
+
+    ``stores`` holds the current ``abr_store``, ``site_store`` and
+    ``link_store``. The three next tables are checked together and published
+    as one version only if no stored rule is broken. The result has one row
+    per stored table: its rows, matched and unmatched rows, the number of
+    broken rules and whether the version was published.
     """
-    registry, web = clean_inputs(spark, root, run_ts)
     t = link_tables(registry, web, matched_at=run_ts)
     unified_matched = t["unified"].where(F.col("match_type").isin(*MATCHED_TYPES))
     matched = unified_matched.join(t["registry"].select("abn", *S.REGISTRY_ATTRS), "abn")
-    reg_store = S.upsert_registry(read_table(spark, root, "abr_store"), t["registry"], run_ts)
-    site_store = S.upsert_web(read_table(spark, root, "site_store"), t["web"], run_ts)
+    reg_store = S.upsert_registry(stores["abr_store"], t["registry"], run_ts)
+    site_store = S.upsert_web(stores["site_store"], t["web"], run_ts)
     reg_next, site_next = S.propagate_flags(reg_store, site_store, unified_matched)
-    links_next = S.upsert_matches(read_table(spark, root, "link_store"), matched, run_ts)
+    links_next = S.upsert_matches(stores["link_store"], matched, run_ts)
     published, violations, done = checked_publish(
         spark, {"abr_store": reg_next, "site_store": site_next, "link_store": links_next},
         run_ts, out_root)
@@ -192,6 +192,17 @@ def load_stores(spark: SparkSession, root: str, run_ts=config.DEFAULT_RUN_TS,
                            F.lit(done).alias("published")))
 
 
+def load_stores(spark: SparkSession, root: str, run_ts=config.DEFAULT_RUN_TS,
+                out_root: str | None = None) -> DataFrame:
+    """Merge one run's register, sites and matches into the three stores and raise flags.
+
+    See :func:`load_run` for the checks, the publish and the result.
+    """
+    registry, web = clean_inputs(spark, root, run_ts)
+    stores = {name: read_table(spark, root, name) for name in STORE_KEYS}
+    return load_run(spark, registry, web, stores, run_ts, out_root)
+
+
 def daily_registry_refresh(spark: SparkSession, root: str, as_of=None,
                            run_ts=config.DEFAULT_RUN_TS, out_root: str | None = None) -> DataFrame:
     """Clean the chosen day's register snapshot, keep it under its date and merge it into the store.
