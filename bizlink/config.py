@@ -17,6 +17,25 @@ NOISE_WORDS = (
     "ltd", "private", "proprietary", "pty", "public", "pvt",
 )
 
+# Common abbreviations in registered names and the words they stand for, expanded
+# (whole words, case-insensitive) before keying when abbreviation expansion is on.
+ABBREVIATIONS = {
+    "assoc": "associates",
+    "aust": "australia",
+    "bros": "brothers",
+    "ctr": "centre",
+    "dept": "department",
+    "eng": "engineering",
+    "hldgs": "holdings",
+    "intl": "international",
+    "mgmt": "management",
+    "mfg": "manufacturing",
+    "natl": "national",
+    "prop": "proprietary",
+    "svcs": "services",
+    "tech": "technology",
+}
+
 # Stop words dropped from the words of a domain name.
 DOMAIN_STOP_WORDS = ("and", "at", "by", "for", "in", "of", "or", "the", "to", "with")
 

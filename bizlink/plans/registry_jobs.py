@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlink import config
-from bizlink.functions.text import legal_name_key
+from bizlink.functions.text import expand_abbreviations, legal_name_key
 from bizlink.operators import reports
 from bizlink.operators.cleaning import (
     check_registry_rows,
@@ -48,6 +48,20 @@ FROM (SELECT DISTINCT entity_name FROM abr_entries WHERE entity_name IS NOT NULL
 """
 
 
+def expanded_name_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct registered name with abbreviations expanded, and the key of the result.
+
+    ``plain_key`` is the key without expansion, so a reader can see which
+    names expansion changes and which keys it merges.
+    """
+    names = (read_table(spark, root, "abr_entries").select("entity_name")
+             .where(F.col("entity_name").isNotNull()).distinct())
+    expanded = names.withColumn("expanded_name", expand_abbreviations("entity_name"))
+    return expanded.select("entity_name", "expanded_name",
+                           legal_name_key("expanded_name").alias("registry_key"),
+                           legal_name_key("entity_name").alias("plain_key"))
+
+
 def resolve_conflicts(valid: DataFrame) -> DataFrame:
     """Best record per business number: Active first, then newest start date, then smallest name."""
     rows = valid.select("abn", "entity_status", "start_date", "entity_name", "entity_type",
