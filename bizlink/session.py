@@ -7,16 +7,30 @@ executor, so a lost executor never takes a needed file with it.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
+    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+
+    A cluster session must name it. A single-machine ``local`` session that
+    names none gets a fresh folder of its own, since there every task runs on
+    the one machine; the folder is registered as the context's checkpoint
+    folder so later calls reuse it.
+    """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and _is_local(spark):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="bizlink-ckpt-"))
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
