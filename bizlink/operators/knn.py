@@ -12,6 +12,11 @@ which is exact because every local list is cut under the same total order.
 Task memory is bounded by the block size, not by the data: blocks come from a
 hash of the item, so no name, however common, can make a block larger, and the
 shuffle carries each item once per block of the other side.
+
+Both sides are repartitioned by block pair into the same explicit number of
+partitions, so the cogroup needs no further exchange and adaptive execution
+does not merge them: the shuffled bytes are small while each block pair is a
+dense matrix product, and merging by bytes would leave most cores idle.
 """
 
 from __future__ import annotations
@@ -41,6 +46,18 @@ def _replicate(df: DataFrame, id_col, own: str, other: str, n_own: int, n_other:
               .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1)))))
 
 
+def block_pair_partitions(spark, n_pairs: int) -> int:
+    """Partitions for scoring ``n_pairs`` block pairs: one per pair, up to a few per core."""
+    cores = spark.sparkContext.defaultParallelism
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(n_pairs, max(4 * cores, shuffle)))
+
+
+def _co_partition(lrep: DataFrame, rrep: DataFrame, keys: list[str], n: int):
+    """Hash both replicated sides by block pair into the same ``n`` partitions."""
+    return lrep.repartition(n, *keys), rrep.repartition(n, *keys)
+
+
 def _top_k_rows(scores: np.ndarray, k: int, keep) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row index, column index and score of each row's top-k kept entries.
 
@@ -119,6 +136,8 @@ def trigram_top_k(left: DataFrame, right: DataFrame, k: int = 5, block_size: int
     nl, nr = block_count(n_left, block_size), block_count(n_right, block_size)
     lrep = _replicate(lv, ["name"], "_lb", "_rb", nl, nr)
     rrep = _replicate(rv, ["name"], "_rb", "_lb", nr, nl)
+    lrep, rrep = _co_partition(lrep, rrep, ["_lb", "_rb"],
+                               block_pair_partitions(left.sparkSession, nl * nr))
     fn = _score_trigram_block(k, min_score, inclusive)
     local = (lrep.groupBy("_lb", "_rb")
                  .cogroup(rrep.groupBy("_lb", "_rb"))
@@ -167,6 +186,8 @@ def vector_top_k(left: DataFrame, right: DataFrame, k: int = 5,
     nl, nr = block_count(n_left, block_size), block_count(n_right, block_size)
     lrep = _replicate(lv, ["model", "name", "vector"], "_lb", "_rb", nl, nr)
     rrep = _replicate(rv, ["model", "name", "vector"], "_rb", "_lb", nr, nl)
+    lrep, rrep = _co_partition(lrep, rrep, ["model", "_lb", "_rb"],
+                               block_pair_partitions(left.sparkSession, nl * nr * 2))
     fn = _score_vector_block(k)
     local = (lrep.groupBy("model", "_lb", "_rb")
                  .cogroup(rrep.groupBy("model", "_lb", "_rb"))
