@@ -10,6 +10,7 @@ record, so readers see either the whole run or none of it.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -191,26 +192,29 @@ def assert_no_violations(violations: DataFrame) -> None:
 
 
 def publish_version(spark: SparkSession, root: str, tables: dict[str, DataFrame], run_id: str) -> str:
-    """Write every table of one run under ``root/version=run_id`` and then commit it.
+    """Write every table of one run into a fresh attempt folder, then commit it.
 
-    The commit is one appended row in ``root/_commits``; readers take the
-    newest committed version only, so a failed run leaves nothing visible and
+    Tables go to ``root/version=<run_id>/attempt=<uuid>/<name>``; the commit is
+    one appended row in ``root/_commits`` naming that folder. Readers take the
+    newest commit only, so a failed run leaves nothing visible, a rerun of the
+    same run id supersedes the earlier attempt without deleting it, and
     earlier versions stay readable.
     """
-    base = f"{root.rstrip('/')}/version={run_id}"
+    base = f"{root.rstrip('/')}/version={run_id}/attempt={uuid.uuid4().hex}"
     for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{base}/{name}")
-    (spark.createDataFrame([(run_id, _dt.datetime.now())], "run_id string, committed_at timestamp")
+        df.write.mode("errorifexists").parquet(f"{base}/{name}")
+    (spark.createDataFrame([(run_id, base, _dt.datetime.now())],
+                           "run_id string, path string, committed_at timestamp")
           .coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/_commits"))
     return base
 
 
 def read_version(spark: SparkSession, root: str, name: str, run_id: str | None = None) -> DataFrame:
-    """One table of the newest committed version (or of ``run_id``)."""
-    root = root.rstrip("/")
-    if run_id is None:
-        latest = spark.read.parquet(f"{root}/_commits").agg(F.max("run_id")).first()[0]
-        if latest is None:
-            raise FileNotFoundError(f"no committed version under {root}")
-        run_id = latest
-    return spark.read.parquet(f"{root}/version={run_id}/{name}")
+    """One table of the newest committed version (or of the newest commit of ``run_id``)."""
+    commits = spark.read.parquet(f"{root.rstrip('/')}/_commits")
+    if run_id is not None:
+        commits = commits.where(F.col("run_id") == run_id)
+    latest = commits.orderBy(F.desc("run_id"), F.desc("committed_at")).first()
+    if latest is None:
+        raise FileNotFoundError(f"no committed version under {root}")
+    return spark.read.parquet(f"{latest['path']}/{name}")

@@ -1,15 +1,17 @@
 """A table kept as committed versions, written once per micro-batch.
 
 ``foreachBatch`` may run a batch again after a restart (same batch id). Each
-batch writes its whole next version under ``version=<batch id>`` with
-overwrite, then appends a commit row; a rerun of the batch overwrites the
-same version, so replays never double-apply. Readers take the newest
-committed version.
+attempt writes the whole next version into a folder of its own,
+``version=<batch id>/attempt=<uuid>``, and then appends a commit row naming
+that folder. Readers take the newest commit of the newest batch, so a replay
+never double-applies, an attempt that died before its commit stays invisible,
+and nothing already written is ever deleted or overwritten.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,26 +26,32 @@ def _commits(spark: SparkSession, root: str) -> DataFrame | None:
         raise
 
 
-def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
-    """Newest committed batch id (below ``before`` when given), or None."""
+def _latest_commit(spark: SparkSession, root: str, before: int | None):
     commits = _commits(spark, root)
     if commits is None:
         return None
     if before is not None:
         commits = commits.where(F.col("batch_id") < before)
-    return commits.agg(F.max("batch_id")).first()[0]
+    return commits.orderBy(F.desc("batch_id"), F.desc("committed_at")).first()
+
+
+def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
+    """Newest committed batch id (below ``before`` when given), or None."""
+    c = _latest_commit(spark, root, before)
+    return None if c is None else c["batch_id"]
 
 
 def read_latest(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
     """The newest committed version (below ``before``), or None before the first commit."""
-    v = latest_version(spark, root, before)
-    return None if v is None else spark.read.parquet(f"{root}/version={v}")
+    c = _latest_commit(spark, root, before)
+    return None if c is None else spark.read.parquet(c["path"])
 
 
 def commit_version(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write ``df`` as version ``batch_id`` and record the commit."""
+    """Write ``df`` as a new attempt at version ``batch_id`` and record the commit."""
     spark = df.sparkSession
-    df.write.mode("overwrite").parquet(f"{root}/version={batch_id}")
-    (spark.createDataFrame([(int(batch_id), _dt.datetime.now())],
-                           "batch_id bigint, committed_at timestamp")
+    path = f"{root}/version={int(batch_id)}/attempt={uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    (spark.createDataFrame([(int(batch_id), path, _dt.datetime.now())],
+                           "batch_id bigint, path string, committed_at timestamp")
           .coalesce(1).write.mode("append").parquet(f"{root}/_commits"))
