@@ -9,11 +9,12 @@ stages read is exactly what was written.
 
 Folder layout under ``out_root`` (a fresh folder of the shared storage named by
 ``spark.checkpoint.dir`` unless given); several runs may share one ``out_root``,
-and a run id that is already stored is refused before anything is written::
+and running a run id again supersedes that run's snapshot and reports alone::
 
-    <side>_clean/run_date=YYYY-MM-DD/run_id=<run id>/part-*.parquet
-    reports/run_id=<run id>/cleaning_funnel/   .../duplicate_counts/   .../summary/
-    samples/run_id=<run id>/part-*.csv
+    <side>_clean/run_date=YYYY-MM-DD/run_id=<run id>/attempt=<uuid>/part-*.parquet
+    <side>_clean/_commits/
+    reports/run_id=<run id>/attempt=<uuid>/cleaning_funnel/  .../duplicate_counts/  .../summary/
+    samples/run_id=<run id>/attempt=<uuid>/part-*.csv
 """
 
 from __future__ import annotations
@@ -55,18 +56,19 @@ def _run_date(run_ts) -> _dt.date:
     return run_ts.date()
 
 
-def _run_folders(out_root: str, run_ts) -> tuple[str, str]:
+def _store_and_read_back(clean: DataFrame, path: str, run_ts,
+                         columns: list[str]) -> tuple[DataFrame, str]:
+    """Store the clean table as this run's snapshot; its rows as stored and the attempt id."""
     run_id = run_id_of(run_ts)
-    return f"{out_root}/reports/run_id={run_id}", f"{out_root}/samples/run_id={run_id}"
+    attempt = files.write_snapshot(clean.withColumn("run_date", F.lit(_run_date(run_ts))),
+                                   path, run_id)
+    stored = files.read_snapshots(clean.sparkSession, path)
+    return stored.where(F.col("run_id") == run_id).select(*columns), attempt
 
 
-def _store_and_read_back(clean: DataFrame, path: str, run_ts, columns: list[str]) -> DataFrame:
-    run_id = run_id_of(run_ts)
-    files.write_snapshot(clean.withColumn("run_date", F.lit(_run_date(run_ts))), path, run_id)
-    stored = clean.sparkSession.read.parquet(path)
-    return (stored.where((F.col("run_date") == F.lit(_run_date(run_ts)))
-                         & (F.col("run_id") == run_id))
-                  .select(*columns))
+def _run_folders(out_root: str, run_ts, attempt: str) -> tuple[str, str]:
+    tail = f"run_id={run_id_of(run_ts)}/attempt={attempt}"
+    return f"{out_root}/reports/{tail}", f"{out_root}/samples/{tail}"
 
 
 def run_registry_cleaning(spark: SparkSession, root: str, run_ts=config.DEFAULT_RUN_TS,
@@ -77,10 +79,11 @@ def run_registry_cleaning(spark: SparkSession, root: str, run_ts=config.DEFAULT_
     the stored snapshot.
     """
     out_root = out_root or new_output_dir(spark, "registry_cleaning")
-    report_dir, sample_dir = _run_folders(out_root, run_ts)
     raw = read_table(spark, root, "abr_entries")
-    stored = _store_and_read_back(clean_registry(raw, run_ts), f"{out_root}/registry_clean",
-                                  run_ts, REGISTRY_CLEAN_COLUMNS)
+    stored, attempt = _store_and_read_back(clean_registry(raw, run_ts),
+                                           f"{out_root}/registry_clean", run_ts,
+                                           REGISTRY_CLEAN_COLUMNS)
+    report_dir, sample_dir = _run_folders(out_root, run_ts, attempt)
     files.write_report_json(reports.cleaning_funnel(check_registry_rows(raw)),
                             f"{report_dir}/cleaning_funnel")
     files.write_report_json(reports.duplicate_counts(raw, stored), f"{report_dir}/duplicate_counts")
@@ -97,10 +100,10 @@ def run_web_cleaning(spark: SparkSession, root: str, run_ts=config.DEFAULT_RUN_T
     snapshot.
     """
     out_root = out_root or new_output_dir(spark, "web_cleaning")
-    report_dir, sample_dir = _run_folders(out_root, run_ts)
     extract = crawl_extract(spark, root)
-    stored = _store_and_read_back(clean_web(extract, run_ts), f"{out_root}/web_clean",
-                                  run_ts, WEB_CLEAN_COLUMNS)
+    stored, attempt = _store_and_read_back(clean_web(extract, run_ts), f"{out_root}/web_clean",
+                                           run_ts, WEB_CLEAN_COLUMNS)
+    report_dir, sample_dir = _run_folders(out_root, run_ts, attempt)
     files.write_report_json(reports.cleaning_funnel(check_web_rows(extract), WEB_RULES, key="domain"),
                             f"{report_dir}/cleaning_funnel")
     files.write_report_json(reports.web_summary(stored), f"{report_dir}/summary")

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from bizlink import config
 from bizlink.operators import reports
-from bizlink.operators.cleaning import clean_registry
+from bizlink.operators.cleaning import choose_shards, clean_registry, extract_web
+from bizlink.operators.frames import attach_single_row
 from bizlink.plans.crawl_jobs import crawl_extract
 from bizlink.plans.sql_common import REGISTRY_CHECKED_CTE, REGISTRY_CLEAN_CTE
 from bizlink.session import new_output_dir
@@ -83,6 +84,34 @@ def registry_ingest_summary(spark: SparkSession, root: str) -> DataFrame:
     return X.ingest_summary(read_table(spark, root, "abr_xml"))
 
 
+# ---- crawl index ----------------------------------------------------------------------------
+
+def run_web_extraction(spark: SparkSession, root: str, crawl: str = config.DEFAULT_CRAWL,
+                       tlds=config.DEFAULT_TLDS, max_shards: int = config.DEFAULT_MAX_SHARDS,
+                       rows_per_file: int = 100_000, skip_unreadable: bool = False,
+                       out_root: str | None = None) -> DataFrame:
+    """The crawl's extraction stage: first HTML page per shard and domain, landed and reported.
+
+    Reads the index rows of the shards listed first in the crawl's manifest;
+    an unreadable index file fails the run unless ``skip_unreadable`` is set.
+    The extract is landed as ``web_raw`` in Parquet files of at most
+    ``rows_per_file`` rows, and a JSON report gives the shards tried, the
+    shards that gave rows and the rows extracted. Returns ``web_raw`` as
+    stored.
+    """
+    out_root = out_root or new_output_dir(spark, "web_extraction")
+    index = read_table(spark, root, "cc_index", skip_unreadable=skip_unreadable)
+    manifest = read_table(spark, root, "cc_manifest")
+    extract = extract_web(index, manifest, crawl, tlds, max_shards)
+    files.write_batched(extract, f"{out_root}/web_raw", rows_per_file)
+    stored = spark.read.parquet(f"{out_root}/web_raw").select(*extract.columns)
+    tried = choose_shards(manifest, crawl, max_shards).agg(F.count(F.lit(1)).alias("shards_tried"))
+    got = stored.agg(F.count_distinct("shard").alias("shards_with_rows"),
+                     F.count(F.lit(1)).alias("rows"))
+    files.write_report_json(attach_single_row(tried, got), f"{out_root}/reports/shards")
+    return stored
+
+
 # ---- landing files --------------------------------------------------------------------------
 
 def write_batched(spark: SparkSession, root: str, rows_per_file: int = 10_000) -> DataFrame:
@@ -102,7 +131,7 @@ def write_snapshot(spark: SparkSession, root: str, run_id: str | None = None,
     run_id = run_id or config.DEFAULT_RUN_TS.strftime("%Y%m%dT%H%M%S")
     clean = clean_registry(read_table(spark, root, "abr_entries"), per=("run_date",))
     files.write_snapshot(clean, out_root, run_id)
-    stored = spark.read.parquet(out_root).where(F.col("run_id") == run_id)
+    stored = files.read_snapshots(spark, out_root).where(F.col("run_id") == run_id)
     return stored.groupBy("run_date").agg(F.count(F.lit(1)).alias("rows"))
 
 

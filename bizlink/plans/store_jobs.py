@@ -207,9 +207,9 @@ def daily_registry_refresh(spark: SparkSession, root: str, as_of=None,
                            run_ts=config.DEFAULT_RUN_TS, out_root: str | None = None) -> DataFrame:
     """Clean the chosen day's register snapshot, keep it under its date and merge it into the store.
 
-    The clean snapshot is written with dynamic partition overwrite, so a
-    rerun of the same day replaces that day only; the merged store is
-    checked and published as a new version.
+    The clean snapshot is stored as a committed attempt of this run, so a
+    rerun after a stop supersedes that run only and never deletes anything;
+    the merged store is checked and published as a new version.
     """
     out_root = out_root or new_output_dir(spark, "daily")
     snapshot = read_snapshot(read_table(spark, root, "abr_entries"), as_of)

@@ -40,9 +40,16 @@ def table_path(root: str, name: str) -> str:
     return f"{root}/{name}"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table of the root folder, with its columns in their documented order."""
-    df = spark.read.parquet(table_path(root, name))
+def read_table(spark: SparkSession, root: str, name: str, skip_unreadable: bool = False) -> DataFrame:
+    """Read one table of the root folder, with its columns in their documented order.
+
+    An unreadable or vanished file fails the read, unless ``skip_unreadable``
+    is set: then Spark skips such files (and logs each) and reads the rest.
+    """
+    reader = spark.read
+    if skip_unreadable:
+        reader = reader.option("ignoreCorruptFiles", "true").option("ignoreMissingFiles", "true")
+    df = reader.parquet(table_path(root, name))
     cols = TABLE_COLUMNS.get(name)
     return df.select(*cols) if cols else df
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
 import pytest
 
 from bizlink.plans import cleaning_runs, crawl_jobs, registry_jobs
+from bizlink.sinks import files
 from tests.compare import normalized, spark_rows
 
 RUN_TS = dt.datetime(2025, 10, 1, 0, 0, 0)
@@ -32,7 +34,7 @@ def test_registry_cleaning_run(spark, data_dir, folder, tmp_path):
     _same_rows(stored, registry_jobs.clean_registry_table(spark, root, RUN_TS))
     assert os.path.isdir(os.path.join(out, "registry_clean", "run_date=2025-10-01",
                                       "run_id=20251001T000000"))
-    reports = os.path.join(out, "reports", "run_id=20251001T000000")
+    (reports,) = glob.glob(os.path.join(out, "reports", "run_id=20251001T000000", "attempt=*"))
     funnel = {r.step: r.rows_after for r in spark.read.json(f"{reports}/cleaning_funnel").collect()}
     assert funnel["output"] == stored.count()
     dup = spark.read.json(f"{reports}/duplicate_counts")
@@ -41,14 +43,13 @@ def test_registry_cleaning_run(spark, data_dir, folder, tmp_path):
     assert len(_files(os.path.join(out, "samples"), ".csv")) == 1
 
 
-def test_registry_cleaning_runs_accumulate_and_refuse_repeats(spark, data_dir, tmp_path):
+def test_registry_cleaning_runs_accumulate_and_reruns_replace(spark, data_dir, tmp_path):
     root = os.path.join(data_dir, "sf0.001")
     out = str(tmp_path / "run")
     first = cleaning_runs.run_registry_cleaning(spark, root, RUN_TS, out).count()
     cleaning_runs.run_registry_cleaning(spark, root, RUN_TS + dt.timedelta(days=7), out)
-    with pytest.raises(FileExistsError):
-        cleaning_runs.run_registry_cleaning(spark, root, RUN_TS, out)
-    stored = spark.read.parquet(os.path.join(out, "registry_clean"))
+    cleaning_runs.run_registry_cleaning(spark, root, RUN_TS, out)
+    stored = files.read_snapshots(spark, os.path.join(out, "registry_clean"))
     assert stored.count() == 2 * first
     assert stored.select("run_date").distinct().count() == 2
 
@@ -62,5 +63,32 @@ def test_web_cleaning_run(spark, data_dir, folder, tmp_path):
     assert stored.count() == expected.count()
     assert sorted(r.domain for r in stored.select("domain").collect()) == \
         sorted(r.domain for r in expected.select("domain").collect())
-    summary = spark.read.json(os.path.join(out, "reports", "run_id=20251001T000000", "summary"))
+    (reports,) = glob.glob(os.path.join(out, "reports", "run_id=20251001T000000", "attempt=*"))
+    summary = spark.read.json(os.path.join(reports, "summary"))
     assert summary.count() == 1
+
+
+def test_snapshot_store_keeps_runs_and_replaces_only_the_rewritten_one(spark, tmp_path):
+    path = str(tmp_path / "store")
+    d1, d2 = dt.date(2025, 1, 1), dt.date(2025, 1, 8)
+    a = spark.createDataFrame([(d1, "x"), (d2, "y")], "run_date date, v string")
+    b = spark.createDataFrame([(d1, "z")], "run_date date, v string")
+    files.write_snapshot(a, path, "run-a")
+    files.write_snapshot(b, path, "run-b")
+    a2 = spark.createDataFrame([(d2, "w")], "run_date date, v string")
+    files.write_snapshot(a2, path, "run-a")
+    got = sorted((r.run_id, str(r.run_date), r.v) for r in files.read_snapshots(spark, path).collect())
+    assert got == [("run-a", "2025-01-08", "w"), ("run-b", "2025-01-01", "z")]
+
+
+def test_failed_snapshot_write_leaves_nothing_visible(spark, tmp_path):
+    path = str(tmp_path / "store")
+    files.write_snapshot(spark.createDataFrame([(dt.date(2025, 1, 1), 1)], "run_date date, v int"),
+                         path, "good")
+    bad = spark.createDataFrame([(dt.date(2025, 1, 2), 0)], "run_date date, v int")
+    # 1 / 0 under ANSI mode fails the write's tasks
+    bad = bad.selectExpr("run_date", "1 DIV v AS v")
+    with pytest.raises(Exception):
+        files.write_snapshot(bad, path, "bad")
+    got = [(r.run_id, r.v) for r in files.read_snapshots(spark, path).collect()]
+    assert got == [("good", 1)]

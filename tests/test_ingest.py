@@ -9,6 +9,7 @@ import xml.etree.ElementTree as ET
 import pyarrow.parquet as pq
 import pytest
 
+from bizlink.plans import crawl_jobs as C
 from bizlink.plans import ingest_jobs as J
 from bizlink.sinks.files import write_batched
 from bizlink.sources import register_xml as X
@@ -108,3 +109,39 @@ def test_write_batched_bounds_files(spark, data_dir, tmp_path):
     assert all(0 < c <= 700 for c in counts)
     assert sum(counts) == df.count()
     assert all(pq.ParquetFile(p).metadata.row_group(0).column(0).compression == "SNAPPY" for p in parts)
+
+
+def _root_with_index_folder(spark, data_dir, tmp_path, corrupt: bool) -> str:
+    """A tables folder whose crawl index is a folder of files, one of them unreadable if asked."""
+    src = os.path.join(data_dir, "sf0.001")
+    root = tmp_path / ("corrupt" if corrupt else "clean")
+    spark.read.parquet(os.path.join(src, "cc_index.parquet")).write.parquet(str(root / "cc_index"))
+    spark.read.parquet(os.path.join(src, "cc_manifest.parquet")).write.parquet(str(root / "cc_manifest"))
+    if corrupt:
+        # made-up bytes standing in for a damaged index file
+        (root / "cc_index" / "part-99999-damaged.snappy.parquet").write_bytes(b"PAR1 not parquet")
+    return str(root)
+
+
+def test_web_extraction_lands_bounded_files_and_reports_shards(spark, data_dir, tmp_path):
+    root = os.path.join(data_dir, "sf0.001")
+    out = str(tmp_path / "extract")
+    stored = J.run_web_extraction(spark, root, rows_per_file=50, out_root=out)
+    expected = C.crawl_extract(spark, root)
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, expected.collect()))
+    for f in glob.glob(os.path.join(out, "web_raw", "*.parquet")):
+        assert 0 < pq.ParquetFile(f).metadata.num_rows <= 50
+    report = spark.read.json(os.path.join(out, "reports", "shards")).first()
+    assert report.rows == expected.count()
+    assert report.shards_with_rows == expected.select("shard").distinct().count()
+    assert report.shards_tried >= report.shards_with_rows
+
+
+def test_web_extraction_fails_on_unreadable_shard_unless_told_to_skip(spark, data_dir, tmp_path):
+    clean = _root_with_index_folder(spark, data_dir, tmp_path, corrupt=False)
+    corrupt = _root_with_index_folder(spark, data_dir, tmp_path, corrupt=True)
+    with pytest.raises(Exception):
+        J.run_web_extraction(spark, corrupt, out_root=str(tmp_path / "fail")).count()
+    skipped = J.run_web_extraction(spark, corrupt, skip_unreadable=True, out_root=str(tmp_path / "skip"))
+    full = J.run_web_extraction(spark, clean, out_root=str(tmp_path / "full"))
+    assert sorted(map(tuple, skipped.collect())) == sorted(map(tuple, full.collect()))
