@@ -104,6 +104,8 @@ class LinkConfig:
     semantic_weight / lexical_weight: blend of trigram cosine and trigram Jaccard.
     ngram: length of character n-grams.
     block_size: names per block in the blocked all-pairs search; bounds task memory.
+    threshold_block_size: names per side and block in one gram's group of the
+        threshold search; bounds task memory there.
     encoder: name of the encoder reported in audits.
     """
 
@@ -113,5 +115,6 @@ class LinkConfig:
     lexical_weight: float = 0.3
     ngram: int = 3
     block_size: int = 1024
+    threshold_block_size: int = 512
     encoder: str = "trigram"
     generic_terms: tuple = field(default=GENERIC_TERMS)

@@ -200,3 +200,166 @@ def vector_top_k(left: DataFrame, right: DataFrame, k: int = 5,
                  .where(F.col("rank") <= k)
                  .select("model", "left_name", "left_vector", F.col("rank").cast("int").alias("rank"),
                          "right_name", "score"))
+
+
+# ---- threshold search ---------------------------------------------------------------------
+#
+# Linking only keeps candidates whose cosine reaches a floor, so it does not need
+# every pair scored. For a pair with cosine >= t, take the first gram the two names
+# share in one global order. Every later shared gram lies in both names' suffixes
+# from that gram on, so t <= cosine <= |x from g| * |y from g| <= |x from g|, and the
+# same for y: that gram sits in both names' *prefix* (the grams up to where the
+# remaining weight's norm falls below t). Candidates therefore only meet on prefix
+# grams. Ordering grams rarest first keeps prefixes to the rare grams of each name,
+# so the groups that meet are small and common grams ("pty", "ing") never form one.
+
+# Grams are built from 36 characters (a-z, 0-9), so a trigram table has at most
+# 36 ** 3 = 46,656 rows whatever the data size; the gram order is broadcast only
+# when this bound holds.
+GRAM_ALPHABET = 36
+MAX_BROADCAST_GRAMS = 50_000
+
+# Slack subtracted from the floor when cutting prefixes, so that rounding in the
+# cut never loses a pair whose rounded score reaches the floor.
+PREFIX_SLACK = 1e-9
+
+
+def gram_order(vectors: DataFrame) -> DataFrame:
+    """Every gram with its position in rarest-first order (ties by gram), from 1.
+
+    The input holds one row per name with an array column ``grams``; the
+    document frequency is a partial aggregate, and the ordering runs over the
+    gram table, whose size is bounded by the gram alphabet, not by the data.
+    """
+    df = (vectors.select(F.explode("grams").alias("gram"))
+                 .groupBy("gram").agg(F.count(F.lit(1)).alias("df")))
+    return df.withColumn("ord", F.row_number().over(Window.orderBy("df", "gram")).cast("int"))
+
+
+def _prefix_length(weights, floor: float):
+    """Number of leading entries whose suffix norm is at least ``floor``."""
+    t2 = floor * floor
+    total = F.aggregate(weights, F.lit(0.0), lambda acc, w: acc + w * w)
+    start = F.struct(F.lit(0.0).alias("acc"), F.lit(0).alias("cnt"))
+    step = F.aggregate(
+        weights, start,
+        lambda s, w: F.when(s["acc"] <= total - t2,
+                            F.struct((s["acc"] + w * w).alias("acc"), (s["cnt"] + 1).alias("cnt")))
+                      .otherwise(s))
+    return F.when(total >= t2, step["cnt"]).otherwise(F.lit(0))
+
+
+def _own_block(count):
+    """The block of this row's name among ``count`` blocks of its side."""
+    return F.pmod(F.xxhash64("name"), count).cast("int")
+
+
+def _every_block(count):
+    """One copy of the row per block of the other side."""
+    return F.explode(F.sequence(F.lit(0), count - 1))
+
+
+def _score_prefix_group(k: int, floor: float):
+    def score(key, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        out_cols = ["left_name", "right_name", "score"]
+        if left.empty or right.empty:
+            return pd.DataFrame({c: pd.Series(dtype=t) for c, t in
+                                 zip(out_cols, ("object", "object", "float64"))})
+        gram = int(key[0])
+        right = right.sort_values("name", kind="stable").reset_index(drop=True)
+        l_ords, l_len = _flat(left["ords"])
+        r_ords, r_len = _flat(right["ords"])
+        l_ords, r_ords = l_ords.astype(np.int64), r_ords.astype(np.int64)
+        # Only grams present on both sides contribute to an inner product.
+        vocab = np.intersect1d(l_ords, r_ords)
+
+        def dense(ords, lengths, weights, n_rows):
+            w, _ = _flat(weights)
+            pos = np.searchsorted(vocab, ords)
+            pos_c = np.minimum(pos, len(vocab) - 1)
+            hit = (pos < len(vocab)) & (vocab[pos_c] == ords)
+            rows = np.repeat(np.arange(n_rows), lengths)
+            mat = np.zeros((n_rows, len(vocab)))
+            mat[rows[hit], pos_c[hit]] = w.astype(float)[hit]
+            return mat
+
+        l_mat = dense(l_ords, l_len, left["weights"], len(left))
+        r_mat = dense(r_ords, r_len, right["weights"], len(right))
+        scores = np.round(l_mat @ r_mat.T, RANK_DECIMALS)
+        # A pair belongs to the group of the first gram it shares; a pair that
+        # also shares an earlier gram is scored in that gram's group instead.
+        early = vocab < gram
+        if early.any():
+            shared_early = (l_mat[:, early] > 0).astype(float) @ (r_mat[:, early] > 0).astype(float).T
+            scores[shared_early > 0] = -1.0
+        rows, cols, vals = _top_k_rows(scores, k, lambda s: s >= floor)
+        return pd.DataFrame({
+            "left_name": left["name"].to_numpy()[rows],
+            "right_name": right["name"].to_numpy()[cols],
+            "score": vals,
+        })
+    return score
+
+
+def trigram_threshold_top_k(left: DataFrame, right: DataFrame, k: int, floor: float,
+                            block_size: int = 512, n: int = 3) -> DataFrame:
+    """For each left name, its top-``k`` right names among those with cosine >= ``floor``.
+
+    The result equals :func:`trigram_top_k` with ``min_score=floor`` and
+    ``inclusive=True``: a pair at or above the floor outranks every pair
+    below it, so its rank among the pairs above the floor is its rank among
+    all pairs. Candidate pairs only meet on shared prefix grams (see above),
+    and each gram's group is split into block pairs of at most
+    ``block_size`` names per side, so no gram, however common, makes one task
+    large. Returns ``left_name, right_name, rank, score``.
+    """
+    if floor <= 0:
+        raise ValueError("the threshold search needs a positive floor")
+    if GRAM_ALPHABET ** n > MAX_BROADCAST_GRAMS:
+        return trigram_top_k(left, right, k, block_size, n, floor, inclusive=True)
+    cut = max(floor - PREFIX_SLACK, 0.0)
+
+    def vectors(df: DataFrame, side: int) -> DataFrame:
+        v = with_ngram_vector(df.select("name"), "name", "v", n)
+        return (v.where(F.size("v.grams") > 0)
+                 .select(F.lit(side).alias("side"), "name",
+                         F.col("v.grams").alias("grams"), F.col("v.weights").alias("weights")))
+
+    both = vectors(left, 0).unionByName(vectors(right, 1))
+    order = gram_order(both)
+    entries = both.select("side", "name", F.explode(F.arrays_zip("grams", "weights")).alias("e"))
+    keyed = (entries.select("side", "name", F.col("e.grams").alias("gram"), F.col("e.weights").alias("weight"))
+                    .join(F.broadcast(order.select("gram", "ord")), "gram"))
+    per_name = (keyed.groupBy("side", "name")
+                     .agg(F.array_sort(F.collect_list(F.struct("ord", "weight"))).alias("v"))
+                     .select("side", "name", F.col("v.ord").alias("ords"), F.col("v.weight").alias("weights")))
+    prefixed = cut_lineage(
+        per_name.withColumn("prefix", F.slice("ords", 1, _prefix_length(F.col("weights"), cut)))
+                .where(F.size("prefix") > 0))
+    rows = prefixed.select("side", "name", "ords", "weights", F.explode("prefix").alias("pg"))
+    # Per prefix gram: how many names of each side carry it, hence its block counts.
+    # One row per gram, so the table is bounded by the gram alphabet.
+    sizes = (rows.groupBy("pg")
+                 .agg(F.count_if(F.col("side") == 0).alias("n_left"),
+                      F.count_if(F.col("side") == 1).alias("n_right"))
+                 .where((F.col("n_left") > 0) & (F.col("n_right") > 0))
+                 .select("pg",
+                         F.ceil(F.col("n_left") / F.lit(block_size)).cast("int").alias("nlb"),
+                         F.ceil(F.col("n_right") / F.lit(block_size)).cast("int").alias("nrb")))
+    grouped = rows.join(F.broadcast(sizes), "pg")
+    lrep = (grouped.where(F.col("side") == 0)
+                   .select("pg", _own_block(F.col("nlb")).alias("_lb"), _every_block(F.col("nrb")).alias("_rb"),
+                           "name", "ords", "weights"))
+    # Both sides come from one frame; fresh aliases keep their columns apart in the cogroup.
+    rrep = (grouped.where(F.col("side") == 1)
+                   .select(F.col("pg").alias("pg"), _every_block(F.col("nlb")).alias("_lb"),
+                           _own_block(F.col("nrb")).alias("_rb"), F.col("name").alias("name"),
+                           F.col("ords").alias("ords"), F.col("weights").alias("weights")))
+    fn = _score_prefix_group(k, floor)
+    local = (lrep.groupBy("pg", "_lb", "_rb")
+                 .cogroup(rrep.groupBy("pg", "_lb", "_rb"))
+                 .applyInPandas(fn, "left_name string, right_name string, score double"))
+    w = Window.partitionBy("left_name").orderBy(F.desc("score"), F.asc("right_name"))
+    return (local.withColumn("rank", F.row_number().over(w))
+                 .where(F.col("rank") <= k)
+                 .select("left_name", "right_name", F.col("rank").cast("int").alias("rank"), "score"))

@@ -18,7 +18,7 @@ from bizlink.config import LinkConfig
 from bizlink.functions.similarity import char_ngrams, hybrid_score, match_veto, ngram_jaccard
 from bizlink.operators.dedup import keep_first
 from bizlink.operators.frames import attach_single_row
-from bizlink.operators.knn import trigram_top_k
+from bizlink.operators.knn import trigram_threshold_top_k, trigram_top_k
 
 SCORE_DECIMALS = 6
 
@@ -77,6 +77,20 @@ def trigram_knn(names: DataFrame, cfg: LinkConfig = LinkConfig(), min_score: flo
                       "rank", "score")
 
 
+def threshold_knn(names: DataFrame, floor: float, cfg: LinkConfig = LinkConfig()) -> DataFrame:
+    """The rows of :func:`trigram_knn` whose score is at least ``floor`` (> 0).
+
+    Found by the prefix-filtered threshold search: only names that share a
+    rare gram are compared, so the work grows with the close pairs rather
+    than with the product of both sides.
+    """
+    left = names.where(F.col("side") == "registry").select("name")
+    right = names.where(F.col("side") == "web").select("name")
+    top = trigram_threshold_top_k(left, right, cfg.k, floor, cfg.threshold_block_size, cfg.ngram)
+    return top.select(F.col("left_name").alias("registry_key"), F.col("right_name").alias("web_key"),
+                      "rank", "score")
+
+
 def semantic_floor(cfg: LinkConfig) -> float:
     """Smallest cosine that can still reach the threshold, since Jaccard is at most 1.
 
@@ -106,10 +120,15 @@ def hybrid_match(names: DataFrame, cfg: LinkConfig = LinkConfig()) -> DataFrame:
     threshold on the blend and the vetoes; the best survivor wins, a tie
     going to the better rank. Vetoes apply after retrieval, so a vetoed
     candidate still uses one of the k places. Retrieval is cut at the
-    lossless semantic floor, which never changes a survivor.
+    lossless semantic floor, which never changes a survivor; with a positive
+    floor the threshold search finds the retrieved pairs without scoring
+    every pair.
     """
     floor = semantic_floor(cfg)
-    cands = trigram_knn(names, cfg, min_score=floor, inclusive=floor > 0)
+    if floor > 0:
+        cands = threshold_knn(names, floor, cfg)
+    else:
+        cands = trigram_knn(names, cfg)
     scored = score_candidates(cands, cfg)
     survivors = scored.where((F.col("hybrid_score") >= cfg.threshold) & F.col("veto").isNull())
     best = keep_first(
