@@ -106,6 +106,11 @@ class LinkConfig:
     block_size: names per block in the blocked all-pairs search; bounds task memory.
     threshold_block_size: names per side and block in one gram's group of the
         threshold search; bounds task memory there.
+    knn_floors: floors of the threshold stages of the plain top-k search;
+        names still short of k partners after them are searched against all
+        names. Empty (the default) means all-pairs for every name: on business
+        names a stage at 0.5 settles about two thirds of the names but saves
+        only about half of the pair work, which does not pay for its passes.
     encoder: name of the encoder reported in audits.
     """
 
@@ -116,5 +121,6 @@ class LinkConfig:
     ngram: int = 3
     block_size: int = 1024
     threshold_block_size: int = 512
+    knn_floors: tuple = ()
     encoder: str = "trigram"
     generic_terms: tuple = field(default=GENERIC_TERMS)

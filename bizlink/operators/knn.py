@@ -363,3 +363,32 @@ def trigram_threshold_top_k(left: DataFrame, right: DataFrame, k: int, floor: fl
     return (local.withColumn("rank", F.row_number().over(w))
                  .where(F.col("rank") <= k)
                  .select("left_name", "right_name", F.col("rank").cast("int").alias("rank"), "score"))
+
+
+def staged_trigram_top_k(left: DataFrame, right: DataFrame, k: int = 5,
+                         floors: tuple[float, ...] = (0.5,), block_size: int = 1024,
+                         threshold_block_size: int = 512, n: int = 3) -> DataFrame:
+    """:func:`trigram_top_k` with every positive score, found in stages.
+
+    Each stage runs the threshold search at the next floor for the left names
+    still open. A name that finds ``k`` partners at or above the floor is
+    done: every pair above the floor was found, and each outranks all pairs
+    below it. Names with fewer go on to the next stage, and whatever is left
+    after the last floor gets the blocked all-pairs search, so the result is
+    exact for any data; the stages only decide how much of it needs the
+    quadratic search. Returns ``left_name, right_name, rank, score``.
+    """
+    right = cut_lineage(right.select("name"))
+    remaining = left.select("name")
+    parts = []
+    for floor in floors:
+        found = cut_lineage(trigram_threshold_top_k(remaining, right, k, floor, threshold_block_size, n))
+        complete = (found.groupBy("left_name").agg(F.count(F.lit(1)).alias("_found"))
+                         .where(F.col("_found") >= k).select("left_name"))
+        parts.append(found.join(complete, "left_name", "left_semi"))
+        remaining = cut_lineage(remaining.join(complete.withColumnRenamed("left_name", "name"),
+                                               "name", "left_anti"))
+    result = trigram_top_k(remaining, right, k, block_size, n)
+    for part in parts:
+        result = result.unionByName(part)
+    return result

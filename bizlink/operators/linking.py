@@ -18,7 +18,7 @@ from bizlink.config import LinkConfig
 from bizlink.functions.similarity import char_ngrams, hybrid_score, match_veto, ngram_jaccard
 from bizlink.operators.dedup import keep_first
 from bizlink.operators.frames import attach_single_row
-from bizlink.operators.knn import trigram_threshold_top_k, trigram_top_k
+from bizlink.operators.knn import staged_trigram_top_k, trigram_threshold_top_k, trigram_top_k
 
 SCORE_DECIMALS = 6
 
@@ -66,13 +66,19 @@ def trigram_knn(names: DataFrame, cfg: LinkConfig = LinkConfig(), min_score: flo
                 inclusive: bool = False) -> DataFrame:
     """For each registry-side name, the ``k`` web-side names with the highest trigram cosine.
 
-    ``names`` is the output of :func:`unmatched_names`. Every pair is scored;
+    ``names`` is the output of :func:`unmatched_names`. Every pair counts;
     only positive scores (or scores at least ``min_score`` with ``inclusive``)
-    are kept. Returns ``registry_key, web_key, rank, score``.
+    are kept. Without a floor the search runs in stages (threshold searches
+    at ``cfg.knn_floors``, then the blocked all-pairs search for the names
+    still short of ``k`` partners). Returns ``registry_key, web_key, rank, score``.
     """
     left = names.where(F.col("side") == "registry").select("name")
     right = names.where(F.col("side") == "web").select("name")
-    top = trigram_top_k(left, right, cfg.k, cfg.block_size, cfg.ngram, min_score, inclusive)
+    if min_score <= 0 and cfg.knn_floors:
+        top = staged_trigram_top_k(left, right, cfg.k, cfg.knn_floors, cfg.block_size,
+                                   cfg.threshold_block_size, cfg.ngram)
+    else:
+        top = trigram_top_k(left, right, cfg.k, cfg.block_size, cfg.ngram, min_score, inclusive)
     return top.select(F.col("left_name").alias("registry_key"), F.col("right_name").alias("web_key"),
                       "rank", "score")
 

@@ -10,7 +10,7 @@ import random
 
 import pytest
 
-from bizlink.operators.knn import trigram_threshold_top_k, trigram_top_k
+from bizlink.operators.knn import staged_trigram_top_k, trigram_threshold_top_k, trigram_top_k
 from bizlink.operators.linking import semantic_floor
 from bizlink.config import LinkConfig
 from tests.test_name_rules import _vector
@@ -56,8 +56,8 @@ def _collect(df):
 
 @pytest.mark.parametrize("floor", [0.3, 0.6, semantic_floor(LinkConfig())])
 def test_threshold_search_equals_brute_force(spark, floor):
-    left = _names(1, 70) + ["zz", "aaaa", "x1x1"]
-    right = _names(2, 80) + ["aaa", "aaaaaa", "AAA", "aaa!", "zz"]
+    left = sorted(set(_names(1, 70) + ["zz", "aaaa", "x1x1"]))
+    right = sorted(set(_names(2, 80) + ["aaa", "aaaaaa", "AAA", "aaa!", "zz"]))
     ldf = spark.createDataFrame([(n,) for n in left], "name string")
     rdf = spark.createDataFrame([(n,) for n in right], "name string")
     k = 3
@@ -95,3 +95,18 @@ def test_threshold_search_rejects_zero_floor(spark):
     ldf = spark.createDataFrame([("acme",)], "name string")
     with pytest.raises(ValueError):
         trigram_threshold_top_k(ldf, ldf, 5, 0.0)
+
+
+@pytest.mark.parametrize("floors", [(0.5,), (0.8, 0.4), (0.99,)])
+def test_staged_search_equals_brute_force(spark, floors):
+    left = sorted(set(_names(5, 70) + ["zz", "aaaa", "x1x1", "qqqq"]))
+    right = sorted(set(_names(6, 80) + ["aaa", "AAA", "aaa!"]))
+    ldf = spark.createDataFrame([(n,) for n in left], "name string")
+    rdf = spark.createDataFrame([(n,) for n in right], "name string")
+    k = 4
+    expected = _brute_force(left, right, k, 1e-12)
+    got = _collect(staged_trigram_top_k(ldf, rdf, k, floors, block_size=16, threshold_block_size=8))
+    assert set(got) == set(expected)
+    for name, rows in expected.items():
+        assert [(r, i) for r, _, i in got[name]] == [(r, i) for r, _, i in rows]
+        assert [s for _, s, _ in got[name]] == pytest.approx([s for _, s, _ in rows], abs=1e-9)
