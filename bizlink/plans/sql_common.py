@@ -1,4 +1,4 @@
-"""Shared fragments of the reference SQL that states, in DuckDB, what the jobs return.
+"""Shared fragments of the SQL that states, in DuckDB, what the jobs return.
 
 Each job module composes these into a top-level ``*_SQL`` constant over the
 tables registered as views under their own names. The tests run the constant
