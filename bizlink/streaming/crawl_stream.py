@@ -7,9 +7,12 @@ aggregate keeps one value per key in the state store. No watermark is set:
 late captures must still be able to replace a kept URL, so state is one row
 per (shard, domain), which is the size of the result itself.
 
-Each micro-batch emits only the keys it changed (update mode); they are
-merged into a versioned result table keyed by batch id, so a restart from
-the checkpoint gives the same final table.
+Each micro-batch emits only the keys it changed (update mode), each with its
+new running minimum, and appends just those rows as a committed delta (see
+:mod:`bizlink.streaming.versioned`). The table is the smallest URL per key
+over all committed deltas: the newest value of a key is its smallest, so a
+replayed batch or a restart from the checkpoint gives the same final table,
+and a batch costs the size of its changes, not of the table.
 """
 
 from __future__ import annotations
@@ -53,20 +56,20 @@ def first_pages_stream(spark: SparkSession, source_dir: str, manifest: DataFrame
     return kept.groupBy(*KEYS).agg(F.min("url").alias("url"))
 
 
-def _merge_batch(out_root: str, crawl: str):
-    def merge(updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
-        changed = updates.select(*KEYS, "url", F.lit(crawl).alias("index"))
-        current = versioned.read_latest(spark, out_root, before=batch_id)
-        if current is None:
-            nxt = changed
-        else:
-            # Null domains form one key: match them with null-safe equality.
-            cond = [current[k].eqNullSafe(changed[k]) for k in KEYS]
-            kept = current.join(changed.select(*KEYS), cond, "left_anti")
-            nxt = kept.unionByName(changed)
-        versioned.commit_version(nxt, out_root, batch_id)
-    return merge
+def _append_batch(out_root: str):
+    def append(updates: DataFrame, batch_id: int) -> None:
+        versioned.append_delta(updates.select(*KEYS, "url"), out_root, batch_id)
+    return append
+
+
+def read_first_pages(spark: SparkSession, out_root: str, crawl: str = config.DEFAULT_CRAWL) -> DataFrame:
+    """The first-page table from the committed deltas under ``out_root``."""
+    deltas = versioned.read_deltas(spark, out_root)
+    if deltas is None:
+        return spark.createDataFrame([], "shard int, url_host_registered_domain string, url string,"
+                                         " index string")
+    return (deltas.groupBy(*KEYS).agg(F.min("url").alias("url"))
+                  .select(*KEYS, "url", F.lit(crawl).alias("index")))
 
 
 def run_first_pages(spark: SparkSession, source_dir: str, manifest: DataFrame, out_root: str,
@@ -81,12 +84,8 @@ def run_first_pages(spark: SparkSession, source_dir: str, manifest: DataFrame, o
                                 files_per_batch=files_per_batch)
     query = (stream.writeStream.outputMode("update")
                    .option("checkpointLocation", checkpoint_dir)
-                   .foreachBatch(_merge_batch(out_root, crawl))
+                   .foreachBatch(_append_batch(out_root))
                    .trigger(availableNow=True)
                    .start())
     query.awaitTermination()
-    result = versioned.read_latest(spark, out_root)
-    if result is None:
-        return spark.createDataFrame([], "shard int, url_host_registered_domain string, url string,"
-                                         " index string")
-    return result.select(*KEYS, "url", "index")
+    return read_first_pages(spark, out_root, crawl)

@@ -55,3 +55,39 @@ def commit_version(df: DataFrame, root: str, batch_id: int) -> None:
     (spark.createDataFrame([(int(batch_id), path, _dt.datetime.now())],
                            "batch_id bigint, path string, committed_at timestamp")
           .coalesce(1).write.mode("append").parquet(f"{root}/_commits"))
+
+
+# ---- deltas -------------------------------------------------------------------------------
+#
+# A table whose batches only add or improve rows (a running aggregate in update
+# mode) need not be rewritten whole per batch. Each attempt writes just the rows
+# the batch changed under ``batch=<id>/attempt=<name>`` and appends a commit row;
+# readers take every batch's newest committed attempt. Write cost per batch is
+# the size of the change, not of the table.
+
+def append_delta(df: DataFrame, root: str, batch_id: int) -> None:
+    """Write the rows ``batch_id`` changed as a new attempt and record its commit."""
+    spark = df.sparkSession
+    # The letter keeps the folder value a string when partition values are inferred.
+    attempt = f"a{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(f"{root}/batch={int(batch_id)}/attempt={attempt}")
+    (spark.createDataFrame([(int(batch_id), attempt, _dt.datetime.now())],
+                           "batch_id bigint, attempt string, committed_at timestamp")
+          .coalesce(1).write.mode("append").parquet(f"{root}/_commits"))
+
+
+def read_deltas(spark: SparkSession, root: str) -> DataFrame | None:
+    """Rows of every batch's newest committed attempt, with its ``batch`` id; None before any.
+
+    Attempts that died before their commit, and older attempts of a replayed
+    batch, are left out by a join with the commit log, which has one row per
+    attempt and never passes through the driver.
+    """
+    commits = _commits(spark, root)
+    if commits is None:
+        return None
+    newest = (commits.groupBy("batch_id")
+                     .agg(F.max_by("attempt", "committed_at").alias("attempt"))
+                     .select(F.col("batch_id").alias("batch"), "attempt"))
+    rows = spark.read.option("basePath", root).parquet(f"{root}/batch=*/attempt=*")
+    return rows.join(newest, ["batch", "attempt"], "left_semi")

@@ -64,3 +64,21 @@ def test_crawl_stream_restart_with_late_captures(spark, data_dir, tmp_path):
             run_first_pages(spark, src, manifest, out, ckpt, pattern="cc_index*.parquet")
     final = run_first_pages(spark, src, manifest, out, ckpt, pattern="cc_index*.parquet")
     assert_same(final, C.CRAWL_EXTRACT_SQL, root)
+
+
+def test_deltas_skip_uncommitted_and_replaced_attempts(spark, tmp_path):
+    from bizlink.streaming import versioned
+    root = str(tmp_path / "deltas")
+    assert versioned.read_deltas(spark, root) is None
+
+    def rows(*r):
+        return spark.createDataFrame(list(r), "k string, v int")
+
+    versioned.append_delta(rows(("a", 3), ("b", 5)), root, 0)
+    versioned.append_delta(rows(("a", 9)), root, 1)
+    # A replay of batch 1 after a restart: its newest attempt replaces the first.
+    versioned.append_delta(rows(("a", 2)), root, 1)
+    # An attempt that died before its commit leaves files but no commit row.
+    rows(("z", 0)).write.parquet(f"{root}/batch=2/attempt=adead")
+    got = sorted((r.batch, r.k, r.v) for r in versioned.read_deltas(spark, root).collect())
+    assert got == [(0, "a", 3), (0, "b", 5), (1, "a", 2)]
