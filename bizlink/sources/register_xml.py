@@ -13,27 +13,32 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from bizlink.functions.text import blank_to_null
 from bizlink.operators.frames import attach_single_row
+from bizlink.session import cut_lineage
 
 _log = logging.getLogger(__name__)
 
 _ADDRESS = "struct<AddressDetails: struct<State: string, Postcode: string>>"
 
-# Parsed shape of one member: the ABR records with the fields the register uses.
-TRANSFER_SCHEMA = f"""
-ABR array<struct<
+# Fields of one ABR record that the register uses.
+RECORD_FIELDS = f"""
   ABN: struct<_VALUE: string, _status: string, _ABNStatusFromDate: string>,
   EntityType: struct<EntityTypeText: string, EntityTypeDescription: string>,
   MainEntity: struct<NonIndividualName: struct<NonIndividualNameText: string>,
                      BusinessAddress: {_ADDRESS}>,
   LegalEntity: struct<IndividualName: struct<GivenName: array<string>, FamilyName: string>,
-                      BusinessAddress: {_ADDRESS}>
->>,
-_corrupt string"""
+                      BusinessAddress: {_ADDRESS}>"""
+
+# Parsed shape of one member: the ABR records with the fields the register uses.
+TRANSFER_SCHEMA = f"ABR array<struct<{RECORD_FIELDS}>>, _corrupt string"
+
+# Parsed shape of one ABR element read straight from files (one row per record).
+RECORD_SCHEMA = f"struct<{RECORD_FIELDS}, _corrupt: string>"
 
 XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
 
@@ -66,29 +71,31 @@ def _text(c: Column) -> Column:
     return blank_to_null(c)
 
 
-def _flatten(records: DataFrame) -> DataFrame:
-    """One row per record of the parsed members, values trimmed and blanks null."""
-    rec = F.col("rec")
+def _record_columns(rec: Column) -> list[Column]:
+    """Register columns of one parsed ABR record, values trimmed and blanks null."""
     main, legal = rec["MainEntity"], rec["LegalEntity"]
     person = legal["IndividualName"]
     person_name = F.concat_ws(" ", _text(F.get(person["GivenName"], 0)), _text(person["FamilyName"]))
+    return [
+        _text(rec["ABN"]["_VALUE"]).alias("abn"),
+        F.coalesce(_text(main["NonIndividualName"]["NonIndividualNameText"]),
+                   _text(person_name)).alias("entity_name"),
+        F.coalesce(_text(rec["EntityType"]["EntityTypeText"]),
+                   _text(rec["EntityType"]["EntityTypeDescription"])).alias("entity_type"),
+        _text(rec["ABN"]["_status"]).alias("entity_status"),
+        F.coalesce(_text(main["BusinessAddress"]["AddressDetails"]["Postcode"]),
+                   _text(legal["BusinessAddress"]["AddressDetails"]["Postcode"])).alias("postcode"),
+        F.coalesce(_text(main["BusinessAddress"]["AddressDetails"]["State"]),
+                   _text(legal["BusinessAddress"]["AddressDetails"]["State"])).alias("state"),
+        _text(rec["ABN"]["_ABNStatusFromDate"]).alias("start_date"),
+    ]
+
+
+def _flatten(records: DataFrame) -> DataFrame:
+    """One row per record of the parsed members, values trimmed and blanks null."""
     return (records.select("archive", "member", F.posexplode("records").alias("position", "rec"))
-                   .select(
-                       "archive", "member", F.col("position").cast("int").alias("position"),
-                       _text(rec["ABN"]["_VALUE"]).alias("abn"),
-                       F.coalesce(_text(main["NonIndividualName"]["NonIndividualNameText"]),
-                                  _text(person_name)).alias("entity_name"),
-                       F.coalesce(_text(rec["EntityType"]["EntityTypeText"]),
-                                  _text(rec["EntityType"]["EntityTypeDescription"])).alias("entity_type"),
-                       _text(rec["ABN"]["_status"]).alias("entity_status"),
-                       F.coalesce(_text(main["BusinessAddress"]["AddressDetails"]["Postcode"]),
-                                  _text(legal["BusinessAddress"]["AddressDetails"]["Postcode"])
-                                  ).alias("postcode"),
-                       F.coalesce(_text(main["BusinessAddress"]["AddressDetails"]["State"]),
-                                  _text(legal["BusinessAddress"]["AddressDetails"]["State"])
-                                  ).alias("state"),
-                       _text(rec["ABN"]["_ABNStatusFromDate"]).alias("start_date"),
-                   ))
+                   .select("archive", "member", F.col("position").cast("int").alias("position"),
+                           *_record_columns(F.col("rec"))))
 
 
 def extract_records(members: DataFrame, skip_bad: bool = False) -> DataFrame:
@@ -108,6 +115,48 @@ def extract_records(members: DataFrame, skip_bad: bool = False) -> DataFrame:
     return _flatten(good)
 
 
+def read_register_files(spark: SparkSession, paths: str | list[str], skip_bad: bool = False) -> DataFrame:
+    """Flat text records of register XML files read where they are stored.
+
+    Spark's XML source reads ``ABR`` elements as rows, streaming through each
+    file, so a document is never held whole as one value (unlike a member
+    body read from a table). ``archive`` is the folder holding the file, ``member`` its name and
+    ``position`` the record's place in the file from 0, as for archive
+    members. A malformed record stops the job, or with ``skip_bad`` gives no
+    row.
+
+    Positions come from each split's first row id and a running count over
+    the splits of a file (one row per split), so they stay right wherever
+    the source cuts a file into several splits, and numbering never gathers
+    a file's rows in one task. The parsed rows are checkpointed first, which
+    fixes their ids for both uses.
+    """
+    schema = DataType.fromDDL(RECORD_SCHEMA)
+    raw = (spark.read.schema(schema).options(rowTag="ABR", **XML_OPTIONS).xml(paths)
+                .select("*", F.col("_metadata.file_path").alias("_file"),
+                        F.col("_metadata.file_name").alias("member"),
+                        F.col("_metadata.file_block_start").alias("_split")))
+    if skip_bad:
+        raw = raw.where(F.col("_corrupt").isNull())
+    else:
+        stop = F.raise_error(F.concat(F.lit("register file holds a malformed record: "), F.col("_file")))
+        raw = raw.where(F.when(F.col("_corrupt").isNotNull(), stop).otherwise(F.lit(True)))
+    rec = F.struct(*[F.col(c) for c in ("ABN", "EntityType", "MainEntity", "LegalEntity")])
+    rows = cut_lineage(raw.select("_file", "member", "_split",
+                                  F.monotonically_increasing_id().alias("_id"),
+                                  *_record_columns(rec)))
+    before = Window.partitionBy("_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (rows.groupBy("_file", "_split")
+                  .agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+                  .withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))))
+    archive = F.element_at(F.split(F.col("_file"), "/"), -2)
+    return (rows.join(splits, ["_file", "_split"])
+                .select(archive.alias("archive"), "member",
+                        (F.col("_offset") + F.col("_id") - F.col("_first")).cast("int").alias("position"),
+                        "abn", "entity_name", "entity_type", "entity_status", "postcode", "state",
+                        "start_date"))
+
+
 def failed_members(members: DataFrame) -> DataFrame:
     """``archive, member`` of every XML member whose body is not well-formed."""
     return parse_members(members).where(F.col("failed")).select("archive", "member")

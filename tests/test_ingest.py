@@ -145,3 +145,40 @@ def test_web_extraction_fails_on_unreadable_shard_unless_told_to_skip(spark, dat
     skipped = J.run_web_extraction(spark, corrupt, skip_unreadable=True, out_root=str(tmp_path / "skip"))
     full = J.run_web_extraction(spark, clean, out_root=str(tmp_path / "full"))
     assert sorted(map(tuple, skipped.collect())) == sorted(map(tuple, full.collect()))
+
+
+@pytest.mark.parametrize("split_bytes", [None, 4096])
+def test_register_files_read_in_place_match_archive_members(spark, data_dir, tmp_path, split_bytes):
+    table = pq.read_table(f"{data_dir}/sf0.01/abr_xml.parquet").to_pylist()
+    members = spark.createDataFrame(table, "archive string, member string, member_order int, body string")
+    good = {(r.archive, r.member) for r in X.parse_members(members).where("NOT failed").collect()}
+    for row in table:
+        if (row["archive"], row["member"]) in good:
+            folder = tmp_path / row["archive"]
+            folder.mkdir(exist_ok=True)
+            (folder / row["member"]).write_text(row["body"], encoding="utf-8")
+    expected = X.extract_records(members, skip_bad=True)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        if split_bytes:
+            # Positions must not depend on the split size the session asks for.
+            spark.conf.set("spark.sql.files.maxPartitionBytes", str(split_bytes))
+        got = X.read_register_files(spark, [str(tmp_path / a / m) for a, m in sorted(good)])
+        rows = sorted(tuple(r) for r in got.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert rows == sorted(tuple(r) for r in expected.select(*X.RECORD_COLUMNS).collect())
+    assert len(rows) > 0
+
+
+def test_register_files_stop_on_malformed_record_unless_told_to_skip(spark, tmp_path):
+    # A made-up register file whose second record is cut off mid-element.
+    path = tmp_path / "cut.xml"
+    path.write_text(
+        "<Transfer><ABR><ABN status=\"ACT\">11111111111</ABN></ABR>"
+        "<ABR><ABN status=\"ACT\">22222222222</ABN><EntityType><EntityTypeText>PRV</EntityTypeText>"
+        "</ABR><ABR><ABN status=\"CAN\">33333333333</ABN></ABR></Transfer>", encoding="utf-8")
+    kept = X.read_register_files(spark, str(path), skip_bad=True).collect()
+    assert "11111111111" in {r.abn for r in kept}
+    with pytest.raises(Exception, match="malformed record"):
+        X.read_register_files(spark, str(path)).collect()
