@@ -82,6 +82,21 @@ def _flat(series: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([np.asarray(x) for x in series.to_numpy()]), lengths
 
 
+def _dense_rows(vocab: np.ndarray, keys: np.ndarray, lengths: np.ndarray, weights: pd.Series,
+                n_rows: int) -> np.ndarray:
+    """Rows x ``vocab`` matrix of the flattened (key, weight) lists; keys outside ``vocab`` drop."""
+    w, _ = _flat(weights)
+    mat = np.zeros((n_rows, len(vocab)))
+    if len(vocab) == 0:
+        return mat
+    pos = np.searchsorted(vocab, keys)
+    pos_c = np.minimum(pos, len(vocab) - 1)
+    hit = (pos < len(vocab)) & (vocab[pos_c] == keys)
+    rows = np.repeat(np.arange(n_rows), lengths)
+    mat[rows[hit], pos_c[hit]] = w.astype(float)[hit]
+    return mat
+
+
 def _score_trigram_block(k: int, min_score: float, inclusive: bool):
     def score(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         out_cols = ["left_name", "right_name", "score"]
@@ -89,22 +104,13 @@ def _score_trigram_block(k: int, min_score: float, inclusive: bool):
             return pd.DataFrame({c: pd.Series(dtype=t) for c, t in
                                  zip(out_cols, ("object", "object", "float64"))})
         right = right.sort_values("name", kind="stable").reset_index(drop=True)
-        r_grams, r_len = _flat(right["grams"])
-        r_weights, _ = _flat(right["weights"])
-        vocab, r_idx = np.unique(r_grams.astype(str), return_inverse=True)
-        r_mat = np.zeros((len(vocab), len(right)))
-        r_mat[r_idx, np.repeat(np.arange(len(right)), r_len)] = r_weights.astype(float)
-
         l_grams, l_len = _flat(left["grams"])
-        l_weights, _ = _flat(left["weights"])
-        l_grams = l_grams.astype(str)
-        pos = np.searchsorted(vocab, l_grams)
-        pos_c = np.minimum(pos, len(vocab) - 1)
-        hit = (pos < len(vocab)) & (vocab[pos_c] == l_grams)
-        l_rows = np.repeat(np.arange(len(left)), l_len)
-        l_mat = np.zeros((len(left), len(vocab)))
-        l_mat[l_rows[hit], pos_c[hit]] = l_weights.astype(float)[hit]
-
+        r_grams, r_len = _flat(right["grams"])
+        l_grams, r_grams = l_grams.astype(str), r_grams.astype(str)
+        # Only grams present in both blocks contribute to an inner product.
+        vocab = np.intersect1d(l_grams, r_grams)
+        l_mat = _dense_rows(vocab, l_grams, l_len, left["weights"], len(left))
+        r_mat = _dense_rows(vocab, r_grams, r_len, right["weights"], len(right)).T
         scores = np.round(l_mat @ r_mat, RANK_DECIMALS)
         keep = (lambda s: s >= min_score) if inclusive else (lambda s: s > min_score)
         rows, cols, vals = _top_k_rows(scores, k, keep)
@@ -272,19 +278,8 @@ def _score_prefix_group(k: int, floor: float):
         l_ords, r_ords = l_ords.astype(np.int64), r_ords.astype(np.int64)
         # Only grams present on both sides contribute to an inner product.
         vocab = np.intersect1d(l_ords, r_ords)
-
-        def dense(ords, lengths, weights, n_rows):
-            w, _ = _flat(weights)
-            pos = np.searchsorted(vocab, ords)
-            pos_c = np.minimum(pos, len(vocab) - 1)
-            hit = (pos < len(vocab)) & (vocab[pos_c] == ords)
-            rows = np.repeat(np.arange(n_rows), lengths)
-            mat = np.zeros((n_rows, len(vocab)))
-            mat[rows[hit], pos_c[hit]] = w.astype(float)[hit]
-            return mat
-
-        l_mat = dense(l_ords, l_len, left["weights"], len(left))
-        r_mat = dense(r_ords, r_len, right["weights"], len(right))
+        l_mat = _dense_rows(vocab, l_ords, l_len, left["weights"], len(left))
+        r_mat = _dense_rows(vocab, r_ords, r_len, right["weights"], len(right))
         scores = np.round(l_mat @ r_mat.T, RANK_DECIMALS)
         # A pair belongs to the group of the first gram it shares; a pair that
         # also shares an earlier gram is scored in that gram's group instead.
