@@ -320,7 +320,8 @@ def trigram_threshold_top_k(left: DataFrame, right: DataFrame, k: int, floor: fl
                  .select(F.lit(side).alias("side"), "name",
                          F.col("v.grams").alias("grams"), F.col("v.weights").alias("weights")))
 
-    both = vectors(left, 0).unionByName(vectors(right, 1))
+    # Read twice (gram order, then entries), so computed once.
+    both = cut_lineage(vectors(left, 0).unionByName(vectors(right, 1)))
     order = gram_order(both)
     entries = both.select("side", "name", F.explode(F.arrays_zip("grams", "weights")).alias("e"))
     keyed = (entries.select("side", "name", F.col("e.grams").alias("gram"), F.col("e.weights").alias("weight"))
