@@ -19,6 +19,7 @@ from bizlink.functions.similarity import char_ngrams, hybrid_score, match_veto,
 from bizlink.operators.dedup import keep_first
 from bizlink.operators.frames import attach_single_row
 from bizlink.operators.knn import staged_trigram_top_k, trigram_threshold_top_k, trigram_top_k
+from bizlink.session import cut_lineage
 
 SCORE_DECIMALS = 6
 
@@ -72,6 +73,8 @@ def trigram_knn(names: DataFrame, cfg: LinkConfig = LinkConfig(), min_score: flo
     at ``cfg.knn_floors``, then the blocked all-pairs search for the names
     still short of ``k`` partners). Returns ``registry_key, web_key, rank, score``.
     """
+    # Both sides are materialised by separate jobs; compute the shared names once.
+    names = cut_lineage(names)
     left = names.where(F.col("side") == "registry").select("name")
     right = names.where(F.col("side") == "web").select("name")
     if min_score <= 0 and cfg.knn_floors:
