@@ -61,18 +61,26 @@ def _co_partition(lrep: DataFrame, rrep: DataFrame, keys: list[str], n: int):
 def _top_k_rows(scores: np.ndarray, k: int, keep) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row index, column index and score of each row's top-k kept entries.
 
-    Columns must already be in tie-break order: a stable sort on the negated
-    score keeps equal scores in column order.
+    Columns must already be in tie-break order: equal scores rank by column.
+    ``keep`` must be a floor on the score, so that filtering before or after
+    the cut gives the same rows. A partition finds each row's k-th best
+    score; only entries at or above it (ties included) are then sorted.
     """
     if scores.size == 0:
         empty = np.empty(0, dtype=np.int64)
         return empty, empty, np.empty(0)
     k = min(k, scores.shape[1])
-    order = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-    top = np.take_along_axis(scores, order, axis=1)
-    mask = keep(top)
-    rows = np.repeat(np.arange(scores.shape[0]), k).reshape(scores.shape[0], k)
-    return rows[mask], order[mask], top[mask]
+    cand = keep(scores)
+    if k < scores.shape[1]:
+        kth = -np.partition(-scores, k - 1, axis=1)[:, k - 1]
+        cand &= scores >= kth[:, None]
+    rows, cols = np.nonzero(cand)
+    vals = scores[rows, cols]
+    order = np.lexsort((cols, -vals, rows))
+    rows, cols, vals = rows[order], cols[order], vals[order]
+    place = np.arange(len(rows)) - np.searchsorted(rows, rows, side="left")
+    first = place < k
+    return rows[first], cols[first], vals[first]
 
 
 def _flat(series: pd.Series) -> tuple[np.ndarray, np.ndarray]:

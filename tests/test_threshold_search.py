@@ -110,3 +110,27 @@ def test_staged_search_equals_brute_force(spark, floors):
     for name, rows in expected.items():
         assert [(r, i) for r, _, i in got[name]] == [(r, i) for r, _, i in rows]
         assert [s for _, s, _ in got[name]] == pytest.approx([s for _, s, _ in rows], abs=1e-9)
+
+
+def test_block_top_k_matches_a_full_sort_with_ties():
+    import numpy as np
+
+    from bizlink.operators.knn import _top_k_rows
+
+    def full_sort(scores, k, keep):
+        k = min(k, scores.shape[1])
+        order = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+        top = np.take_along_axis(scores, order, axis=1)
+        mask = keep(top)
+        rows = np.repeat(np.arange(scores.shape[0]), k).reshape(scores.shape[0], k)
+        return rows[mask], order[mask], top[mask]
+
+    rng = np.random.default_rng(7)
+    floors = [lambda s: s > 0, lambda s: s >= 0.5, lambda s: np.ones_like(s, dtype=bool)]
+    for _ in range(200):
+        # few distinct values, so ties at the cut are common
+        scores = rng.integers(0, 4, size=(rng.integers(1, 30), rng.integers(1, 30))) / 3.0
+        for k in (1, 3, 5, 40):
+            for keep in floors:
+                got, want = _top_k_rows(scores, k, keep), full_sort(scores, k, keep)
+                assert all(np.array_equal(a, b) for a, b in zip(got, want))
