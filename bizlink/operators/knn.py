@@ -238,16 +238,19 @@ MAX_BROADCAST_GRAMS = 50_000
 PREFIX_SLACK = 1e-9
 
 
-def gram_order(vectors: DataFrame) -> DataFrame:
-    """Every gram with its position in rarest-first order (ties by gram), from 1.
-
-    The input holds one row per name with an array column ``grams``; the
-    document frequency is a partial aggregate, and the ordering runs over the
-    gram table, whose size is bounded by the gram alphabet, not by the data.
+def gram_order(vectors: DataFrame, n: int = 3) -> DataFrame:
+    """Every gram with an order key: rarer grams first, equal counts in gram order.
+
+    The input holds one row per name with an array column ``grams``. The
+    key is the document frequency times ``36 ** n`` plus the gram read as a
+    base-36 number, which for grams of a-z and 0-9 sorts as the gram itself;
+    so the order needs no ranking pass. The document frequency is a partial
+    aggregate with one row per gram, bounded by the gram alphabet.
     """
     df = (vectors.select(F.explode("grams").alias("gram"))
                  .groupBy("gram").agg(F.count(F.lit(1)).alias("df")))
-    return df.withColumn("ord", F.row_number().over(Window.orderBy("df", "gram")).cast("int"))
+    code = F.conv(F.col("gram"), GRAM_ALPHABET, 10).cast("bigint")
+    return df.withColumn("ord", F.col("df") * F.lit(GRAM_ALPHABET ** n) + code)
 
 
 def _prefix_length(weights, floor: float):
@@ -330,7 +333,7 @@ def trigram_threshold_top_k(left: DataFrame, right: DataFrame, k: int, floor: fl
 
     # Read twice (gram order, then entries), so computed once.
     both = cut_lineage(vectors(left, 0).unionByName(vectors(right, 1)))
-    order = gram_order(both)
+    order = gram_order(both, n)
     entries = both.select("side", "name", F.explode(F.arrays_zip("grams", "weights")).alias("e"))
     keyed = (entries.select("side", "name", F.col("e.grams").alias("gram"), F.col("e.weights").alias("weight"))
                     .join(F.broadcast(order.select("gram", "ord")), "gram"))
