@@ -62,14 +62,52 @@ def _append_batch(out_root: str):
     return append
 
 
-def read_first_pages(spark: SparkSession, out_root: str, crawl: str = config.DEFAULT_CRAWL) -> DataFrame:
-    """The first-page table from the committed deltas under ``out_root``."""
-    deltas = versioned.read_deltas(spark, out_root)
-    if deltas is None:
-        return spark.createDataFrame([], "shard int, url_host_registered_domain string, url string,"
-                                         " index string")
-    return (deltas.groupBy(*KEYS).agg(F.min("url").alias("url"))
-                  .select(*KEYS, "url", F.lit(crawl).alias("index")))
+def _empty(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], "shard int, url_host_registered_domain string, url string,"
+                                     " index string")
+
+
+def _fold(rows: DataFrame, crawl: str) -> DataFrame:
+    return (rows.groupBy(*KEYS).agg(F.min("url").alias("url"))
+                .select(*KEYS, "url", F.lit(crawl).alias("index")))
+
+
+def read_first_pages(spark: SparkSession, out_root: str, crawl: str = config.DEFAULT_CRAWL,
+                     upto: int | None = None) -> DataFrame:
+    """The first-page table: the newest base and the committed deltas after it.
+
+    ``upto`` ignores batches above that id (used when folding a base).
+    """
+    base = versioned.latest_base(spark, out_root)
+    after = None
+    parts = []
+    if base is not None and (upto is None or base[0] <= upto):
+        after = base[0]
+        parts.append(spark.read.parquet(base[1]).select(*KEYS, "url"))
+    deltas = versioned.read_deltas(spark, out_root, after=after, upto=upto)
+    if deltas is not None:
+        parts.append(deltas.select(*KEYS, "url"))
+    if not parts:
+        return _empty(spark)
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    return _fold(rows, crawl)
+
+
+def compact_first_pages(spark: SparkSession, out_root: str, crawl: str = config.DEFAULT_CRAWL) -> int | None:
+    """Fold every committed delta into a new base; returns the last batch folded.
+
+    Safe while the stream runs: batches committed later stay deltas on top of
+    the base, and since the table is a minimum per key, a row folded twice
+    changes nothing.
+    """
+    upto = versioned.last_delta_batch(spark, out_root)
+    if upto is None:
+        return None
+    versioned.write_base(read_first_pages(spark, out_root, crawl, upto=upto).select(*KEYS, "url"),
+                         out_root, upto)
+    return upto
 
 
 def run_first_pages(spark: SparkSession, source_dir: str, manifest: DataFrame, out_root: str,

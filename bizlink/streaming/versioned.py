@@ -76,9 +76,12 @@ def append_delta(df: DataFrame, root: str, batch_id: int) -> None:
           .coalesce(1).write.mode("append").parquet(f"{root}/_commits"))
 
 
-def read_deltas(spark: SparkSession, root: str) -> DataFrame | None:
+def read_deltas(spark: SparkSession, root: str, after: int | None = None,
+                upto: int | None = None) -> DataFrame | None:
     """Rows of every batch's newest committed attempt, with its ``batch`` id; None before any.
 
+    ``after`` and ``upto`` keep only batches above / at most the given ids.
+
     Attempts that died before their commit, and older attempts of a replayed
     batch, are left out by a join with the commit log, which has one row per
     attempt and never passes through the driver.
@@ -86,8 +89,48 @@ def read_deltas(spark: SparkSession, root: str) -> DataFrame | None:
     commits = _commits(spark, root)
     if commits is None:
         return None
+    if after is not None:
+        commits = commits.where(F.col("batch_id") > after)
+    if upto is not None:
+        commits = commits.where(F.col("batch_id") <= upto)
     newest = (commits.groupBy("batch_id")
                      .agg(F.max_by("attempt", "committed_at").alias("attempt"))
                      .select(F.col("batch_id").alias("batch"), "attempt"))
     rows = spark.read.option("basePath", root).parquet(f"{root}/batch=*/attempt=*")
     return rows.join(newest, ["batch", "attempt"], "left_semi")
+
+
+def last_delta_batch(spark: SparkSession, root: str) -> int | None:
+    """Newest committed batch id of a delta table, or None before any."""
+    commits = _commits(spark, root)
+    if commits is None:
+        return None
+    return commits.agg(F.max("batch_id")).first()[0]
+
+
+# A base folds every delta up to a batch into one table, so that readers open the
+# base and the deltas after it instead of every delta ever written. It is written
+# like a delta (own attempt folder, then a commit row in ``_bases``) and is only
+# valid for tables whose fold is idempotent, such as a running minimum per key.
+
+def write_base(df: DataFrame, root: str, upto: int) -> None:
+    """Store ``df`` as the fold of all deltas up to batch ``upto`` and record its commit."""
+    spark = df.sparkSession
+    attempt = f"a{uuid.uuid4().hex}"
+    path = f"{root}/_base/upto={int(upto)}/attempt={attempt}"
+    df.write.mode("errorifexists").parquet(path)
+    (spark.createDataFrame([(int(upto), path, _dt.datetime.now())],
+                           "upto bigint, path string, committed_at timestamp")
+          .coalesce(1).write.mode("append").parquet(f"{root}/_bases"))
+
+
+def latest_base(spark: SparkSession, root: str):
+    """``(upto, path)`` of the newest committed base, or None; one row of the commit log."""
+    try:
+        bases = spark.read.parquet(f"{root}/_bases")
+    except Exception as e:  # no base written yet
+        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
+            return None
+        raise
+    row = bases.orderBy(F.desc("upto"), F.desc("committed_at")).first()
+    return None if row is None else (row["upto"], row["path"])

@@ -82,3 +82,24 @@ def test_deltas_skip_uncommitted_and_replaced_attempts(spark, tmp_path):
     rows(("z", 0)).write.parquet(f"{root}/batch=2/attempt=adead")
     got = sorted((r.batch, r.k, r.v) for r in versioned.read_deltas(spark, root).collect())
     assert got == [(0, "a", 3), (0, "b", 5), (1, "a", 2)]
+
+
+def test_crawl_stream_compaction_keeps_the_table(spark, data_dir, tmp_path):
+    from bizlink.streaming.crawl_stream import compact_first_pages, read_first_pages
+    root = f"{data_dir}/odd"
+    index = pq.read_table(f"{root}/cc_index.parquet").sort_by("fetch_time")
+    n = index.num_rows
+    parts = [index.slice(n // 2), index.slice(0, n // 4), index.slice(n // 4, n // 2 - n // 4)]
+    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    os.makedirs(src)
+    manifest = spark.read.parquet(f"{root}/cc_manifest.parquet")
+    assert compact_first_pages(spark, out) is None
+    for i, part in enumerate(parts):
+        pq.write_table(part, os.path.join(src, f"cc_index-{i:03d}.parquet"))
+        run_first_pages(spark, src, manifest, out, ckpt, pattern="cc_index*.parquet")
+        if i < 2:
+            # Fold what is committed so far; later batches land as deltas on top.
+            assert compact_first_pages(spark, out) is not None
+    assert_same(read_first_pages(spark, out), C.CRAWL_EXTRACT_SQL, root)
+    compact_first_pages(spark, out)
+    assert_same(read_first_pages(spark, out), C.CRAWL_EXTRACT_SQL, root)
