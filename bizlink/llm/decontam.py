@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bizlink.llm.tables import land
+from bizlink.llm.bitfilter import bit_table, may_hold
+from bizlink.llm.tables import land, sliced
 from bizlink.llm.words import mix, word_hashes
 from bizlink.sources.tables import read_table
 
@@ -26,7 +27,6 @@ from bizlink.sources.tables import read_table
 MASKS = ("110110011", "101011101", "111001011", "11111", "111111", "1111111", "11111111")
 SPAN = 9
 LEAST_WORDS = 5
-FILTER_BITS = 26
 
 
 def _seeds(words: np.ndarray, offsets: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -43,11 +43,6 @@ def _seeds(words: np.ndarray, offsets: np.ndarray, k: int) -> tuple[np.ndarray,
     return key, fits
 
 
-def _bits(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    mask = np.uint64((1 << FILTER_BITS) - 1)
-    return key & mask, key >> np.uint64(64 - FILTER_BITS)
-
-
 def _benchmark_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words, offsets = word_hashes(batch.column(1), plain=True)
@@ -67,30 +62,16 @@ def _benchmark_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             names=["item_id", "item_words", "seeds"])
 
 
-def _seed_filter(seeds: DataFrame) -> np.ndarray:
-    """Bit table of fixed size with two bits per seed; at most 2^20 rows reach the driver."""
-    low = F.col("key").bitwiseAND((1 << FILTER_BITS) - 1)
-    high = F.shiftrightunsigned("key", 64 - FILTER_BITS)
-    bits = seeds.select(F.explode(F.array(low, high)).alias("bit"))
-    words = (bits.groupBy(F.shiftright("bit", 6).alias("word"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("bits")).toArrow())
-    table = np.zeros(1 << FILTER_BITS - 6, np.int64)
-    table[words["word"].to_numpy()] = words["bits"].to_numpy()
-    return table.view(np.uint8)
-
-
 def _document_seeds(shared, masks: list[int]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = shared.value
-        for batch in batches:
+        for batch in sliced(batches):
             words, offsets = word_hashes(batch.column(1), plain=True)
             at, keys = [], []
             for k in masks:
                 key, fits = _seeds(words, offsets, k)
                 found = np.flatnonzero(fits)
-                for bit in (0, 1):
-                    place = _bits(key[found])[bit]
-                    found = found[(table[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1) > 0]
+                found = found[may_hold(table, key[found])]
                 at.append(found)
                 keys.append(key[found])
             at, keys = np.concatenate(at), np.concatenate(keys).view(np.int64)
@@ -153,7 +134,7 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, similarity: f
     seeds = items.select("item_id", F.inline("seeds")).withColumnRenamed("at", "item_at")
     spans = {r[0] for r in items.select(F.least(F.length("item_words") / 8, F.lit(SPAN)).cast("int")).distinct().collect()}
     masks = [k for k, mask in enumerate(MASKS) if len(mask) in spans]
-    shared = spark.sparkContext.broadcast(_seed_filter(seeds))
+    shared = spark.sparkContext.broadcast(bit_table(seeds))
     found = land(documents.where("doc_id is not null").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
                  .mapInArrow(_document_seeds(shared, masks), "doc_id bigint, words binary, "
                              "seeds array<struct<key:bigint,at:int>>"), "document-seeds")

@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bizlink.llm.bitfilter import bit_table, may_hold
 from bizlink.llm.components import connected_components
-from bizlink.llm.tables import land
+from bizlink.llm.tables import land, sliced
 from bizlink.llm.words import distinct_per_row, mix, shingle_hashes, word_hashes
 from bizlink.sources.tables import read_table
 
@@ -71,7 +72,7 @@ def _signature(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def _signatures(size: int, rows: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             sets = distinct_per_row(*shingle_hashes(*word_hashes(batch.column(1)), size))
             counts = np.array([len(x) for x in sets], np.int64)
             full = np.flatnonzero(counts)
@@ -99,9 +100,11 @@ def _signatures(size: int, rows: int):
     return run
 
 
-def _sets(size: int):
+def _sets(size: int, shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for whole in sliced(batches):
+            ids = whole.column(0).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+            batch = whole.take(pa.array(may_hold(shared.value, ids)))
             sets = distinct_per_row(*shingle_hashes(*word_hashes(batch.column(1)), size))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([x.tobytes() for x in sets], pa.binary())], names=["doc_id", "shingles"])
@@ -148,9 +151,11 @@ def _attach(pairs: DataFrame, table: DataFrame, value: str) -> DataFrame:
 
 
 def _sets_of(texts: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """Full shingle sets of the wanted documents only."""
-    found = texts.join(wanted.distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return land(found.mapInArrow(_sets(size), "doc_id bigint, shingles binary"), "shingle-sets")
+    """Full shingle sets of the wanted documents only; a bit table keeps most other texts from moving."""
+    wanted = land(wanted.distinct(), "wanted")
+    shared = texts.sparkSession.sparkContext.broadcast(bit_table(wanted.select(F.col("doc_id").alias("key"))))
+    found = texts.where("doc_id is not null").mapInArrow(_sets(size, shared), "doc_id bigint, shingles binary")
+    return land(found.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "shingle-sets")
 
 
 def _cross_links(percent: int):
