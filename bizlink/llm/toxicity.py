@@ -23,6 +23,7 @@ from bizlink.sources.tables import read_table
 
 PREFIXES = (4, 5, 6, 7, 8)
 BLOCK = 64
+SLICE = 250
 SCORE_SCHEMA = "doc_id bigint, score double, examples array<bigint>"
 
 
@@ -109,15 +110,20 @@ class Neighbours:
 
 def _telling_terms(column: pa.Array, toxic: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     """Terms by how far their frequency among all words differs between the labels, and their idf."""
-    hashes, offsets = word_hashes(column, plain=True, prefixes=PREFIXES)
-    per_text = [np.unique(hashes[:, x:y]) for x, y in zip(offsets[:-1], offsets[1:], strict=True)]
-    terms, held = np.unique(np.concatenate(per_text), return_counts=True)
-    of_toxic, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *(x for x, y in zip(per_text, toxic, strict=True) if y)]),
-                            return_counts=True)
-    bad = np.zeros(len(terms))
-    bad[np.searchsorted(terms, of_toxic)] = n
+    def terms_of(texts: pa.Array) -> Iterator[np.ndarray]:
+        for at in range(0, len(texts), SLICE):
+            hashes, offsets = word_hashes(texts.slice(at, SLICE), plain=True, prefixes=PREFIXES)
+            yield from (np.unique(hashes[:, x:y]) for x, y in zip(offsets[:-1], offsets[1:], strict=True))
+
+    terms, bad = np.unique(np.concatenate([np.zeros(0, np.uint64), *terms_of(column.filter(pa.array(toxic > 0)))]),
+                           return_counts=True)
+    terms, bad = terms[bad >= 3], bad[bad >= 3]
+    held = np.zeros(len(terms))
+    for own in terms_of(column) if len(terms) else ():
+        at = np.minimum(np.searchsorted(terms, own), len(terms) - 1)
+        held[at[terms[at] == own]] += 1
     a, b = (bad + 0.5) / (toxic.sum() + 1), (held - bad + 0.5) / ((1 - toxic).sum() + 1)
-    gain = np.where(bad >= 3, bad * np.log(a / b), 0)
+    gain = bad * np.log(a / b)
     top = np.sort(np.argsort(-gain, kind="stable")[:most])
     top = top[gain[top] > 0]
     return terms[top], np.log((1 + len(column)) / (1 + held[top])) + 1
@@ -142,7 +148,9 @@ def fit_neighbours(ids: np.ndarray, column: pa.Array, toxic: np.ndarray, terms:
         chosen, idf = np.zeros(1, np.uint64), np.ones(1)
     idf = np.append(idf, 0.1).astype(np.float32)
     out = Neighbours(chosen, idf, ids, toxic, [], np.zeros(0), min(k, max(1, len(ids) - 1)), np.zeros(0), np.zeros(0))
-    vectors = out.vectors(_counts(column, chosen, _table(chosen)))
+    seen = _table(chosen)
+    vectors = np.concatenate([out.vectors(_counts(column.slice(at, SLICE), chosen, seen))
+                              for at in range(0, len(column), SLICE)])
     # Examples with the same main term stand together, so that blocks differ and bounds are tight.
     order = np.lexsort((vectors[:, -1], vectors[:, :-1].argmax(1), vectors[:, :-1].max(1) > 0))
     vectors, out.ids, out.toxic = vectors[order], ids[order], toxic[order]
@@ -227,10 +235,15 @@ def held_out(parts: int, part: int):
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part
 
 
-def labelled_examples(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Labelled documents that may train the scores: four fifths, by a checksum of the id."""
-    labels = read_table(spark, sf_dir, "labels").where(~held_out(5, 0)).select("doc_id", "toxic")
-    return read_table(spark, sf_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
+def labelled_examples(spark: SparkSession, sf_dir: str, most: int = 8000) -> DataFrame:
+    """At most ``most`` labelled documents that may train the scores, picked by a hash of the id.
+
+    A fifth of the labels never trains, by a checksum of the id. Labels are
+    picked before their texts are fetched, so only ``most`` ids are broadcast.
+    """
+    labels = (read_table(spark, sf_dir, "labels").where(~held_out(5, 0) & F.col("toxic").isNotNull())
+              .select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
+    return read_table(spark, sf_dir, "documents").select("doc_id", "text").join(F.broadcast(labels), "doc_id")
 
 
 def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
