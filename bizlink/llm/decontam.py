@@ -74,7 +74,8 @@ def _document_seeds(shared, masks: list[int]):
                 found = found[may_hold(table, key[found])]
                 at.append(found)
                 keys.append(key[found])
-            at, keys = np.concatenate(at), np.concatenate(keys).view(np.int64)
+            at = np.concatenate([np.zeros(0, np.int64), *at])
+            keys = np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64)
             order = np.argsort(at, kind="stable")
             at, keys = at[order], keys[order]
             edges = np.searchsorted(at, offsets)

@@ -41,7 +41,8 @@ def drop_leaked_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources by weights 5, 2, 1 takes them."""
-    return mixed(docs).withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.col("times")))).select(docs.columns)
+    rows = mixed(docs.select("doc_id", "text", "source", F.struct("*").alias("row")))
+    return rows.select("row", F.explode(F.array_repeat(F.lit(1), F.col("times")))).select("row.*")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
