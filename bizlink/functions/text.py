@@ -89,7 +89,7 @@ def normalize_domain(c) -> Column:
 
 
 def _suffix_pattern(suffixes: Iterable[str]) -> str:
-    return "(" + "|".join(s.replace(".", r"\.") for s in suffixes) + ")$"
+    return "(" + "|".join(s.replace(".", r"\.") for s in suffixes) + r")\z"
 
 
 def has_domain_suffix(c, suffixes: Iterable[str] = config.DOMAIN_SUFFIXES) -> Column:

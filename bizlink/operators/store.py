@@ -147,7 +147,7 @@ def _row_rules(df: DataFrame, table: str) -> Column:
         checks.append((F.lit("length"), F.coalesce(F.greatest(*lengths), F.lit(False))
                        if len(lengths) > 1 else F.coalesce(lengths[0], F.lit(False))))
     if "abn" in df.columns:
-        checks.append((F.lit("abn_digits"), F.coalesce(~F.col("abn").rlike("^[0-9]{11}$"), F.lit(False))))
+        checks.append((F.lit("abn_digits"), F.coalesce(~F.col("abn").rlike(r"^[0-9]{11}\z"), F.lit(False))))
     if "match_flag" in df.columns:
         checks.append((F.lit("flag"), F.coalesce(~F.col("match_flag").isin(0, 1), F.lit(False))))
     if "match_type" in df.columns:

@@ -14,25 +14,39 @@ from pyspark.sql import DataFrame, SparkSession
 from bizlink import config
 from bizlink.plans.sql_common import REGISTRY_CHECKED_CTE, address_sql
 from bizlink.session import new_output_dir
-from bizlink.sources.tables import read_table
+from bizlink.sources.tables import read_table, table_path
 from bizlink.streaming.crawl_stream import run_first_pages
 from bizlink.streaming.registry_stream import RESULT_COLUMNS, run_registry_stream
 
 
+def _stream_files(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
+    """The folder to stream a table from and the pattern of its files there.
+
+    A table stored as a folder is streamed from that folder, one stored as a
+    single file from the folder that holds it.
+    """
+    path = table_path(root, name)
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return (path, "*.parquet") if files.getFileStatus(location).isDirectory() else (root, f"{name}*.parquet")
+
+
 def registry_stream_upsert(spark: SparkSession, root: str, run_ts=config.DEFAULT_RUN_TS) -> DataFrame:
     """The stored register kept current from the stream of weekly register snapshots."""
     base = new_output_dir(spark, "registry_stream")
-    store = run_registry_stream(spark, root, read_table(spark, root, "abr_store"),
+    folder, pattern = _stream_files(spark, root, "abr_entries")
+    store = run_registry_stream(spark, folder, read_table(spark, root, "abr_store"),
                                 f"{base}/store", f"{base}/checkpoint",
-                                pattern="abr_entries*.parquet", run_ts=run_ts)
+                                pattern=pattern, run_ts=run_ts)
     return store.select(*RESULT_COLUMNS)
 
 
 def crawl_stream_first_pages(spark: SparkSession, root: str) -> DataFrame:
     """First HTML page per (shard, registered domain), kept from the crawl index stream."""
     base = new_output_dir(spark, "crawl_stream")
-    return run_first_pages(spark, root, read_table(spark, root, "cc_manifest"),
-                           f"{base}/result", f"{base}/checkpoint", pattern="cc_index*.parquet")
+    folder, pattern = _stream_files(spark, root, "cc_index")
+    return run_first_pages(spark, folder, read_table(spark, root, "cc_manifest"),
+                           f"{base}/result", f"{base}/checkpoint", pattern=pattern)
 
 
 _ATTRS = ["entity_name", "entity_type", "entity_status", "postcode", "state", "start_date", "address"]
