@@ -22,8 +22,12 @@ def _col(c) -> Column:
 
 
 def _ngrams(text: Column, n: int) -> Column:
-    """All overlapping ``n``-character substrings, repeats kept, in order."""
-    return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{n}}}))"), 1)
+    """All overlapping ``n``-character substrings, repeats kept, in order.
+
+    The last dot takes one whole character, so that no gram starts inside a
+    letter that Java stores as two units.
+    """
+    return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{n}}}))."), 1)
 
 
 def char_ngrams(c, n: int = 3) -> Column:

@@ -111,12 +111,14 @@ def valid_registry_rows(raw: DataFrame) -> DataFrame:
     return check_registry_rows(raw).where(F.col("rejected_by").isNull()).drop("rejected_by")
 
 
-def clean_registry(raw: DataFrame, run_ts=config.DEFAULT_RUN_TS, per: tuple = ()) -> DataFrame:
+def clean_registry(raw: DataFrame, run_ts=config.DEFAULT_RUN_TS, per: tuple = (),
+                   keep: tuple = ()) -> DataFrame:
     """Validated register, one row per business number (per value of the ``per`` columns).
 
     The surviving row per number is the one with the smallest ``source_order``
     (then the earliest ``run_date``); this is the extract's first occurrence.
     With ``per=("run_date",)`` every snapshot is cleaned on its own.
+    ``keep`` names order columns that the result holds too.
     """
     valid = valid_registry_rows(raw)
     order = ["source_order"] + (["run_date"] if "run_date" in raw.columns else [])
@@ -126,6 +128,7 @@ def clean_registry(raw: DataFrame, run_ts=config.DEFAULT_RUN_TS, per: tuple = ()
                        [*per, "abn"], order)
     return first.select(
         *per,
+        *keep,
         "abn", "entity_name", "entity_type", "entity_status", "postcode", "state",
         "start_date",
         format_address("state", "postcode").alias("address"),
@@ -136,8 +139,8 @@ def clean_registry(raw: DataFrame, run_ts=config.DEFAULT_RUN_TS, per: tuple = ()
 
 
 def choose_shards(manifest: DataFrame, crawl: str = config.DEFAULT_CRAWL,
-                  max_shards: int = config.DEFAULT_MAX_SHARDS) -> DataFrame:
-    """The crawl's manifest lines with the ``max_shards`` smallest line numbers.
+                  max_shards: int | None = config.DEFAULT_MAX_SHARDS) -> DataFrame:
+    """The crawl's manifest lines with the ``max_shards`` smallest line numbers; all lines for None.
 
     The manifest has a few hundred lines per crawl, so a global top-N is cheap
     and its result is bounded by ``max_shards``.
@@ -145,21 +148,22 @@ def choose_shards(manifest: DataFrame, crawl: str = config.DEFAULT_CRAWL,
     lines = (manifest.where(F.col("crawl") == crawl)
                      .select("crawl", "line_no", "path")
                      .dropDuplicates(["crawl", "line_no"]))
-    return lines.orderBy("line_no").limit(max_shards)
+    return lines if max_shards is None else lines.orderBy("line_no").limit(max_shards)
 
 
 def extract_web(index: DataFrame, manifest: DataFrame, crawl: str = config.DEFAULT_CRAWL,
                 tlds: Iterable[str] = config.DEFAULT_TLDS,
-                max_shards: int = config.DEFAULT_MAX_SHARDS,
+                max_shards: int | None = config.DEFAULT_MAX_SHARDS,
                 mime: str = config.HTML_MIME) -> DataFrame:
     """First HTML page of each registered domain per shard, for one crawl.
 
     The crawl, TLD and MIME filters are pushed into the Parquet scan; the shard
-    list (at most ``max_shards`` rows) is broadcast into a semi-join; then one
-    aggregate keeps the smallest URL per (shard, domain).
+    list is joined to the pages, by broadcast where ``max_shards`` bounds it;
+    then one aggregate keeps the smallest URL per (shard, domain).
     """
-    shards = F.broadcast(choose_shards(manifest, crawl, max_shards)
-                         .select(F.col("line_no").alias("shard")))
+    shards = choose_shards(manifest, crawl, max_shards).select(F.col("line_no").alias("shard"))
+    if max_shards is not None:
+        shards = F.broadcast(shards)
     pages = (index.where((F.col("crawl") == crawl)
                          & F.col("url_host_tld").isin(list(tlds))
                          & (F.col("content_mime_detected") == mime))

@@ -26,26 +26,28 @@ from bizlink.session import cut_lineage
 from bizlink.sources.tables import read_table
 
 
-def clean_inputs(spark: SparkSession, root: str, run_ts=config.DEFAULT_RUN_TS):
-    """Clean register and clean sites with default parameters."""
+def clean_inputs(spark: SparkSession, root: str, run_ts=config.DEFAULT_RUN_TS,
+                 max_shards: int | None = config.DEFAULT_MAX_SHARDS):
+    """Clean register and clean sites with default parameters; None reads every shard of the crawl."""
     registry = clean_registry(read_table(spark, root, "abr_entries"), run_ts)
     web = clean_web(extract_web(read_table(spark, root, "cc_index"),
-                                read_table(spark, root, "cc_manifest")), run_ts)
+                                read_table(spark, root, "cc_manifest"), max_shards=max_shards), run_ts)
     return registry, web
 
 
 def link_tables(registry: DataFrame, web: DataFrame, cfg: LinkConfig = LinkConfig(),
-                matched_at=config.DEFAULT_RUN_TS) -> dict[str, DataFrame]:
+                matched_at=config.DEFAULT_RUN_TS, apply_to: str = "first") -> dict[str, DataFrame]:
     """Exact join, leftover names, fuzzy matches and the unified table.
 
     The clean inputs and the unified table are checkpointed once, since
-    several outputs and reports read them.
+    several outputs and reports read them. ``apply_to="all"`` links every
+    business of a fuzzy name key, not only the first.
     """
     registry, web = cut_lineage(registry), cut_lineage(web)
     exact = linking.exact_match(registry, web)
     names = linking.unmatched_names(registry, web)
     hybrid = cut_lineage(linking.hybrid_match(names, cfg))
-    unified = cut_lineage(linking.unify_matches(exact, hybrid, web, matched_at))
+    unified = cut_lineage(linking.unify_matches(exact, hybrid, web, matched_at, apply_to))
     return {"registry": registry, "web": web, "exact": exact, "names": names,
             "hybrid": hybrid, "unified": unified}
 
@@ -223,11 +225,13 @@ FROM hybrid"""
 
 # ---- unified table and what is derived from it -----------------------------------------
 
-_UNIFIED_CTE = f""",
+def _unified_cte(also_per: str = "") -> str:
+    """The unified table; fuzzy matches reach one business per name key and ``also_per`` columns."""
+    return f""",
 hybrid_target AS (
   SELECT h.*, t.abn FROM hybrid h JOIN (
     SELECT registry_key, min(abn) AS abn FROM exact_rows WHERE match_type = 'no_match'
-    GROUP BY registry_key) t USING (registry_key)),
+    GROUP BY registry_key{also_per}) t USING (registry_key)),
 site_key AS (
   SELECT web_key, domain, base_url FROM (
     SELECT *, row_number() OVER (PARTITION BY web_key ORDER BY domain) AS rn FROM web_clean)
@@ -250,7 +254,8 @@ unified AS (
          {RUN_TS_SQL} AS matched_at
   FROM unified_rows)"""
 
-_UNIFIED_CHAIN = _HYBRID_CHAIN + _UNIFIED_CTE
+
+_UNIFIED_CHAIN = _HYBRID_CHAIN + _unified_cte()
 # The unified table as a chain of CTEs, for SQL that builds on it.
 UNIFIED_CHAIN_SQL = _UNIFIED_CHAIN
 
@@ -264,6 +269,19 @@ def unified_links(spark: SparkSession, root: str) -> DataFrame:
 UNIFIED_LINKS_SQL = _UNIFIED_CHAIN + " SELECT * FROM unified"
 
 
+def link_entities(spark: SparkSession, root: str, cfg: LinkConfig = LinkConfig()) -> DataFrame:
+    """Link every clean business to the sites of all crawl shards.
+
+    Unlike :func:`unified_links`, businesses that share a name key all get its
+    fuzzy match.
+    """
+    registry, web = clean_inputs(spark, root, max_shards=None)
+    return link_tables(registry, web, cfg, apply_to="all")["unified"]
+
+
+LINKED_ENTITIES_SQL = _HYBRID_CHAIN + _unified_cte(", abn") + " SELECT * FROM unified"
+
+
 def review_sample(spark: SparkSession, root: str) -> DataFrame:
     """First five matched and first five unmatched unified rows."""
     registry, web = clean_inputs(spark, root)

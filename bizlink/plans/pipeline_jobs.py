@@ -48,7 +48,7 @@ def run_end_to_end(spark: SparkSession, root: str, run_ts=config.DEFAULT_RUN_TS,
     raw = cut_lineage(register_records(members, run_ts))
     registry = cut_lineage(clean_registry(raw, run_ts))
     extract = cut_lineage(extract_web(read_table(spark, root, "cc_index"),
-                                      read_table(spark, root, "cc_manifest")))
+                                      read_table(spark, root, "cc_manifest"), max_shards=None))
     web = cut_lineage(clean_web(extract, run_ts))
     stores = {name: read_table(spark, root, name) for name in STORE_KEYS}
     loaded = load_run(spark, registry, web, stores, run_ts, out_root)

@@ -43,14 +43,14 @@ def _run_id(run_ts) -> str:
 
 
 def checked_publish(spark: SparkSession, tables: dict[str, DataFrame], run_ts,
-                    out_root: str | None = None, strict: bool = False
+                    out_root: str | None = None, strict: bool = True
                     ) -> tuple[dict[str, DataFrame], DataFrame, bool]:
     """Check every table's rules, then publish all of them as one committed version.
 
     Each table is cut from its lineage first, so the check, the write and the
     caller read the same materialised rows. Any violation aborts the publish
-    before anything is written: with ``strict`` it raises, otherwise it logs
-    the violations and leaves the store as it was. Returns the tables (as
+    before anything is written: it raises, or without ``strict`` it logs the
+    violations and leaves the store as it was. Returns the tables (as
     read back from the store when published), the violations and whether the
     version was published.
     """
@@ -92,21 +92,21 @@ def upsert_registry(spark: SparkSession, root: str, run_ts=config.DEFAULT_RUN_TS
     """Next stored register: the clean register merged into ``abr_store`` by abn, published."""
     merged = S.upsert_registry(read_table(spark, root, "abr_store"),
                                _clean_registry_batch(spark, root, run_ts), run_ts)
-    return checked_publish(spark, {"abr_store": merged}, run_ts)[0]["abr_store"]
+    return checked_publish(spark, {"abr_store": merged}, run_ts, strict=False)[0]["abr_store"]
 
 
 def upsert_web(spark: SparkSession, root: str, run_ts=config.DEFAULT_RUN_TS) -> DataFrame:
     """Next stored site table: the clean sites merged into ``site_store`` by (domain, web_key)."""
     _, web = clean_inputs(spark, root, run_ts)
     merged = S.upsert_web(read_table(spark, root, "site_store"), web, run_ts)
-    return checked_publish(spark, {"site_store": merged}, run_ts)[0]["site_store"]
+    return checked_publish(spark, {"site_store": merged}, run_ts, strict=False)[0]["site_store"]
 
 
 def upsert_matches(spark: SparkSession, root: str, run_ts=config.DEFAULT_RUN_TS) -> DataFrame:
     """Next stored match table: one run's exact and fuzzy matches merged by (abn, web_key)."""
     merged = S.upsert_matches(read_table(spark, root, "link_store"),
                               _matched_rows(spark, root, run_ts), run_ts)
-    return checked_publish(spark, {"link_store": merged}, run_ts)[0]["link_store"]
+    return checked_publish(spark, {"link_store": merged}, run_ts, strict=False)[0]["link_store"]
 
 
 def propagate_flags(spark: SparkSession, root: str, run_ts=config.DEFAULT_RUN_TS) -> DataFrame:
@@ -170,7 +170,7 @@ def load_run(spark: SparkSession, registry: DataFrame, web: DataFrame, stores: d
     per stored table: its rows, matched and unmatched rows, the number of
     broken rules and whether the version was published.
     """
-    t = link_tables(registry, web, matched_at=run_ts)
+    t = link_tables(registry, web, matched_at=run_ts, apply_to="all")
     unified_matched = t["unified"].where(F.col("match_type").isin(*MATCHED_TYPES))
     matched = unified_matched.join(t["registry"].select("abn", *S.REGISTRY_ATTRS), "abn")
     reg_store = S.upsert_registry(stores["abr_store"], t["registry"], run_ts)
@@ -179,7 +179,7 @@ def load_run(spark: SparkSession, registry: DataFrame, web: DataFrame, stores: d
     links_next = S.upsert_matches(stores["link_store"], matched, run_ts)
     published, violations, done = checked_publish(
         spark, {"abr_store": reg_next, "site_store": site_next, "link_store": links_next},
-        run_ts, out_root)
+        run_ts, out_root, strict=False)
     summary = reports.store_summary(published["abr_store"], published["site_store"],
                                     published["link_store"])
     broken = violations.groupBy(F.col("table_name").alias("_t")).agg(
@@ -198,7 +198,7 @@ def load_stores(spark: SparkSession, root: str, run_ts=config.DEFAULT_RUN_TS,
 
     See :func:`load_run` for the checks, the publish and the result.
     """
-    registry, web = clean_inputs(spark, root, run_ts)
+    registry, web = clean_inputs(spark, root, run_ts, max_shards=None)
     stores = {name: read_table(spark, root, name) for name in STORE_KEYS}
     return load_run(spark, registry, web, stores, run_ts, out_root)
 
@@ -217,7 +217,8 @@ def daily_registry_refresh(spark: SparkSession, root: str, as_of=None,
     dated = attach_single_row(clean, snapshot.agg(F.max("run_date").alias("run_date")))
     write_snapshot(dated, f"{out_root}/registry_snapshots", _run_id(run_ts))
     merged = S.upsert_registry(read_table(spark, root, "abr_store"), clean, run_ts)
-    return checked_publish(spark, {"abr_store": merged}, run_ts, f"{out_root}/store")[0]["abr_store"]
+    return checked_publish(spark, {"abr_store": merged}, run_ts, f"{out_root}/store",
+                           strict=False)[0]["abr_store"]
 
 
 # ---- the same results in DuckDB SQL ---------------------------------------------------------

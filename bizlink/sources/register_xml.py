@@ -52,6 +52,16 @@ def is_xml_member(member="member") -> Column:
     return F.lower(c).endswith(".xml")
 
 
+def _content_after_root(body: str) -> Column:
+    """True where more than comments, instructions and white space follows the root element.
+
+    The parser stops at the end of the root and does not see such content.
+    """
+    plain = F.regexp_replace(body, r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>|<\?.*?\?>", "")
+    rest = F.get(F.split(plain, r"</Transfer\s*>|<Transfer(?:\s[^<>]*)?/>", 2), F.lit(1))
+    return F.coalesce(rest.rlike(r"[^ \t\r\n]"), F.lit(False))
+
+
 def parse_members(members: DataFrame) -> DataFrame:
     """XML members with their parsed records and a ``failed`` flag; other members are dropped.
 
@@ -61,10 +71,10 @@ def parse_members(members: DataFrame) -> DataFrame:
     parsed = F.from_xml("body", TRANSFER_SCHEMA, XML_OPTIONS)
     return (xml.select("archive", "member", "member_order",
                        F.octet_length("body").alias("xml_bytes"),
-                       parsed.alias("_doc"))
+                       parsed.alias("_doc"), _content_after_root("body").alias("_more"))
                .select("archive", "member", "member_order", "xml_bytes",
                        F.col("_doc.ABR").alias("records"),
-                       F.col("_doc._corrupt").isNotNull().alias("failed")))
+                       (F.col("_doc._corrupt").isNotNull() | F.col("_more")).alias("failed")))
 
 
 def _text(c: Column) -> Column:

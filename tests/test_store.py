@@ -88,9 +88,9 @@ def test_assign_ids(spark, data_dir, folder):
 
 def test_publish_is_guarded(spark):
     bad = _store(spark).withColumn("match_flag", F.lit(5))
-    tables, violations, published = J.checked_publish(spark, {"abr_store": bad}, T1)
+    tables, violations, published = J.checked_publish(spark, {"abr_store": bad}, T1, strict=False)
     assert not published and violations.count() == 2
     with pytest.raises(S.ConstraintViolation):
-        J.checked_publish(spark, {"abr_store": bad}, T1, strict=True)
+        J.checked_publish(spark, {"abr_store": bad}, T1)
     good, none, ok = J.checked_publish(spark, {"abr_store": _store(spark)}, T1)
     assert ok and none.count() == 0 and good["abr_store"].count() == 2
