@@ -4,8 +4,8 @@ Documents and examples are TF-IDF vectors over the words and word beginnings
 that tell the labels apart best, with all other words as one further term, so
 that the share of telling words counts. An inverted index keeps the examples
 in blocks; for each term and block it knows the largest weight. A document
-visits blocks from the highest bound down and stops once no block can hold a
-nearer example, so its neighbours are exact.
+visits the block with the highest bound, then every block that could still
+hold a nearer example, so its neighbours are exact.
 """
 
 from __future__ import annotations
@@ -74,29 +74,31 @@ class Neighbours:
     def nearest(self, vectors: np.ndarray, skip: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Examples nearest by cosine, and the cosines; equal ones go to the first found."""
         bound = vectors @ self.bounds
-        order = np.argsort(-bound, axis=1, kind="stable")
+        best = bound.argmax(1)
         found = np.zeros((len(vectors), self.k), np.int64)
         cosines = np.full((len(vectors), self.k), -1.0, np.float32)
-        rows = np.arange(len(vectors))
-        for turn in range(len(self.postings)):
-            block = order[rows, turn]
-            open_rows = bound[rows, block] > cosines[rows, -1] + 1e-6
-            rows, block = rows[open_rows], block[open_rows]
-            if not len(rows):
-                break
-            by_block = np.argsort(block, kind="stable")
-            for part in np.split(by_block, np.flatnonzero(np.diff(block[by_block])) + 1):
-                b, here = block[part[0]], rows[part]
-                terms, weights = self.postings[b]
-                scores = vectors[np.ix_(here, terms)] @ weights
-                ids = np.arange(b * BLOCK, b * BLOCK + scores.shape[1])
-                if skip is not None:
-                    scores[ids == skip[here, None]] = -1
-                both = np.concatenate([cosines[here], scores], axis=1)
-                at = np.concatenate([found[here], np.broadcast_to(ids, scores.shape)], axis=1)
-                top = np.argsort(-both, axis=1, kind="stable")[:, :self.k]
-                cosines[here] = np.take_along_axis(both, top, 1)
-                found[here] = np.take_along_axis(at, top, 1)
+
+        def visit(block: int, rows: np.ndarray) -> None:
+            terms, weights = self.postings[block]
+            scores = vectors[np.ix_(rows, terms)] @ weights
+            ids = np.arange(block * BLOCK, block * BLOCK + scores.shape[1])
+            if skip is not None:
+                scores[ids == skip[rows, None]] = -1
+            nearer = scores.max(1) > cosines[rows, -1]
+            rows, scores = rows[nearer], scores[nearer]
+            both = np.concatenate([cosines[rows], scores], axis=1)
+            at = np.concatenate([found[rows], np.broadcast_to(ids, scores.shape)], axis=1)
+            top = np.argsort(-both, axis=1, kind="stable")[:, :self.k]
+            cosines[rows] = np.take_along_axis(both, top, 1)
+            found[rows] = np.take_along_axis(at, top, 1)
+
+        # The most promising block of each document first, which rules out most others for it.
+        for block in np.unique(best):
+            visit(block, np.flatnonzero(best == block))
+        for block in range(len(self.postings)):
+            rows = np.flatnonzero((bound[:, block] > cosines[:, -1] + 1e-6) & (best != block))
+            if len(rows):
+                visit(block, rows)
         return found, cosines
 
     def vote(self, found: np.ndarray, cosines: np.ndarray) -> np.ndarray:
