@@ -70,17 +70,20 @@ def legal_name_key(c, noise_words: Iterable[str] = config.NOISE_WORDS,
     return F.when(F.length(key) >= min_length, key)
 
 
+def expand_words(c, table: Column) -> Column:
+    """Lower-cased words of a name, joined by spaces, with those in the map ``table`` replaced by its values."""
+    words = F.regexp_extract_all(F.lower(_col(c)), F.lit(WORD_PATTERN), 0)
+    return F.array_join(F.transform(words, lambda w: F.coalesce(F.try_element_at(table, w), w)), " ")
+
+
 def expand_abbreviations(c, mapping: Mapping[str, str] = config.ABBREVIATIONS) -> Column:
     """Lower-cased words of a name with abbreviations replaced by their full words.
 
     ``&`` reads as ``and``; words are split as in :func:`legal_name_key` and
     rejoined with single spaces, so the result can be keyed as usual.
     """
-    text = F.regexp_replace(F.lower(_col(c)), "&", " and ")
-    words = F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0)
     table = F.create_map(*[F.lit(x) for kv in sorted(mapping.items()) for x in kv])
-    expanded = F.transform(words, lambda w: F.coalesce(F.element_at(table, w), w))
-    return F.when(_col(c).isNotNull(), F.array_join(expanded, " "))
+    return expand_words(F.regexp_replace(_col(c), "&", " and "), table)
 
 
 def normalize_domain(c) -> Column:

@@ -9,7 +9,7 @@ import math
 import duckdb
 
 TABLES = ("abr_entries", "abr_xml", "cc_index", "cc_manifest", "name_vectors", "abr_store",
-          "site_store", "link_store", "link_truth")
+          "site_store", "link_store", "link_truth", "abbreviations", "trading_names")
 
 
 def duck_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:
