@@ -4,8 +4,9 @@ Every window of 50 bytes belongs to the smallest hashed run of 20 bytes inside
 it, its anchor. Neighbouring windows with one anchor form a slice, and equal
 windows lie in slices of equal anchors wherever they occur, so anchors deal the
 work to tasks. Anchors of one document only are left out early. Equal slices
-are merged, with their smallest doc_id; different slices of one anchor go
-through a suffix array, where equal windows stand side by side.
+are merged, with their smallest doc_id. Of the different slices of one anchor,
+those that may share a window go through a suffix array, where equal windows
+stand side by side.
 """
 
 from __future__ import annotations
@@ -29,15 +30,20 @@ WINDOW, ANCHOR = 50, 20
 CHUNK, PLACE = 1 << 20, np.uint64((1 << 21) - 1)
 
 
+def _run_hashes(part: np.ndarray, length: int) -> np.ndarray:
+    """Hash of the ``length`` bytes that start at each place of at most ``CHUNK`` and a window."""
+    power, inverse = _powers(1 << 21)
+    sums = np.zeros(len(part) + 1, np.uint64)
+    np.cumsum((part.astype(np.uint64) + np.uint64(1)) * power[:len(part)], out=sums[1:])
+    return mix((sums[length:] - sums[:-length]) * inverse[:len(part) - length + 1])
+
+
 def _slices(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """Anchor hash, first byte and end of every slice of the texts between the offsets."""
-    power, inverse = _powers(1 << 21)
     found: list[tuple[np.ndarray, ...]] = []
     for at in range(0, len(data) - WINDOW + 1, CHUNK):
         part = data[at:at + CHUNK + WINDOW - 1]
-        sums = np.zeros(len(part) + 1, np.uint64)
-        np.cumsum((part.astype(np.uint64) + np.uint64(1)) * power[:len(part)], out=sums[1:])
-        hashes = mix((sums[ANCHOR:] - sums[:-ANCHOR]) * inverse[:len(part) - ANCHOR + 1])
+        hashes = _run_hashes(part, ANCHOR)
         least = (hashes & ~PLACE) | np.arange(len(hashes), dtype=np.uint64)
         for step in (1, 2, 4, 8, 15):
             least = np.minimum(least[:-step], least[step:])
@@ -92,9 +98,26 @@ def _shared_slices(shared):
     return run
 
 
+def _may_repeat(slices: list[bytes]) -> np.ndarray:
+    """Whether each slice has a window whose hash occurs again; the others share no more than an anchor."""
+    data = np.frombuffer(b"".join(slices), np.uint8)
+    of = np.repeat(np.arange(len(slices)), [len(s) for s in slices])
+    hashes = np.concatenate([_run_hashes(data[at:at + CHUNK + WINDOW - 1], WINDOW)
+                             for at in range(0, len(data) - WINDOW + 1, CHUNK)])
+    inside = np.flatnonzero(of[:len(hashes)] == of[WINDOW - 1:])
+    order = inside[np.argsort(hashes[inside])]
+    again = hashes[order[1:]] == hashes[order[:-1]]
+    out = np.zeros(len(slices), bool)
+    out[of[order[1:][again]]] = True
+    out[of[order[:-1][again]]] = True
+    return out
+
+
 def _earlier_windows(rows: pd.DataFrame) -> pd.DataFrame:
     """For each slice, the stretches whose windows also start in slices of smaller doc_ids."""
-    several = rows["key"].duplicated(keep=False).to_numpy()
+    several = rows["key"].duplicated(keep=False).to_numpy(copy=True)
+    if several.any():
+        several[several] = _may_repeat(rows["slice"][several].tolist())
     out = [[] for _ in range(len(rows))]
     part = rows[several]
     if len(part):
