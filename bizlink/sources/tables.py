@@ -7,8 +7,6 @@ pushdown reach the scan.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 # Tables this library reads, with the columns it relies on.
@@ -32,12 +30,15 @@ TABLE_COLUMNS = {
 
 
 def table_path(root: str, name: str) -> str:
-    """Location of table ``name`` under ``root``: ``name.parquet`` if present, else ``name``."""
+    """Location of table ``name`` under ``root``: ``name.parquet`` if present, else ``name``.
+
+    Spark's own file system looks, so any store that Spark reads will do.
+    """
     root = root.rstrip("/")
-    candidate = f"{root}/{name}.parquet"
-    if "://" in root or os.path.exists(candidate):
-        return candidate
-    return f"{root}/{name}"
+    context = SparkSession.active().sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(f"{root}/{name}.parquet")
+    found = path.getFileSystem(context._jsc.hadoopConfiguration()).exists(path)
+    return f"{root}/{name}.parquet" if found else f"{root}/{name}"
 
 
 def read_table(spark: SparkSession, root: str, name: str, skip_unreadable: bool = False) -> DataFrame:
