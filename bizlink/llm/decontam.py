@@ -23,17 +23,22 @@ from bizlink.llm.tables import land, sliced
 from bizlink.llm.words import mix, word_hashes
 from bizlink.sources.tables import read_table
 
-#: Spaced seeds over nine words, and whole short items of five to eight words.
-MASKS = ("110110011", "101011101", "111001011", "11111", "111111", "1111111", "11111111")
-SPAN = 9
-LEAST_WORDS = 5
-
-
-def _seeds(words: np.ndarray, offsets: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of mask ``k`` at every word, and whether the mask fits into the row there."""
-    span = len(MASKS[k])
-    key = np.full(max(0, len(words) - span + 1), k + 1, np.uint64)
-    for j, used in enumerate(MASKS[k]):
+#: Masks, and the items they serve by number of words; LONG stands for all from there on.
+#: Any LONG or more words of which four fifths are equal match one of the first three
+#: somewhere, and items of 9 to 12 words with that share one of the next four.
+LONG = 13
+MASKS = {"1111011": (LONG,), "11000010111": (LONG,), "1010100111": (LONG,),
+         "1111": range(9, LONG), "10111": range(9, LONG), "11011": range(9, LONG), "11101": range(9, LONG),
+         "11111": (5,), "111111": (6,), "1111111": (7,), "11111111": (8,)}
+#: Far below the steps in which equal words exceed a share, far above the error of such sums.
+ROUNDING = 1e-7
+
+
+def _seeds(words: np.ndarray, offsets: np.ndarray, mask: str) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the mask at every word, and whether the mask fits into the row there."""
+    span = len(mask)
+    key = np.full(max(0, len(words) - span + 1), int(mask, 2), np.uint64)
+    for j, used in enumerate(mask):
         if used == "1":
             key = mix(key * np.uint64(31) + words[j:len(key) + j])
     fits = np.ones(len(key), bool)
@@ -48,13 +53,13 @@ def _benchmark_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         words, offsets = word_hashes(batch.column(1), plain=True)
         sizes = np.diff(offsets)
         rows = []
-        found = [_seeds(words, offsets, k) for k in range(len(MASKS))]
+        found = {mask: _seeds(words, offsets, mask)[0] for mask in MASKS}
         for i, (a, n) in enumerate(zip(offsets[:-1].tolist(), sizes.tolist(), strict=True)):
             seeds = []
-            for k, (keys, _) in enumerate(found):
-                span = len(MASKS[k])
-                if n >= span if span == SPAN else n == span:
-                    seeds += [{"key": int(x), "at": j} for j, x in enumerate(keys[a:a + n - span + 1].view(np.int64))]
+            for mask, keys in found.items():
+                if min(n, LONG) in MASKS[mask]:
+                    own = keys[a:a + n - len(mask) + 1].view(np.int64)
+                    seeds += [{"key": int(x), "at": j} for j, x in enumerate(own)]
             rows.append(seeds)
         yield pa.RecordBatch.from_arrays([
             batch.column(0), pa.array([words[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]),
@@ -62,14 +67,14 @@ def _benchmark_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             names=["item_id", "item_words", "seeds"])
 
 
-def _document_seeds(shared, masks: list[int]):
+def _document_seeds(shared, masks: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = shared.value
         for batch in sliced(batches):
             words, offsets = word_hashes(batch.column(1), plain=True)
             at, keys = [], []
-            for k in masks:
-                key, fits = _seeds(words, offsets, k)
+            for mask in masks:
+                key, fits = _seeds(words, offsets, mask)
                 found = np.flatnonzero(fits)
                 found = found[may_hold(table, key[found])]
                 at.append(found)
@@ -94,23 +99,27 @@ def _document_seeds(shared, masks: list[int]):
 def _overlap(similarity: float, words: int):
     @F.pandas_udf(T.StructType([T.StructField(c, T.IntegerType()) for c in ("start", "n_words", "n_equal")]))
     def overlap(documents: pd.Series, items: pd.Series, shifts: pd.Series) -> pd.DataFrame:
-        """The longest good stretch where the item lies over the document, or nulls."""
+        """A stretch with the wanted share of equal words where the item lies over the document, or nulls.
+
+        That is all of it, or else the stretch with the most equal words beyond that share.
+        """
         out = []
         for document, item, shift in zip(documents, items, shifts, strict=True):
             d, t = np.frombuffer(document, np.uint64), np.frombuffer(item, np.uint64)
             a, b = max(0, -shift), min(len(t), len(d) - shift)
             same = d[a + shift:b + shift] == t[a:b]
-            # A differing word costs three equal ones; the best stretch has the highest sum.
-            sums = np.concatenate([[0], np.cumsum(np.where(same, 1, -3))])
-            gain = sums - np.minimum.accumulate(sums)
-            end = int(np.argmax(gain))
-            start = int(np.argmin(sums[:end + 1]))
+            least = min(len(t), words)
             best = (None, None, None)
-            for x, y in ((0, len(same)), (start, end)):
-                equal = int(same[x:y].sum())
-                if y - x >= min(len(t), words) and equal >= similarity * (y - x):
-                    best = (a + shift + x, y - x, equal)
-                    break
+            if len(same) >= least:
+                # Equal words so far beyond the wanted share; a stretch is good if it doesn't lower this.
+                beyond = np.concatenate([[0], np.cumsum(same)]) - similarity * np.arange(len(same) + 1)
+                start, end = 0, len(same)
+                if beyond[end] < -ROUNDING:
+                    gain = beyond[least:] - np.minimum.accumulate(beyond[:len(beyond) - least])
+                    end = int(np.argmax(gain)) + least
+                    start = int(np.argmin(beyond[:end - least + 1]))
+                if beyond[end] - beyond[start] >= -ROUNDING:
+                    best = (a + shift + start, end - start, int(same[start:end].sum()))
             out.append(best)
         return pd.DataFrame(out, columns=["start", "n_words", "n_equal"]).astype("Int32")
 
@@ -125,7 +134,9 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, similarity: f
     passage's first word, from 0), n_words and n_equal. A passage counts from
     ``words`` words on, or the whole item if that is shorter, with at least
     the share ``similarity`` of its words equal. Letter case and ASCII
-    punctuation don't matter. Items under five words are not searched for.
+    punctuation don't matter. Items under five words are not searched for, those
+    of five to eight words only unchanged. With a ``similarity`` under 0.8 or
+    ``words`` under 13, some passages may be missed.
     Null texts and ids match nothing; an empty benchmark gives no rows.
     """
     spark = documents.sparkSession
@@ -133,8 +144,8 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, similarity: f
                  .mapInArrow(_benchmark_seeds, "item_id bigint, item_words binary, "
                              "seeds array<struct<key:bigint,at:int>>"), "benchmark-seeds")
     seeds = items.select("item_id", F.inline("seeds")).withColumnRenamed("at", "item_at")
-    spans = {r[0] for r in items.select(F.least(F.length("item_words") / 8, F.lit(SPAN)).cast("int")).distinct().collect()}
-    masks = [k for k, mask in enumerate(MASKS) if len(mask) in spans]
+    sizes = {r[0] for r in items.select(F.least(F.length("item_words") / 8, F.lit(LONG)).cast("int")).distinct().collect()}
+    masks = [mask for mask, served in MASKS.items() if sizes & set(served)]
     shared = spark.sparkContext.broadcast(bit_table(seeds))
     found = land(documents.where("doc_id is not null").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
                  .mapInArrow(_document_seeds(shared, masks), "doc_id bigint, words binary, "

@@ -1,6 +1,7 @@
 """Training-data operators on small made-up tables, against brute force where the result is exact."""
 
 import hashlib
+import itertools
 import os
 import random
 import zlib
@@ -102,6 +103,34 @@ def test_changed_benchmark_passage_is_found(spark, documents, empty):
     assert benchmark_overlaps(empty, items).count() == 0
 
 
+def _holds_passage(document, item, least=13):
+    """Whether any stretch of at least ``least`` words is four fifths equal, with the item at any place."""
+    for shift in range(-len(item), len(document)):
+        same = [document[j + shift] == w for j, w in enumerate(item) if 0 <= j + shift < len(document)]
+        if sum(same) * 5 >= min(least, len(item)) * 4 and any(
+                5 * sum(same[a:b]) >= 4 * (b - a)
+                for a in range(len(same)) for b in range(a + min(least, len(item)), len(same) + 1)):
+            return True
+    return False
+
+
+def test_changed_parts_of_benchmark_items_equal_brute_force(spark):
+    rng = random.Random(8)
+    item = _words(rng, 40).split()
+    changes = [(n, c) for n, k in ((13, 2), (15, 3)) for c in itertools.combinations(range(n), k)]
+    changes += [(n, rng.sample(range(n), n // 5 + more)) for n in range(12, 27) for more in (0, 1) for _ in range(6)]
+    texts = []
+    for n, changed in changes:
+        at = rng.randrange(len(item) - n + 1)
+        part = ["changed" if k in changed else w for k, w in enumerate(item[at:at + n])]
+        texts.append(_words(rng, rng.randrange(9)).split() + part + _words(rng, rng.randrange(9)).split())
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id bigint, text string")
+    found = benchmark_overlaps(rows, items).collect()
+    assert {r.doc_id for r in found} == {i for i, t in enumerate(texts) if _holds_passage(t, item)}
+    assert all(r.n_words >= 13 and 5 * r.n_equal >= 4 * r.n_words for r in found)
+
+
 def test_mix_comes_near_its_targets(spark, empty):
     rows = spark.range(3000).selectExpr("id as doc_id", "repeat('w ', cast(id % 7 as int)) as text",
                                         "case when id % 10 < 6 then 'a' when id % 10 < 9 then 'b' end as source")
