@@ -6,7 +6,8 @@ windows lie in slices of equal anchors wherever they occur, so anchors deal the
 work to tasks. Anchors of one document only are left out early. Equal slices
 are merged, with their smallest doc_id. Of the different slices of one anchor,
 those that may share a window go through a suffix array, where equal windows
-stand side by side.
+stand side by side. At the edge of a common passage, one anchor can have a slice
+from every document; the windows of such an anchor are dealt out one by one.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from bizlink.llm.words import _powers, mix, raw_bytes
 from bizlink.sources.tables import read_table
 
 WINDOW, ANCHOR = 50, 20
+#: Different slices that one anchor may bring into a suffix array, and about how many share an array.
+MOST, SHARE = 1000, 50_000
 CHUNK, PLACE = 1 << 20, np.uint64((1 << 21) - 1)
 
 
@@ -144,6 +147,17 @@ def _earlier_windows(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"key": rows["key"], "own": rows["own"], "first": rows["first"], "earlier": out})
 
 
+def _earlier_common_windows(slices: DataFrame) -> DataFrame:
+    """Like ``_earlier_windows``, without a task that needs all slices of an anchor."""
+    windows = (slices.select("key", "own", "first", "slice", F.explode(F.sequence(F.lit(0), F.length("slice") - WINDOW)).alias("a"))
+               .select("key", "own", "first", "a", F.xxhash64(F.substring("slice", F.col("a") + 1, F.lit(WINDOW))).alias("window")))
+    least = (windows.groupBy("key", "window").agg(F.min("first").alias("least"), F.max("first").alias("last"))
+             .where("least < last").drop("last"))
+    span = F.struct("a", (F.col("a") + WINDOW).alias("b"))
+    return (windows.join(least, ["key", "window"], "left").groupBy("key", "own", "first")
+            .agg(F.collect_list(F.when(F.col("least") < F.col("first"), span)).alias("earlier")))
+
+
 def _without(spans) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the union of byte spans."""
     a = np.array([s["a"] for s in spans], np.int64)
@@ -188,9 +202,11 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     slices = land(slices.withColumn("own", F.xxhash64("slice")), "slices")
     merged = slices.groupBy("key", "own").agg(F.min("doc_id").alias("first"), F.first("slice").alias("slice"))
     merged = land(merged, "merged-slices")
-    shares = max(1, merged.count() // 50_000)
-    earlier = merged.groupBy(F.pmod(F.hash("key"), F.lit(shares))).applyInPandas(
+    common = land(merged.groupBy("key").count().where(F.col("count") > MOST).select("key"), "common-anchors")
+    shares = max(1, merged.count() // SHARE)
+    earlier = merged.join(common, "key", "left_anti").groupBy(F.pmod(F.hash("key"), F.lit(shares))).applyInPandas(
         _earlier_windows, "key bigint, own bigint, first bigint, earlier array<struct<a:int,b:int>>")
+    earlier = earlier.unionByName(_earlier_common_windows(merged.join(common, "key", "left_semi")))
     whole = F.array(F.struct(F.lit(0).alias("a"), F.length("slice").alias("b")))
     places = slices.select("key", "own", "doc_id", "start", whole.alias("whole")).join(earlier, ["key", "own"])
     spans = (places.select("doc_id", "start", F.explode(F.when(F.col("doc_id") > F.col("first"), F.col("whole"))

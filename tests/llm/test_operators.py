@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from bizlink.llm import repeats
 from bizlink.llm.decontam import benchmark_overlaps
 from bizlink.llm.extraction import extract_main_text
 from bizlink.llm.language import identify_languages
@@ -66,9 +67,9 @@ def test_near_duplicates_equal_brute_force(documents, empty):
     assert near_duplicates(empty).count() == 0
 
 
-def test_repeats_equal_brute_force(documents, empty):
+def _without_repeats(texts):
     first, wanted = {}, {}
-    for i, text in enumerate(_texts()):
+    for i, text in enumerate(texts):
         data = (text or "").encode()
         gone = [False] * len(data)
         for k in range(len(data) - 49):
@@ -76,11 +77,32 @@ def test_repeats_equal_brute_force(documents, empty):
                 gone[k:k + 50] = [True] * 50
         kept = bytes(b for b, g in zip(data, gone, strict=True) if not g)
         wanted[i] = (len(data), sum(gone), hashlib.sha256(kept).hexdigest())
+    return wanted
+
+
+def test_repeats_equal_brute_force(documents, empty):
     found = {r.doc_id: (r.n_bytes, r.n_removed, r.kept_sha256) for r in without_repeats(documents).collect()}
-    assert found == wanted
+    assert found == _without_repeats(_texts())
     assert without_repeats(empty).count() == 0
 
 
+def test_passage_of_very_many_documents_needs_no_large_suffix_array(spark, monkeypatch):
+    rng = random.Random(3)
+    passage = _words(rng, 20)
+    texts = [f"{_words(rng, 9)} {passage} {_words(rng, 9)}" for _ in range(1300)]
+    texts += texts[5:9]
+    compare = repeats._earlier_windows
+
+    def watched(rows):
+        assert rows["key"].value_counts().max() <= 1000
+        return compare(rows)
+
+    monkeypatch.setattr(repeats, "_earlier_windows", watched)
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.doc_id: (r.n_bytes, r.n_removed, r.kept_sha256) for r in without_repeats(rows).collect()}
+    assert found == _without_repeats(texts)
+
+
 @pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs the tokenizer files")
 def test_token_files_give_back_all_ids(documents, empty):
     tokenizer, at, wanted = Tokenizer.from_file(TOKENIZER), 0, {}
