@@ -25,11 +25,10 @@ from bizlink.sources.tables import read_table
 
 #: Masks, and the items they serve by number of words; LONG stands for all from there on.
 #: Any LONG or more words of which four fifths are equal match one of the first three
-#: somewhere, and items of 9 to 12 words with that share one of the next four.
-LONG = 13
+#: somewhere, and 5 to 12 words with that share one of the others.
+LEAST_WORDS, LONG = 5, 13
 MASKS = {"1111011": (LONG,), "11000010111": (LONG,), "1010100111": (LONG,),
-         "1111": range(9, LONG), "10111": range(9, LONG), "11011": range(9, LONG), "11101": range(9, LONG),
-         "11111": (5,), "111111": (6,), "1111111": (7,), "11111111": (8,)}
+         **dict.fromkeys(("1111", "10111", "11011", "11101"), range(LEAST_WORDS, LONG))}
 #: Far below the steps in which equal words exceed a share, far above the error of such sums.
 ROUNDING = 1e-7
 
@@ -134,9 +133,8 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, similarity: f
     passage's first word, from 0), n_words and n_equal. A passage counts from
     ``words`` words on, or the whole item if that is shorter, with at least
     the share ``similarity`` of its words equal. Letter case and ASCII
-    punctuation don't matter. Items under five words are not searched for, those
-    of five to eight words only unchanged. With a ``similarity`` under 0.8 or
-    ``words`` under 13, some passages may be missed.
+    punctuation don't matter. Items under five words are not searched for. With
+    a ``similarity`` under 0.8 or ``words`` under 13, some passages may be missed.
     Null texts and ids match nothing; an empty benchmark gives no rows.
     """
     spark = documents.sparkSession

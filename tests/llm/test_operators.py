@@ -153,6 +153,22 @@ def test_changed_parts_of_benchmark_items_equal_brute_force(spark):
     assert all(r.n_words >= 13 and 5 * r.n_equal >= 4 * r.n_words for r in found)
 
 
+def test_short_benchmark_items_are_found_with_changed_words(spark):
+    rng = random.Random(9)
+    items = {n: _words(rng, n).split() for n in range(5, 13)}
+    texts, wanted = [], set()
+    for n, item in items.items():
+        for k in (n // 5, n // 5 + 1):
+            for changed in itertools.combinations(range(n), k):
+                if k == n // 5:
+                    wanted.add((len(texts), n))
+                part = ["changed" if j in changed else w for j, w in enumerate(item)]
+                texts.append(f"{_words(rng, 4)} {' '.join(part)} {_words(rng, 4)}")
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(n, " ".join(t)) for n, t in items.items()], "item_id bigint, text string")
+    assert {(r.doc_id, r.item_id) for r in benchmark_overlaps(rows, benchmark).collect()} == wanted
+
+
 def test_mix_comes_near_its_targets(spark, empty):
     rows = spark.range(3000).selectExpr("id as doc_id", "repeat('w ', cast(id % 7 as int)) as text",
                                         "case when id % 10 < 6 then 'a' when id % 10 < 9 then 'b' end as source")
