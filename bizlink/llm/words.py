@@ -5,12 +5,14 @@ lower-cased. Each word becomes a 64-bit hash that is the same on every
 machine, so hashes can be compared across tasks. The hash of a word is the
 difference of two prefix sums over its bytes, which NumPy computes for a whole
 Arrow batch at once; bytes are taken in slices, so a long text needs little
-memory beside itself.
+memory beside itself. Such sums can be made to collide by very long words of
+two letters, so words over 64 bytes are hashed one by one with BLAKE2.
 """
 
 from __future__ import annotations
 
 from functools import cache
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,7 @@ BASE = 0x9E3779B97F4A7C15 | 1
 MIX_A = np.uint64(0xBF58476D1CE4E5B9)
 MIX_B = np.uint64(0x94D049BB133111EB)
 SLICE = 1 << 20
+LONG_WORD = 64
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -79,6 +82,8 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, prefixes
         for k, size in enumerate(prefixes, 1):
             out[k, at:to] = (sums[np.minimum(a + size, b)] - sums[a]) * back
         at = to
+    for i in np.flatnonzero(ends - starts > LONG_WORD):
+        out[0, i] = int.from_bytes(blake2b(data[starts[i]:ends[i]].tobytes(), digest_size=8).digest(), "little")
     return mix(out) if prefixes else mix(out[0])
 
 
