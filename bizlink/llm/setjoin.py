@@ -3,6 +3,8 @@
 Two sets that differ in few n-grams are equal in at least one of slightly more
 parts, so documents meet by hashes of such parts. What hangs together that way
 forms a cluster, and its full sets are joined in prefix trees of bounded size.
+A line that many documents share can tie unlike ones into a large cluster; its
+members meet anew by parts without their frequent n-grams.
 The trees skip documents that are in one group already, so a large group of
 copies gives one link per document, not one per pair.
 """
@@ -25,6 +27,7 @@ from bizlink.llm.words import distinct_per_row, mix, shingle_hashes, word_hashes
 from bizlink.sources.tables import read_table
 
 TREE_SETS, TREE_GRAMS = 1000, 1 << 20
+LEVEL_BITS = 21
 
 
 def _contents(size: int):
@@ -55,13 +58,16 @@ def size_classes(percent: int, largest: int) -> list[tuple[int, int, int]]:
     return out
 
 
-def part_keys(sets: list[np.ndarray], differences: int, size_class: int) -> tuple[np.ndarray, np.ndarray]:
+def part_keys(sets: list[np.ndarray], differences: int, size_class: int,
+              levels: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the parts of each set, and the set they belong to.
 
     N-grams are dealt to ``spare`` more parts than two similar sets can differ
     in, plus one. Empty parts say nothing and give no key; a set with more than
     ``spare`` of them is dealt anew, and keeps its first keys for partners that
-    needed no second deal.
+    needed no second deal. With ``levels`` (of frequency, by the last bits of
+    the n-gram), each deal leaves out what is above its own number, up to the
+    highest level: two similar sets differ no more in a part of all n-grams.
     """
     spare = 1 + differences // 8
     parts = differences + 1 + spare
@@ -69,9 +75,13 @@ def part_keys(sets: list[np.ndarray], differences: int, size_class: int) -> tupl
     while len(waiting):
         sizes = np.array([len(sets[i]) for i in waiting])
         grams = np.concatenate([sets[i] for i in waiting])
+        of = np.repeat(np.arange(len(waiting)), sizes)
+        if levels is not None and deal < levels.max():
+            rare = levels[grams & np.uint64(len(levels) - 1)] <= deal
+            grams, of = grams[rare], of[rare]
         seed = np.uint64(deal * 1000 + size_class + 1)
         spread = mix(grams + mix(np.array([seed]))[0])
-        place = np.repeat(np.arange(len(waiting)) * parts, sizes) + (spread % np.uint64(parts)).astype(np.int64)
+        place = of * parts + (spread % np.uint64(parts)).astype(np.int64)
         sums = np.zeros(len(waiting) * parts, np.uint64)
         np.add.at(sums, place, mix(spread))
         filled = np.bincount(place, minlength=len(sums)) > 0
@@ -83,6 +93,18 @@ def part_keys(sets: list[np.ndarray], differences: int, size_class: int) -> tupl
     return np.concatenate([*keys, np.zeros(0, np.uint64)]), np.concatenate([*owners, np.zeros(0, np.int64)])
 
 
+def _document_keys(ids: list[int], sets: list[np.ndarray], percent: int,
+                   levels: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+    """(key, doc_id) of the parts of each set, for every size class in which it can have partners."""
+    ids, sizes = np.array(ids, np.int64), np.array([len(s) for s in sets], np.int64)
+    for k, (low, high, differences) in enumerate(size_classes(percent, int(sizes.max(initial=0)))):
+        # Sets of this class, and larger ones that are similar to some set of it.
+        some = np.flatnonzero((sizes >= low) & (percent * sizes <= 100 * (high - 1)))
+        keys, owners = part_keys([sets[i] for i in some], differences, k, levels)
+        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(ids[some[owners]])],
+                                         names=["key", "doc_id"])
+
+
 def _keys(size: int, percent: int):
     """Part hashes of every document; of equal sets in one task, only the first gives any."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,18 +118,12 @@ def _keys(size: int, percent: int):
                     seen.add(content)
                     new.append(s)
                     ids.append(i)
-            ids, sizes = np.array(ids, np.int64), np.array([len(s) for s in new], np.int64)
-            for k, (low, high, differences) in enumerate(size_classes(percent, int(sizes.max(initial=0)))):
-                # Sets of this class, and larger ones that are similar to some set of it.
-                some = np.flatnonzero((sizes >= low) & (percent * sizes <= 100 * (high - 1)))
-                keys, owners = part_keys([new[i] for i in some], differences, k)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(ids[some[owners]])],
-                                                 names=["key", "doc_id"])
+            yield from _document_keys(ids, new, percent)
 
     return run
 
 
-def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _first_of_each_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(a, b) for every row (key, doc_id) after the first of its key, in rows sorted by key and doc_id."""
     key = first = None
     for batch in batches:
@@ -122,6 +138,37 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(lows[again]), pa.array(ids[again])], names=["a", "b"])
 
 
+def _meetings(keys: DataFrame) -> DataFrame:
+    """(a, b) for all documents b that share a key (key, doc_id) with a smaller doc_id; a is the smallest."""
+    ordered = keys.repartition("key").sortWithinPartitions("key", "doc_id")
+    return land(ordered.mapInArrow(_first_of_each_key, "a bigint, b bigint").distinct(), "meetings")
+
+
+def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in batch.column(0):
+            yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(part.as_py(), np.int64))], names=["gram"])
+
+
+def _rarer_meetings(full: DataFrame, percent: int) -> DataFrame:
+    """Meetings of the sets of ``full`` (doc_id, shingles) by parts without the n-grams that many of them share."""
+    level = F.floor(F.log2(F.count("*")) / 2).cast("int")
+    grams = full.select("shingles").mapInArrow(_grams, "gram bigint").groupBy("gram").agg(level.alias("level"))
+    # At most 2^21 numbers reach the driver, whatever the size of the input.
+    known = (grams.where("level > 0").groupBy(F.col("gram").bitwiseAND((1 << LEVEL_BITS) - 1).cast("int").alias("place"))
+             .agg(F.max("level").alias("level")).toArrow())
+    levels = np.zeros(1 << LEVEL_BITS, np.uint8)
+    levels[known["place"].to_numpy()] = known["level"].to_numpy()
+    shared = full.sparkSession.sparkContext.broadcast(levels)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            sets = [np.frombuffer(s.as_py(), np.uint64) for s in batch.column(1)]
+            yield from _document_keys(batch.column(0).to_pylist(), sets, percent, shared.value)
+
+    return _meetings(full.select("doc_id", "shingles").mapInArrow(run, "key bigint, doc_id bigint"))
+
+
 def _full_sets(size: int, shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in sliced(batches):
@@ -197,11 +244,16 @@ def _links(rows: DataFrame, full: DataFrame, percent: int) -> DataFrame:
 def _similar_links(texts: DataFrame, single: DataFrame, meetings: DataFrame, size: int, percent: int) -> DataFrame:
     """Links that connect all similar sets of ``single`` (doc_id, n_shingles)."""
     spark = texts.sparkSession
-    clusters = connected_components(meetings)
-    rows = land(_dealt(single.withColumn("own", F.col("doc_id")), clusters), "trees")
+    single = single.withColumn("own", F.col("doc_id"))
+    rows = land(_dealt(single, connected_components(meetings)), "trees")
     shared = spark.sparkContext.broadcast(bit_table(rows.select(F.col("doc_id").alias("key"))))
     full = texts.where("doc_id is not null").mapInArrow(_full_sets(size, shared), "doc_id bigint, shingles binary")
     full = land(full.join(rows.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "shingle-sets")
+    tied = rows.where("trees > 1").select("doc_id")
+    if not tied.isEmpty():
+        rarer = _rarer_meetings(full.join(tied, "doc_id", "left_semi"), percent)
+        meetings = land(meetings.join(tied, F.col("a") == F.col("doc_id"), "left_anti").union(rarer), "meetings")
+        rows = land(_dealt(single, connected_components(meetings)), "trees")
 
     # The first document of a cluster goes to all its trees, so near copies of it are one group at once.
     tree = F.pmod(F.xxhash64("doc_id"), F.col("trees")).cast("int")
@@ -251,8 +303,7 @@ def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int
     copies = land(contents.join(sets.where("copies > 1"), own_set).where("doc_id <> first").select("doc_id", "first"), "copies")
 
     keys = texts.where("doc_id is not null").mapInArrow(_keys(shingle_words, percent), "key bigint, doc_id bigint")
-    meetings = land(keys.repartition("key").sortWithinPartitions("key", "doc_id").mapInArrow(_meetings, "a bigint, b bigint")
-                    .distinct(), "meetings")
+    meetings = _meetings(keys)
     for side in ("a", "b"):
         meetings = meetings.join(copies.withColumnRenamed("doc_id", side), side, "left").withColumn(
             side, F.coalesce("first", side)).drop("first")
