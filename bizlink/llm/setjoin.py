@@ -1,10 +1,11 @@
 """Groups of documents whose n-gram sets are similar, by a prefix-tree join.
 
 Two sets that differ in few n-grams are equal in at least one of slightly more
-parts, so documents meet by hashes of such parts. What hangs together that way
+parts, so documents meet by hashes of such parts, unless small sketches of
+their sets already tell that they differ too much. What hangs together that way
 forms a cluster, and its full sets are joined in prefix trees of bounded size.
-A line that many documents share can tie unlike ones into a large cluster; its
-members meet anew by parts without their frequent n-grams.
+A line that very many documents share can still tie unlike ones into a large
+cluster; its members meet anew by parts without their frequent n-grams.
 The trees skip documents that are in one group already, so a large group of
 copies gives one link per document, not one per pair.
 """
@@ -12,6 +13,8 @@ copies gives one link per document, not one per pair.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain, groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -28,10 +31,26 @@ from bizlink.sources.tables import read_table
 
 TREE_SETS, TREE_GRAMS = 1000, 1 << 20
 LEVEL_BITS = 21
+CROWD = 1000
+
+
+def sketch(grams: np.ndarray) -> bytes:
+    """Which places hold an odd number of n-grams, with a place or two for each; two sets differ in as many or more."""
+    places = 1 << max(6, len(grams).bit_length())
+    return np.packbits(np.bincount(grams.astype(np.int64) & (places - 1), minlength=places) & 1 > 0, bitorder="little").tobytes()
+
+
+def may_be_similar(a: tuple, b: tuple, percent: int) -> bool:
+    """Whether sets (doc_id, size, sketch, places of it) can have that similarity; a larger sketch folds to a smaller."""
+    (_, n, x, places), (_, m, y, fewer) = (a, b) if a[3] >= b[3] else (b, a)
+    while places > fewer:
+        places //= 2
+        x = x >> places ^ x & (1 << places) - 1
+    return (x ^ y).bit_count() * (100 + percent) <= (n + m) * (100 - percent)
 
 
 def _contents(size: int):
-    """The size of every document's set and a 128-bit hash that equal sets share."""
+    """The size of every document's set, a 128-bit hash that equal sets share, and its sketch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             sets = distinct_per_row(*shingle_hashes(*word_hashes(batch.column(1)), size))
@@ -39,7 +58,8 @@ def _contents(size: int):
                 batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
                 pa.array(np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)),
                 pa.array(np.array([np.bitwise_xor.reduce(mix(s)) for s in sets], np.uint64).view(np.int64)),
-            ], names=["doc_id", "n_shingles", "set_a", "set_b"])
+                pa.array([sketch(s) for s in sets], pa.binary()),
+            ], names=["doc_id", "n_shingles", "set_a", "set_b", "sketch"])
 
     return run
 
@@ -123,25 +143,67 @@ def _keys(size: int, percent: int):
     return run
 
 
-def _first_of_each_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(a, b) for every row (key, doc_id) after the first of its key, in rows sorted by key and doc_id."""
-    key = first = None
-    for batch in batches:
-        keys, ids = (batch.column(k).to_numpy() for k in (0, 1))
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows (key, doc_id) whose key occurs again, of rows sorted by key."""
+    keys, ids, again = np.zeros(0, np.int64), np.zeros(0, np.int64), False
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            keys, ids = (np.concatenate([x, c.to_numpy()]) for x, c in zip((keys, ids), batch.columns, strict=True))
         if not len(keys):
             continue
-        starts = np.flatnonzero(np.concatenate([[keys[0] != key or first is None], keys[1:] != keys[:-1]]))
-        run = np.searchsorted(starts, np.arange(len(keys)), "right")
-        lows = np.concatenate([[first if first is not None else 0], ids[starts]])[run]
-        key, first = keys[-1], lows[-1]
-        again = lows != ids
-        yield pa.RecordBatch.from_arrays([pa.array(lows[again]), pa.array(ids[again])], names=["a", "b"])
+        equal = keys[1:] == keys[:-1]
+        keep = np.concatenate([[again], equal]) | np.concatenate([equal, [False]])
+        # The last row waits for the next batch.
+        done = len(keys) - (batch is not None)
+        kept = np.flatnonzero(keep[:done])
+        yield pa.RecordBatch.from_arrays([pa.array(keys[kept]), pa.array(ids[kept])], names=["key", "doc_id"])
+        keys, ids, again = keys[done:], ids[done:], bool(keep[-1])
+
 
+def _meet(percent: int, crowd: int):
+    """Pairs that connect all documents of a key that may be similar, in rows sorted by key and doc_id.
 
-def _meetings(keys: DataFrame) -> DataFrame:
-    """(a, b) for all documents b that share a key (key, doc_id) with a smaller doc_id; a is the smallest."""
-    ordered = keys.repartition("key").sortWithinPartitions("key", "doc_id")
-    return land(ordered.mapInArrow(_first_of_each_key, "a bigint, b bigint").distinct(), "meetings")
+    In a key of more than ``crowd`` documents, the first one meets all others.
+    """
+    def pairs(members: list[tuple]) -> Iterator[tuple[int, int]]:
+        first, inside, outside = members[0], [], []
+        for one in members[1:]:
+            (inside if may_be_similar(first, one, percent) else outside).append(one)
+        yield from ((first[0], one[0]) for one in inside)
+        for k, one in enumerate(outside):
+            yield from islice(((x[0], one[0]) for x in inside if may_be_similar(x, one, percent)), 1)
+            yield from ((one[0], x[0]) for x in outside[k + 1:] if may_be_similar(one, x, percent))
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for key, i, n, bits in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                yield key, (i, n, int.from_bytes(bits, "little"), 8 * len(bits))
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int]]:
+        for _, group in groupby(rows(batches), itemgetter(0)):
+            members = [one for _, one in islice(group, crowd + 1)]
+            if len(members) > crowd:
+                yield from ((members[0][0], one[0]) for one in chain(members[1:], (one for _, one in group)))
+            else:
+                yield from pairs(members)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        every = found(batches)
+        while some := list(islice(every, 100_000)):
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*some, strict=True)], names=["a", "b"])
+
+    return run
+
+
+def _meetings(keys: DataFrame, single: DataFrame, copies: DataFrame | None, percent: int) -> DataFrame:
+    """Pairs (a, b) that connect all documents of ``single`` that share a key and may be similar."""
+    ordered = keys.repartition("key").sortWithinPartitions("key")
+    shared = land(ordered.mapInArrow(_shared, "key bigint, doc_id bigint"), "shared-keys")
+    if copies is not None:
+        shared = shared.join(copies, "doc_id", "left").select("key", F.coalesce("first", "doc_id").alias("doc_id")).distinct()
+    members = shared.join(single, "doc_id").select("key", "doc_id", "n_shingles", "sketch")
+    ordered = members.repartition("key").sortWithinPartitions("key", "doc_id")
+    return land(ordered.mapInArrow(_meet(percent, CROWD), "a bigint, b bigint").distinct(), "meetings")
 
 
 def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,7 +212,7 @@ def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(part.as_py(), np.int64))], names=["gram"])
 
 
-def _rarer_meetings(full: DataFrame, percent: int) -> DataFrame:
+def _rarer_meetings(full: DataFrame, single: DataFrame, percent: int) -> DataFrame:
     """Meetings of the sets of ``full`` (doc_id, shingles) by parts without the n-grams that many of them share."""
     level = F.floor(F.log2(F.count("*")) / 2).cast("int")
     grams = full.select("shingles").mapInArrow(_grams, "gram bigint").groupBy("gram").agg(level.alias("level"))
@@ -166,7 +228,7 @@ def _rarer_meetings(full: DataFrame, percent: int) -> DataFrame:
             sets = [np.frombuffer(s.as_py(), np.uint64) for s in batch.column(1)]
             yield from _document_keys(batch.column(0).to_pylist(), sets, percent, shared.value)
 
-    return _meetings(full.select("doc_id", "shingles").mapInArrow(run, "key bigint, doc_id bigint"))
+    return _meetings(full.select("doc_id", "shingles").mapInArrow(run, "key bigint, doc_id bigint"), single, None, percent)
 
 
 def _full_sets(size: int, shared):
@@ -242,18 +304,18 @@ def _links(rows: DataFrame, full: DataFrame, percent: int) -> DataFrame:
 
 
 def _similar_links(texts: DataFrame, single: DataFrame, meetings: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links that connect all similar sets of ``single`` (doc_id, n_shingles)."""
+    """Links that connect all similar sets of ``single`` (doc_id, n_shingles, sketch)."""
     spark = texts.sparkSession
-    single = single.withColumn("own", F.col("doc_id"))
-    rows = land(_dealt(single, connected_components(meetings)), "trees")
+    alone = single.withColumn("own", F.col("doc_id"))
+    rows = land(_dealt(alone, connected_components(meetings)), "trees")
     shared = spark.sparkContext.broadcast(bit_table(rows.select(F.col("doc_id").alias("key"))))
     full = texts.where("doc_id is not null").mapInArrow(_full_sets(size, shared), "doc_id bigint, shingles binary")
     full = land(full.join(rows.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "shingle-sets")
     tied = rows.where("trees > 1").select("doc_id")
     if not tied.isEmpty():
-        rarer = _rarer_meetings(full.join(tied, "doc_id", "left_semi"), percent)
+        rarer = _rarer_meetings(full.join(tied, "doc_id", "left_semi"), single, percent)
         meetings = land(meetings.join(tied, F.col("a") == F.col("doc_id"), "left_anti").union(rarer), "meetings")
-        rows = land(_dealt(single, connected_components(meetings)), "trees")
+        rows = land(_dealt(alone, connected_components(meetings)), "trees")
 
     # The first document of a cluster goes to all its trees, so near copies of it are one group at once.
     tree = F.pmod(F.xxhash64("doc_id"), F.col("trees")).cast("int")
@@ -296,20 +358,15 @@ def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int
     """
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     contents = land(texts.mapInArrow(_contents(shingle_words),
-                                     "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint"), "set-hashes")
+                                     "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, sketch binary"), "set-hashes")
     own_set = ["set_a", "set_b", "n_shingles"]
     sets = land(contents.where("n_shingles > 0 and doc_id is not null").groupBy(*own_set).agg(
-        F.min("doc_id").alias("first"), F.count("*").alias("copies")), "sets")
-    copies = land(contents.join(sets.where("copies > 1"), own_set).where("doc_id <> first").select("doc_id", "first"), "copies")
+        F.min("doc_id").alias("first"), F.count("*").alias("copies"), F.first("sketch").alias("sketch")), "sets")
+    copies = land(contents.join(sets.where("copies > 1").select(*own_set, "first"), own_set).where("doc_id <> first").select("doc_id", "first"), "copies")
 
     keys = texts.where("doc_id is not null").mapInArrow(_keys(shingle_words, percent), "key bigint, doc_id bigint")
-    meetings = _meetings(keys)
-    for side in ("a", "b"):
-        meetings = meetings.join(copies.withColumnRenamed("doc_id", side), side, "left").withColumn(
-            side, F.coalesce("first", side)).drop("first")
-    meetings = land(meetings.where("a <> b").distinct(), "meetings")
-
-    single = sets.select(F.col("first").alias("doc_id"), "n_shingles").dropDuplicates(["doc_id"])
+    single = land(sets.select(F.col("first").alias("doc_id"), "n_shingles", "sketch").dropDuplicates(["doc_id"]), "single")
+    meetings = _meetings(keys, single, copies, percent)
     labels = connected_components(_similar_links(texts, single, meetings, shingle_words, percent))
     groups = (sets.join(labels, F.col("first") == F.col("id"), "left").where("copies > 1 or component is not null")
               .select(*own_set, F.coalesce("component", "first").alias("component")))

@@ -7,7 +7,7 @@ import pytest
 
 from bizlink.llm import setjoin
 from bizlink.llm.gramtree import GramTree, in_common_order
-from bizlink.llm.setjoin import part_keys, similar_documents, size_classes
+from bizlink.llm.setjoin import may_be_similar, part_keys, similar_documents, size_classes, sketch
 
 
 def _similar(a, b, percent):
@@ -54,6 +54,7 @@ def _texts(seed):
 @pytest.mark.parametrize(("trees", "seed"), [(1000, 1), (4, 2)])
 def test_groups_equal_all_pairs(spark, monkeypatch, trees, seed):
     monkeypatch.setattr(setjoin, "TREE_SETS", trees)
+    monkeypatch.setattr(setjoin, "CROWD", trees)
     texts = _texts(seed)
     rows = spark.createDataFrame([(*t, 1, "x") for t in texts], "doc_id bigint, text string, key int, component string")
     found = similar_documents(rows.repartition(3), 4, 85).collect()
@@ -74,7 +75,7 @@ def test_large_group_of_near_copies_gives_few_links(spark):
     base = [f"w{k}" for k in range(120)]
     texts = [(i, " ".join(_changed(rng, base, 1))) for i in range(2500)]
     rows = spark.createDataFrame(texts, "doc_id bigint, text string")
-    single = rows.selectExpr("doc_id", "117L as n_shingles")
+    single = rows.selectExpr("doc_id", "117L as n_shingles", "binary('') as sketch")
     meetings = rows.selectExpr("0L as a", "doc_id as b")
     links = setjoin._similar_links(rows, single, meetings, 4, 85)
     assert 2499 <= links.count() < 2600
@@ -97,6 +98,16 @@ def test_similar_sets_share_a_part():
             assert set(keys[owner == 0].tolist()) & set(keys[owner == 1].tolist())
 
 
+def test_sketches_never_hide_similar_sets():
+    rng = np.random.default_rng(6)
+    for size in (1, 7, 63, 64, 65, 500, 3000):
+        a = rng.integers(0, 2**63, size).astype(np.uint64)
+        b = np.concatenate([a, rng.integers(0, 2**63, size * 15 // 85).astype(np.uint64)])
+        other = rng.integers(0, 2**63, size).astype(np.uint64)
+        x, y, z = ((0, len(s), int.from_bytes(sketch(s), "little"), 8 * len(sketch(s))) for s in (a, b, other))
+        assert may_be_similar(x, y, 85) and may_be_similar(y, x, 85) and not may_be_similar(y, z, 85)
+
+
 def test_tree_finds_all_similar_sets():
     rng = np.random.default_rng(5)
     sets = [np.unique(rng.integers(0, 30, rng.integers(1, 25)).astype(np.uint64)) for _ in range(300)]
