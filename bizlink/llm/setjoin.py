@@ -19,7 +19,7 @@ from operator import itemgetter
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlink.llm.bitfilter import bit_table, may_hold
@@ -203,7 +203,11 @@ def _meetings(keys: DataFrame, single: DataFrame, copies: DataFrame | None, perc
         shared = shared.join(copies, "doc_id", "left").select("key", F.coalesce("first", "doc_id").alias("doc_id")).distinct()
     members = shared.join(single, "doc_id").select("key", "doc_id", "n_shingles", "sketch")
     ordered = members.repartition("key").sortWithinPartitions("key", "doc_id")
-    return land(ordered.mapInArrow(_meet(percent, CROWD), "a bigint, b bigint").distinct(), "meetings")
+    pairs = ordered.mapInArrow(_meet(percent, CROWD), "a bigint, b bigint").distinct()
+    # A document of a large group meets many others; tied to the smallest of them, most of these pairs are the same.
+    low = F.min("a").over(Window.partitionBy("b"))
+    ties = pairs.withColumn("low", low).select(F.explode(F.array(F.struct("low", "a"), F.struct("low", F.col("b").alias("a")))).alias("tie"))
+    return land(ties.select(F.col("tie.low").alias("a"), F.col("tie.a").alias("b")).where("a <> b").distinct(), "meetings")
 
 
 def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
