@@ -104,8 +104,6 @@ class LinkConfig:
     semantic_weight / lexical_weight: blend of trigram cosine and trigram Jaccard.
     ngram: length of character n-grams.
     block_size: names per block in the blocked all-pairs search; bounds task memory.
-    threshold_block_size: names per side and block in one gram's group of the
-        threshold search; bounds task memory there.
     knn_floors: floors of the threshold stages of the plain top-k search;
         names still short of k partners after them are searched against all
         names. Empty (the default) means all-pairs for every name: on business
@@ -120,7 +118,6 @@ class LinkConfig:
     lexical_weight: float = 0.3
     ngram: int = 3
     block_size: int = 1024
-    threshold_block_size: int = 512
     knn_floors: tuple = ()
     encoder: str = "trigram"
     generic_terms: tuple = field(default=GENERIC_TERMS)

@@ -22,6 +22,7 @@ dense matrix product, and merging by bytes would leave most cores idle.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -218,23 +219,21 @@ def vector_top_k(left: DataFrame, right: DataFrame, k: int = 5,
 
 # ---- threshold search ---------------------------------------------------------------------
 #
-# Linking only keeps candidates whose cosine reaches a floor, so it does not need
-# every pair scored. For a pair with cosine >= t, take the first gram the two names
-# share in one global order. Every later shared gram lies in both names' suffixes
-# from that gram on, so t <= cosine <= |x from g| * |y from g| <= |x from g|, and the
-# same for y: that gram sits in both names' *prefix* (the grams up to where the
-# remaining weight's norm falls below t). Candidates therefore only meet on prefix
-# grams. Ordering grams rarest first keeps prefixes to the rare grams of each name,
-# so the groups that meet are small and common grams ("pty", "ing") never form one.
-
-# Grams are built from 36 characters (a-z, 0-9), so a trigram table has at most
-# 36 ** 3 = 46,656 rows whatever the data size; the gram order is broadcast only
-# when this bound holds.
-GRAM_ALPHABET = 36
-MAX_BROADCAST_GRAMS = 50_000
-
-# Slack subtracted from the floor when cutting prefixes, so that rounding in the
-# cut never loses a pair whose rounded score reaches the floor.
+# Linking only keeps candidates whose cosine reaches a floor t, so it does not need
+# every pair scored. Put all grams in one order, rarest first, and take the first two
+# grams g < h that two names share. What either name holds before h, apart from g,
+# adds nothing to the cosine, so w(g)^2 + |name from h|^2 >= t^2 must hold for both:
+# a name can leave out only 1 - t^2 of its squared length. Each name is therefore
+# filed under its few gram pairs that keep this bound, and only names with a common
+# pair meet. Of those, the ones are scored whose weights can still reach t together:
+# w(g) w'(g) + |name from h| |name' from h| >= t. Names that share a single gram need a weight of at least t on it, and
+# meet under that gram alone. The number of possible pairs of grams is the square of
+# the number of grams, so more names mean more keys in use, not fuller ones.
+
+GRAM_ALPHABET = 36  # grams are built from a-z and 0-9
+
+# Slack subtracted from the floor when keys are chosen, so that rounding there never
+# loses a pair whose rounded score reaches the floor.
 PREFIX_SLACK = 1e-9
 
 
@@ -253,128 +252,112 @@ def gram_order(vectors: DataFrame, n: int = 3) -> DataFrame:
     return df.withColumn("ord", F.col("df") * F.lit(GRAM_ALPHABET ** n) + code)
 
 
-def _prefix_length(weights, floor: float):
-    """Number of leading entries whose suffix norm is at least ``floor``."""
-    t2 = floor * floor
-    total = F.aggregate(weights, F.lit(0.0), lambda acc, w: acc + w * w)
-    start = F.struct(F.lit(0.0).alias("acc"), F.lit(0).alias("cnt"))
-    step = F.aggregate(
-        weights, start,
-        lambda s, w: F.when(s["acc"] <= total - t2,
-                            F.struct((s["acc"] + w * w).alias("acc"), (s["cnt"] + 1).alias("cnt")))
-                      .otherwise(s))
-    return F.when(total >= t2, step["cnt"]).otherwise(F.lit(0))
+def gram_pair_keys(codes: np.ndarray, weights: np.ndarray, floor: float,
+                   grams: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of one name for the threshold search, the weight on the key's first gram, and the length from its second.
 
+    ``codes`` number the name's grams, rarest first.
+    """
+    mass = weights * weights
+    tail = np.cumsum(mass[::-1])[::-1]
+    least = floor * floor
+    first = np.count_nonzero(tail >= least)
+    g, h = np.nonzero(np.triu(mass[:first, None] + tail[None, :] >= least, 1))
+    alone = np.flatnonzero(weights >= floor)
+    return (np.concatenate([codes[g] * grams + codes[h], -1 - codes[alone]]),
+            np.concatenate([weights[g], weights[alone]]), np.concatenate([np.sqrt(tail[h]), np.zeros(len(alone))]))
+
+
+def _filed(floor: float, grams: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for names in batches:
+            found = [gram_pair_keys(np.asarray(c, np.int64), np.asarray(w), floor, grams)
+                     for c, w in zip(names["codes"], names["weights"], strict=True)]
+            if found:
+                sizes = [len(keys) for keys, _, _ in found]
+                key, own, rest = (np.concatenate(x) for x in zip(*found, strict=True))
+                yield pd.DataFrame({"side": np.repeat(names["side"].to_numpy(), sizes),
+                                    "id": np.repeat(names["id"].to_numpy(), sizes), "key": key, "own": own, "rest": rest})
+
+    return run
+
+
+def _cosine(grams: int):
+    @F.pandas_udf("double")
+    def cosine(left: pd.Series, left_weights: pd.Series, right: pd.Series, right_weights: pd.Series) -> pd.Series:
+        def places(codes: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+            flat, sizes = _flat(codes)
+            row = np.repeat(np.arange(len(codes)), sizes)
+            return row * grams + flat.astype(np.int64), row
+
+        (x, row), (y, _) = places(left), places(right)
+        _, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
+        shared = (_flat(left_weights)[0][i] * _flat(right_weights)[0][j]).astype(float)
+        return pd.Series(np.round(np.bincount(row[i], shared, len(left)), RANK_DECIMALS))
+
+    return cosine
+
+
+def threshold_candidates(left: DataFrame, right: DataFrame, floor: float, n: int = 3) -> tuple[DataFrame, DataFrame]:
+    """All pairs of names that can reach the floor, as ids, and the table of names with their vectors."""
+    grams = GRAM_ALPHABET ** n
 
-def _own_block(count):
-    """The block of this row's name among ``count`` blocks of its side."""
-    return F.pmod(F.xxhash64("name"), count).cast("int")
+    def vectors(df: DataFrame, side: int) -> DataFrame:
+        v = with_ngram_vector(df.select("name"), "name", "v", n)
+        return (v.where(F.size("v.grams") > 0)
+                 .select(F.lit(side).alias("side"), "name",
+                         F.col("v.grams").alias("grams"), F.col("v.weights").alias("weights")))
 
+    # Read twice (gram order, then entries), so computed once.
+    both = cut_lineage(vectors(left, 0).unionByName(vectors(right, 1)))
+    entries = both.select("side", "name", F.explode(F.arrays_zip("grams", "weights")).alias("e"))
+    keyed = (entries.select("side", "name", F.col("e.grams").alias("gram"), F.col("e.weights").alias("weight"))
+                    .join(gram_order(both, n).select("gram", "ord"), "gram"))
+    names = (keyed.groupBy("side", "name")
+                  .agg(F.array_sort(F.collect_list(F.struct("ord", "weight"))).alias("v"))
+                  .select("side", "name", F.transform("v.ord", lambda o: o % grams).alias("codes"),
+                          F.col("v.weight").alias("weights")))
+    # The ids are fixed by the checkpoint.
+    names = cut_lineage(names.withColumn("id", F.monotonically_increasing_id()))
+    cut = max(floor - PREFIX_SLACK, 0.0)
+    filed = names.select("side", "id", "codes", "weights").mapInPandas(
+        _filed(cut, grams), "side int, id bigint, key bigint, own double, rest double")
 
-def _every_block(count):
-    """One copy of the row per block of the other side."""
-    return F.explode(F.sequence(F.lit(0), count - 1))
+    def of(side: int, name: str) -> DataFrame:
+        return filed.where(F.col("side") == side).select(
+            "key", *[F.col(c).alias(f"{name}_{c}") for c in ("id", "own", "rest")])
 
+    meet = of(0, "left").join(of(1, "right"), "key").where(
+        F.col("left_own") * F.col("right_own") + F.col("left_rest") * F.col("right_rest") >= cut)
+    return meet.select("left_id", "right_id").distinct(), names
 
-def _score_prefix_group(k: int, floor: float):
-    def score(key, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        out_cols = ["left_name", "right_name", "score"]
-        if left.empty or right.empty:
-            return pd.DataFrame({c: pd.Series(dtype=t) for c, t in
-                                 zip(out_cols, ("object", "object", "float64"))})
-        gram = int(key[0])
-        right = right.sort_values("name", kind="stable").reset_index(drop=True)
-        l_ords, l_len = _flat(left["ords"])
-        r_ords, r_len = _flat(right["ords"])
-        l_ords, r_ords = l_ords.astype(np.int64), r_ords.astype(np.int64)
-        # Only grams present on both sides contribute to an inner product.
-        vocab = np.intersect1d(l_ords, r_ords)
-        l_mat = _dense_rows(vocab, l_ords, l_len, left["weights"], len(left))
-        r_mat = _dense_rows(vocab, r_ords, r_len, right["weights"], len(right))
-        scores = np.round(l_mat @ r_mat.T, RANK_DECIMALS)
-        # A pair belongs to the group of the first gram it shares; a pair that
-        # also shares an earlier gram is scored in that gram's group instead.
-        early = vocab < gram
-        if early.any():
-            shared_early = (l_mat[:, early] > 0).astype(float) @ (r_mat[:, early] > 0).astype(float).T
-            scores[shared_early > 0] = -1.0
-        rows, cols, vals = _top_k_rows(scores, k, lambda s: s >= floor)
-        return pd.DataFrame({
-            "left_name": left["name"].to_numpy()[rows],
-            "right_name": right["name"].to_numpy()[cols],
-            "score": vals,
-        })
-    return score
 
-
-def trigram_threshold_top_k(left: DataFrame, right: DataFrame, k: int, floor: float,
-                            block_size: int = 512, n: int = 3) -> DataFrame:
+def trigram_threshold_top_k(left: DataFrame, right: DataFrame, k: int, floor: float, n: int = 3) -> DataFrame:
     """For each left name, its top-``k`` right names among those with cosine >= ``floor``.
 
     The result equals :func:`trigram_top_k` with ``min_score=floor`` and
     ``inclusive=True``: a pair at or above the floor outranks every pair
     below it, so its rank among the pairs above the floor is its rank among
-    all pairs. Candidate pairs only meet on shared prefix grams (see above),
-    and each gram's group is split into block pairs of at most
-    ``block_size`` names per side, so no gram, however common, makes one task
-    large. Returns ``left_name, right_name, rank, score``.
+    all pairs. Only names that share a pair of rare grams are scored (see
+    above). Returns ``left_name, right_name, rank, score``.
     """
     if floor <= 0:
         raise ValueError("the threshold search needs a positive floor")
-    if GRAM_ALPHABET ** n > MAX_BROADCAST_GRAMS:
-        return trigram_top_k(left, right, k, block_size, n, floor, inclusive=True)
-    cut = max(floor - PREFIX_SLACK, 0.0)
-
-    def vectors(df: DataFrame, side: int) -> DataFrame:
-        v = with_ngram_vector(df.select("name"), "name", "v", n)
-        return (v.where(F.size("v.grams") > 0)
-                 .select(F.lit(side).alias("side"), "name",
-                         F.col("v.grams").alias("grams"), F.col("v.weights").alias("weights")))
-
-    # Read twice (gram order, then entries), so computed once.
-    both = cut_lineage(vectors(left, 0).unionByName(vectors(right, 1)))
-    order = gram_order(both, n)
-    entries = both.select("side", "name", F.explode(F.arrays_zip("grams", "weights")).alias("e"))
-    keyed = (entries.select("side", "name", F.col("e.grams").alias("gram"), F.col("e.weights").alias("weight"))
-                    .join(F.broadcast(order.select("gram", "ord")), "gram"))
-    per_name = (keyed.groupBy("side", "name")
-                     .agg(F.array_sort(F.collect_list(F.struct("ord", "weight"))).alias("v"))
-                     .select("side", "name", F.col("v.ord").alias("ords"), F.col("v.weight").alias("weights")))
-    prefixed = cut_lineage(
-        per_name.withColumn("prefix", F.slice("ords", 1, _prefix_length(F.col("weights"), cut)))
-                .where(F.size("prefix") > 0))
-    rows = prefixed.select("side", "name", "ords", "weights", F.explode("prefix").alias("pg"))
-    # Per prefix gram: how many names of each side carry it, hence its block counts.
-    # One row per gram, so the table is bounded by the gram alphabet.
-    sizes = (rows.groupBy("pg")
-                 .agg(F.count_if(F.col("side") == 0).alias("n_left"),
-                      F.count_if(F.col("side") == 1).alias("n_right"))
-                 .where((F.col("n_left") > 0) & (F.col("n_right") > 0))
-                 .select("pg",
-                         F.ceil(F.col("n_left") / F.lit(block_size)).cast("int").alias("nlb"),
-                         F.ceil(F.col("n_right") / F.lit(block_size)).cast("int").alias("nrb")))
-    grouped = rows.join(F.broadcast(sizes), "pg")
-    lrep = (grouped.where(F.col("side") == 0)
-                   .select("pg", _own_block(F.col("nlb")).alias("_lb"), _every_block(F.col("nrb")).alias("_rb"),
-                           "name", "ords", "weights"))
-    # Both sides come from one frame; fresh aliases keep their columns apart in the cogroup.
-    rrep = (grouped.where(F.col("side") == 1)
-                   .select(F.col("pg").alias("pg"), _every_block(F.col("nlb")).alias("_lb"),
-                           _own_block(F.col("nrb")).alias("_rb"), F.col("name").alias("name"),
-                           F.col("ords").alias("ords"), F.col("weights").alias("weights")))
-    fn = _score_prefix_group(k, floor)
-    local = (lrep.groupBy("pg", "_lb", "_rb")
-                 .cogroup(rrep.groupBy("pg", "_lb", "_rb"))
-                 .applyInPandas(fn, "left_name string, right_name string, score double"))
+    pairs, names = threshold_candidates(left, right, floor, n)
+    for side in ("left", "right"):
+        pairs = pairs.join(names.select(F.col("id").alias(f"{side}_id"), F.col("name").alias(f"{side}_name"),
+                                        F.col("codes").alias(f"{side}_codes"),
+                                        F.col("weights").alias(f"{side}_weights")), f"{side}_id")
+    scored = pairs.select("left_name", "right_name", _cosine(GRAM_ALPHABET ** n)(
+        "left_codes", "left_weights", "right_codes", "right_weights").alias("score")).where(F.col("score") >= floor)
     w = Window.partitionBy("left_name").orderBy(F.desc("score"), F.asc("right_name"))
-    return (local.withColumn("rank", F.row_number().over(w))
-                 .where(F.col("rank") <= k)
-                 .select("left_name", "right_name", F.col("rank").cast("int").alias("rank"), "score"))
+    return (scored.withColumn("rank", F.row_number().over(w))
+                  .where(F.col("rank") <= k)
+                  .select("left_name", "right_name", F.col("rank").cast("int").alias("rank"), "score"))
 
 
 def staged_trigram_top_k(left: DataFrame, right: DataFrame, k: int = 5,
-                         floors: tuple[float, ...] = (0.5,), block_size: int = 1024,
-                         threshold_block_size: int = 512, n: int = 3) -> DataFrame:
+                         floors: tuple[float, ...] = (0.5,), block_size: int = 1024, n: int = 3) -> DataFrame:
     """:func:`trigram_top_k` with every positive score, found in stages.
 
     Each stage runs the threshold search at the next floor for the left names
@@ -389,7 +372,7 @@ def staged_trigram_top_k(left: DataFrame, right: DataFrame, k: int = 5,
     remaining = left.select("name")
     parts = []
     for floor in floors:
-        found = cut_lineage(trigram_threshold_top_k(remaining, right, k, floor, threshold_block_size, n))
+        found = cut_lineage(trigram_threshold_top_k(remaining, right, k, floor, n))
         complete = (found.groupBy("left_name").agg(F.count(F.lit(1)).alias("_found"))
                          .where(F.col("_found") >= k).select("left_name"))
         parts.append(found.join(complete, "left_name", "left_semi"))

@@ -78,8 +78,7 @@ def trigram_knn(names: DataFrame, cfg: LinkConfig = LinkConfig(), min_score: flo
     left = names.where(F.col("side") == "registry").select("name")
     right = names.where(F.col("side") == "web").select("name")
     if min_score <= 0 and cfg.knn_floors:
-        top = staged_trigram_top_k(left, right, cfg.k, cfg.knn_floors, cfg.block_size,
-                                   cfg.threshold_block_size, cfg.ngram)
+        top = staged_trigram_top_k(left, right, cfg.k, cfg.knn_floors, cfg.block_size, cfg.ngram)
     else:
         top = trigram_top_k(left, right, cfg.k, cfg.block_size, cfg.ngram, min_score, inclusive)
     return top.select(F.col("left_name").alias("registry_key"), F.col("right_name").alias("web_key"),
@@ -89,13 +88,13 @@ def trigram_knn(names: DataFrame, cfg: LinkConfig = LinkConfig(), min_score: flo
 def threshold_knn(names: DataFrame, floor: float, cfg: LinkConfig = LinkConfig()) -> DataFrame:
     """The rows of :func:`trigram_knn` whose score is at least ``floor`` (> 0).
 
-    Found by the prefix-filtered threshold search: only names that share a
-    rare gram are compared, so the work grows with the close pairs rather
-    than with the product of both sides.
+    Found by the threshold search: only names that share a pair of rare grams
+    are compared, so the work grows with the close pairs rather than with the
+    product of both sides.
     """
     left = names.where(F.col("side") == "registry").select("name")
     right = names.where(F.col("side") == "web").select("name")
-    top = trigram_threshold_top_k(left, right, cfg.k, floor, cfg.threshold_block_size, cfg.ngram)
+    top = trigram_threshold_top_k(left, right, cfg.k, floor, cfg.ngram)
     return top.select(F.col("left_name").alias("registry_key"), F.col("right_name").alias("web_key"),
                       "rank", "score")
 

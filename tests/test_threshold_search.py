@@ -10,7 +10,7 @@ import random
 
 import pytest
 
-from bizlink.operators.knn import staged_trigram_top_k, trigram_threshold_top_k, trigram_top_k
+from bizlink.operators.knn import staged_trigram_top_k, threshold_candidates, trigram_threshold_top_k, trigram_top_k
 from bizlink.operators.linking import semantic_floor
 from bizlink.config import LinkConfig
 from tests.test_name_rules import _vector
@@ -63,12 +63,11 @@ def test_threshold_search_equals_brute_force(spark, floor):
     k = 3
     expected = _brute_force(left, right, k, floor)
     assert expected, "the made-up names should give some pairs above the floor"
-    for block_size in (1, 4, 512):
-        got = _collect(trigram_threshold_top_k(ldf, rdf, k, floor, block_size=block_size))
-        assert set(got) == set(expected)
-        for name, rows in expected.items():
-            assert [(r, i) for r, _, i in got[name]] == [(r, i) for r, _, i in rows]
-            assert [s for _, s, _ in got[name]] == pytest.approx([s for _, s, _ in rows], abs=1e-9)
+    got = _collect(trigram_threshold_top_k(ldf, rdf, k, floor))
+    assert set(got) == set(expected)
+    for name, rows in expected.items():
+        assert [(r, i) for r, _, i in got[name]] == [(r, i) for r, _, i in rows]
+        assert [s for _, s, _ in got[name]] == pytest.approx([s for _, s, _ in rows], abs=1e-9)
 
 
 def test_threshold_search_matches_floored_blocked_search(spark):
@@ -77,7 +76,7 @@ def test_threshold_search_matches_floored_blocked_search(spark):
     ldf = spark.createDataFrame([(n,) for n in left], "name string")
     rdf = spark.createDataFrame([(n,) for n in right], "name string")
     floor = 0.5
-    fast = _collect(trigram_threshold_top_k(ldf, rdf, 5, floor, block_size=2))
+    fast = _collect(trigram_threshold_top_k(ldf, rdf, 5, floor))
     full = _collect(trigram_top_k(ldf, rdf, 5, block_size=7, min_score=floor, inclusive=True))
     assert {n: [(r, i) for r, _, i in v] for n, v in fast.items()} == \
         {n: [(r, i) for r, _, i in v] for n, v in full.items()}
@@ -86,11 +85,29 @@ def test_threshold_search_matches_floored_blocked_search(spark):
 def test_threshold_search_keeps_ties_in_name_order(spark):
     ldf = spark.createDataFrame([("aaaa",)], "name string")
     rdf = spark.createDataFrame([("aaa!",), ("AAA",), ("aaa",), ("bbb",)], "name string")
-    rows = trigram_threshold_top_k(ldf, rdf, 5, 0.9, block_size=1).orderBy("rank").collect()
+    rows = trigram_threshold_top_k(ldf, rdf, 5, 0.9).orderBy("rank").collect()
     # the three names have the same vector as "aaaa", so they tie and rank by name
     assert [(r.right_name, r.rank) for r in rows] == [("AAA", 1), ("aaa", 2), ("aaa!", 3)]
 
 
+def test_names_of_four_letter_grams_are_searched_alike(spark):
+    left, right = (spark.createDataFrame([(n,) for n in _names(s, 60)], "name string") for s in (7, 8))
+    assert _collect(trigram_threshold_top_k(left, right, 5, 0.6, n=4)) == \
+        _collect(trigram_top_k(left, right, 5, n=4, min_score=0.6, inclusive=True))
+
+
+def test_more_names_do_not_mean_a_larger_share_of_pairs(spark):
+    rng = random.Random(9)
+    parts = ["".join(rng.choice("abcdefghijklmnoprstuvw") for _ in range(4)) for _ in range(400)]
+    shares = []
+    for count in (300, 3000):
+        names = [spark.createDataFrame([("".join(rng.sample(parts, 3)),) for _ in range(count)], "name string").distinct()
+                 for _ in range(2)]
+        pairs, _ = threshold_candidates(*names, 6 / 7)
+        shares.append(pairs.count() / count**2)
+    assert shares[1] < 0.001 and shares[1] <= 2 * shares[0] + 1e-4
+
+
 def test_threshold_search_rejects_zero_floor(spark):
     ldf = spark.createDataFrame([("acme",)], "name string")
     with pytest.raises(ValueError):
@@ -105,7 +122,7 @@ def test_staged_search_equals_brute_force(spark, floors):
     rdf = spark.createDataFrame([(n,) for n in right], "name string")
     k = 4
     expected = _brute_force(left, right, k, 1e-12)
-    got = _collect(staged_trigram_top_k(ldf, rdf, k, floors, block_size=16, threshold_block_size=8))
+    got = _collect(staged_trigram_top_k(ldf, rdf, k, floors, block_size=16))
     assert set(got) == set(expected)
     for name, rows in expected.items():
         assert [(r, i) for r, _, i in got[name]] == [(r, i) for r, _, i in rows]
