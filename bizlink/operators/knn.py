@@ -164,7 +164,7 @@ def trigram_top_k(left: DataFrame, right: DataFrame, k: int = 5, block_size: int
                  .select("left_name", "right_name", F.col("rank").cast("int").alias("rank"), "score"))
 
 
-def _score_vector_block(k: int):
+def _score_vector_block(k: int, decimals: int):
     def score(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         cols = ["model", "left_name", "left_vector", "right_name", "right_vector", "score"]
         if left.empty or right.empty:
@@ -175,7 +175,7 @@ def _score_vector_block(k: int):
         r_mat = np.stack([np.asarray(v, dtype=np.float32).astype(np.float64) for v in right["vector"]])
         l_mat /= np.linalg.norm(l_mat, axis=1, keepdims=True)
         r_mat /= np.linalg.norm(r_mat, axis=1, keepdims=True)
-        scores = np.round(l_mat @ r_mat.T, RANK_DECIMALS)
+        scores = np.round(l_mat @ r_mat.T, decimals)
         rows, ci, vals = _top_k_rows(scores, k, lambda s: np.ones_like(s, dtype=bool))
         return pd.DataFrame({
             "model": left["model"].to_numpy()[rows],
@@ -188,12 +188,13 @@ def _score_vector_block(k: int):
     return score
 
 
-def vector_top_k(left: DataFrame, right: DataFrame, k: int = 5,
-                 block_size: int = 1024) -> DataFrame:
+def vector_top_k(left: DataFrame, right: DataFrame, k: int = 5, block_size: int = 1024,
+                 decimals: int = RANK_DECIMALS) -> DataFrame:
     """For each left item, the ``k`` right items of the same model with the highest cosine.
 
-    Items are ``(model, name, vector)`` with non-zero vectors. Ties go to the
-    smaller right name, then the smaller vector in element order.
+    Items are ``(model, name, vector)`` with non-zero vectors. Scores are rounded
+    to ``decimals`` before they are ranked. Ties go to the smaller right name,
+    then the smaller vector in element order.
     """
     lv, rv = cut_lineage(left.select("model", "name", "vector")), \
         cut_lineage(right.select("model", "name", "vector"))
@@ -203,7 +204,7 @@ def vector_top_k(left: DataFrame, right: DataFrame, k: int = 5,
     rrep = _replicate(rv, ["model", "name", "vector"], "_rb", "_lb", nr, nl)
     lrep, rrep = _co_partition(lrep, rrep, ["model", "_lb", "_rb"],
                                block_pair_partitions(left.sparkSession, nl * nr * 2))
-    fn = _score_vector_block(k)
+    fn = _score_vector_block(k, decimals)
     local = (lrep.groupBy("model", "_lb", "_rb")
                  .cogroup(rrep.groupBy("model", "_lb", "_rb"))
                  .applyInPandas(lambda l, r: fn(l, r),

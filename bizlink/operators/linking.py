@@ -9,6 +9,7 @@ under the broadcast threshold is broadcast at run time from measured sizes.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,8 @@ from bizlink.config import LinkConfig
 from bizlink.functions.similarity import char_ngrams, hybrid_score, match_veto, ngram_jaccard
 from bizlink.operators.dedup import keep_first
 from bizlink.operators.frames import attach_single_row
-from bizlink.operators.knn import staged_trigram_top_k, trigram_threshold_top_k, trigram_top_k
+from bizlink.operators.knn import staged_trigram_top_k, trigram_threshold_top_k, trigram_top_k, vector_top_k
+from bizlink.operators.vectors import embed_names
 from bizlink.session import cut_lineage
 
 SCORE_DECIMALS = 6
@@ -99,6 +101,22 @@ def threshold_knn(names: DataFrame, floor: float, cfg: LinkConfig = LinkConfig()
                       "rank", "score")
 
 
+def encoder_knn(names: DataFrame, encoder: Callable[[], object], cfg: LinkConfig = LinkConfig()) -> DataFrame:
+    """The rows of :func:`trigram_knn` by the cosine of a caller's encoder, rounded to 6 places.
+
+    ``encoder`` is called once per worker, see :func:`embed_names`. Every pair
+    counts, also those with a cosine of zero or less; a name whose vector is
+    zero has no cosine and takes no part.
+    """
+    vectors = cut_lineage(embed_names(names, encoder).where(F.exists("vector", lambda x: x != 0)))
+
+    def of(side: str) -> DataFrame:
+        return vectors.join(names.where(F.col("side") == side).select("name"), "name", "left_semi")
+
+    top = vector_top_k(of("registry"), of("web"), cfg.k, cfg.block_size, SCORE_DECIMALS)
+    return top.select(F.col("left_name").alias("registry_key"), F.col("right_name").alias("web_key"), "rank", "score")
+
+
 def semantic_floor(cfg: LinkConfig) -> float:
     """Smallest cosine that can still reach the threshold, since Jaccard is at most 1.
 
@@ -121,10 +139,11 @@ def score_candidates(cands: DataFrame, cfg: LinkConfig = LinkConfig(),
                  .withColumn("veto", match_veto(left, right, cfg.generic_terms)))
 
 
-def hybrid_match(names: DataFrame, cfg: LinkConfig = LinkConfig()) -> DataFrame:
+def hybrid_match(names: DataFrame, cfg: LinkConfig = LinkConfig(),
+                 encoder: Callable[[], object] | None = None) -> DataFrame:
     """At most one fuzzy web key per unmatched registry key.
 
-    Top-k retrieval by trigram cosine, then rescoring with Jaccard, the
+    Top-k retrieval by trigram cosine, or by that of ``encoder``, then rescoring with Jaccard, the
     threshold on the blend and the vetoes; the best survivor wins, a tie
     going to the better rank. Vetoes apply after retrieval, so a vetoed
     candidate still uses one of the k places. Retrieval is cut at the
@@ -133,11 +152,18 @@ def hybrid_match(names: DataFrame, cfg: LinkConfig = LinkConfig()) -> DataFrame:
     every pair.
     """
     floor = semantic_floor(cfg)
-    if floor > 0:
+    if encoder is not None:
+        cands = encoder_knn(names, encoder, cfg)
+    elif floor > 0:
         cands = threshold_knn(names, floor, cfg)
     else:
         cands = trigram_knn(names, cfg)
     scored = score_candidates(cands, cfg)
+    if encoder is not None:
+        # An encoder's vectors are stored as floats, so what they decide is rounded first.
+        scored = scored.withColumn("lexical_score", F.round("lexical_score", SCORE_DECIMALS)).withColumn(
+            "hybrid_score", F.round(hybrid_score("score", "lexical_score", cfg.semantic_weight, cfg.lexical_weight),
+                                    SCORE_DECIMALS))
     survivors = scored.where((F.col("hybrid_score") >= cfg.threshold) & F.col("veto").isNull())
     best = keep_first(
         survivors.select("registry_key", "web_key", "score", "lexical_score", "hybrid_score", "rank"),

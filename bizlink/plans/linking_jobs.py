@@ -7,6 +7,9 @@ the same results in DuckDB SQL.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,20 +39,24 @@ def clean_inputs(spark: SparkSession, root: str, run_ts=config.DEFAULT_RUN_TS,
 
 
 def link_tables(registry: DataFrame, web: DataFrame, cfg: LinkConfig = LinkConfig(),
-                matched_at=config.DEFAULT_RUN_TS, apply_to: str = "first") -> dict[str, DataFrame]:
-    """Exact join, leftover names, fuzzy matches and the unified table.
+                matched_at=config.DEFAULT_RUN_TS, apply_to: str = "first",
+                encoder: Callable[[], object] | None = None) -> dict[str, DataFrame]:
+    """Exact join, leftover names, fuzzy matches, the unified table, and an audit of the fuzzy matches.
 
     The clean inputs and the unified table are checkpointed once, since
     several outputs and reports read them. ``apply_to="all"`` links every
-    business of a fuzzy name key, not only the first.
+    business of a fuzzy name key, not only the first. ``encoder`` gives the
+    model that retrieves fuzzy candidates; without one, trigrams do.
     """
     registry, web = cut_lineage(registry), cut_lineage(web)
     exact = linking.exact_match(registry, web)
     names = linking.unmatched_names(registry, web)
-    hybrid = cut_lineage(linking.hybrid_match(names, cfg))
+    if encoder is not None:
+        cfg = replace(cfg, encoder=encoder().name)
+    hybrid = cut_lineage(linking.hybrid_match(names, cfg, encoder))
     unified = cut_lineage(linking.unify_matches(exact, hybrid, web, matched_at, apply_to))
     return {"registry": registry, "web": web, "exact": exact, "names": names,
-            "hybrid": hybrid, "unified": unified}
+            "hybrid": hybrid, "unified": unified, "audit": linking.hybrid_audit(hybrid, cfg)}
 
 
 # ---- exact join ---------------------------------------------------------------------------
@@ -269,14 +276,19 @@ def unified_links(spark: SparkSession, root: str) -> DataFrame:
 UNIFIED_LINKS_SQL = _UNIFIED_CHAIN + " SELECT * FROM unified"
 
 
-def link_entities(spark: SparkSession, root: str, cfg: LinkConfig = LinkConfig()) -> DataFrame:
+def link_entities(spark: SparkSession, root: str, cfg: LinkConfig = LinkConfig(),
+                  encoder: Callable[[], object] | None = None, limit: int | None = None) -> DataFrame:
     """Link every clean business to the sites of all crawl shards.
 
     Unlike :func:`unified_links`, businesses that share a name key all get its
-    fuzzy match.
+    fuzzy match. ``cfg`` holds the threshold; ``encoder`` retrieves candidates
+    as in :func:`link_tables`; ``limit`` takes only the first businesses by
+    number and the first sites by domain, for a quick run.
     """
     registry, web = clean_inputs(spark, root, max_shards=None)
-    return link_tables(registry, web, cfg, apply_to="all")["unified"]
+    if limit:
+        registry, web = registry.orderBy("abn").limit(limit), web.orderBy("domain").limit(limit)
+    return link_tables(registry, web, cfg, apply_to="all", encoder=encoder)["unified"]
 
 
 LINKED_ENTITIES_SQL = _HYBRID_CHAIN + _unified_cte(", abn") + " SELECT * FROM unified"
