@@ -7,7 +7,15 @@ pushdown reach the scan.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+CRAWL_INDEX_SCHEMA = ("url string, url_host_registered_domain string, url_host_tld string, content_mime_detected string, "
+                      "fetch_status int, fetch_time timestamp_ntz, crawl string, shard int")
 
 # Tables this library reads, with the columns it relies on.
 TABLE_COLUMNS = {
@@ -55,8 +63,30 @@ def read_table(spark: SparkSession, root: str, name: str, skip_unreadable: bool
     return df.select(*cols) if cols else df
 
 
-def read_parquet_set(spark: SparkSession, paths: list[str], first_only: bool = False) -> DataFrame:
-    """Many Parquet files as one table, or only the first; no files is an error."""
-    if not paths:
+def read_parquet_set(spark: SparkSession, paths: list[str], schema: str, first_only: bool = False) -> DataFrame:
+    """Parquet files whose columns differ in order, type or presence, as one table of the given schema.
+
+    ``paths`` are files or folders. Columns are matched by name and cast to the
+    declared type, where a value that doesn't fit stops the job; a column that
+    a file lacks is null there, and further columns are left out. Files of the
+    same columns are read by one scan, so there are as many scans as kinds of
+    file. No files is an error; ``first_only`` reads just the first file.
+    """
+    files = [f for path in paths for f in sorted(spark.read.schema(schema).parquet(path).inputFiles())]
+    if not files:
         raise FileNotFoundError("no input files")
-    return spark.read.parquet(*(paths[:1] if first_only else paths))
+    if first_only:
+        files = files[:1]
+    # Only footers are read here; most of the time goes into waiting for the store.
+    with ThreadPoolExecutor(16) as pool:
+        kinds = list(pool.map(lambda f: spark.read.parquet(f).schema, files))
+    alike: dict[str, list[str]] = {}
+    for file, kind in zip(files, kinds, strict=True):
+        alike.setdefault(kind.json(), []).append(file)
+    wanted = StructType.fromDDL(schema)
+    tables = []
+    for some in alike.values():
+        table = spark.read.parquet(*some)
+        tables.append(table.select(*[
+            (F.col(f.name) if f.name in table.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in wanted]))
+    return reduce(DataFrame.unionAll, tables)
