@@ -90,7 +90,7 @@ def mixed(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), most_repea
         "of", "source_size", "target", "rounds", "below"), "mix")
     base = places if set(documents.columns) <= {"doc_id", "source"} else rows.withColumn("place", place)
     return (base.join(plan, base["source"].eqNullSafe(plan["of"]))
-            .withColumn("times", F.col("rounds") + (F.col("place") < F.col("below")).cast("int"))
+            .withColumn("times", F.least(F.col("rounds") + (F.col("place") < F.col("below")).cast("int"), F.lit(most_repeats)))
             .drop("of", "rounds", "below", "place"))
 
 

@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -21,6 +22,7 @@ from bizlink.llm.repeats import without_repeats
 from bizlink.llm.tokens import encode_documents
 from bizlink.llm.topk import top_inner_products
 from bizlink.llm.toxicity import toxicity_scores, without_toxic
+from bizlink.llm.words import word_hashes
 
 SCHEMA = "doc_id bigint, text string, source string, size string, label string"
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
@@ -179,6 +181,19 @@ def test_mix_comes_near_its_targets(spark, empty):
     assert mixed(empty).count() == 0
 
 
+def test_documents_without_words_are_not_repeated_more_often(spark):
+    rows = spark.createDataFrame([(0, "one two", "a"), (1, "", "a"), (2, None, "a"), (3, "w " * 500, "b")],
+                                 "doc_id bigint, text string, source string")
+    assert {r.doc_id for r in mixed(rows).where("times > 3").collect()} == set()
+
+
+def test_long_words_of_two_letters_do_not_collide():
+    # Such a sequence and its opposite have equal sums of powers modulo 2^64.
+    word = "".join("ab"[bin(i).count("1") % 2] for i in range(4096))
+    hashes, _ = word_hashes(pa.array([word, word.translate(str.maketrans("ab", "ba"))]))
+    assert hashes[0] != hashes[1]
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(2)
     x = rng.integers(-9, 9, (300, 5))
