@@ -29,6 +29,8 @@ from bizlink.sources.tables import read_table
 
 HASHES = 128
 BATCH = 32
+#: Tasks over which the documents of one cluster are dealt.
+DEALS = 16
 SIGNATURE_SCHEMA = ("doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, "
                     "bands array<bigint>, signature binary")
 
@@ -158,53 +160,71 @@ def _sets_of(texts: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     return land(found.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "shingle-sets")
 
 
-def _cross_links(percent: int):
+def _joined_groups(percent: int):
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        """Links between documents of different groups in each cluster of one block pair."""
+        """Pairs of groups joined by similar documents; groups that hang together already give no further pair."""
         found = []
         for _, part in rows.groupby("cluster", sort=False):
-            left, right = part[part["is_left"]], part[~part["is_left"]]
-            if not len(left) or not len(right):
+            is_left = part["is_left"].to_numpy()
+            if is_left.all() or not is_left.any():
                 continue
-            sets = [np.frombuffer(x, np.uint64) for x in right["shingles"]]
+            groups, member = np.unique(part["own"].to_numpy(), return_inverse=True)
+            joined = np.arange(len(groups))
+            right = member[~is_left]
+            sets = [np.frombuffer(x, np.uint64) for x in part["shingles"][~is_left]]
             sizes = np.array([len(x) for x in sets])
             known, codes = np.unique(np.concatenate(sets), return_inverse=True)
             starts = np.concatenate([[0], np.cumsum(sizes[:-1])])
-            ids, groups = right["doc_id"].to_numpy(), right["own"].to_numpy()
-            for x, own, shingles in zip(left["doc_id"], left["own"], left["shingles"], strict=True):
+            for own, shingles in zip(member[is_left], part["shingles"][is_left], strict=True):
+                apart = joined[right] != joined[own]
+                if not apart.any():
+                    continue
                 own_set = np.frombuffer(shingles, np.uint64)
                 at = np.minimum(np.searchsorted(known, own_set), len(known) - 1)
                 held = np.zeros(len(known), np.int32)
                 held[at[known[at] == own_set]] = 1
                 both = np.add.reduceat(held[codes], starts)
-                hit = (100 * both >= percent * (len(own_set) + sizes - both)) & (groups != own)
-                found += [(min(x, y), max(x, y)) for y in ids[hit].tolist()]
+                for other in right[apart & (100 * both >= percent * (len(own_set) + sizes - both))]:
+                    if joined[other] != joined[own]:
+                        joined[joined == joined[other]] = joined[own]
+                        found.append(sorted((int(groups[own]), int(groups[other]))))
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     return run
 
 
+def _fewer_edges(edges: DataFrame) -> DataFrame:
+    """Edges with the same components: all that ``b`` meets is tied to the smallest of them, mostly the same for many."""
+    edges = land(edges, "meetings")
+    least = edges.groupBy("b").agg(F.min("a").alias("least")).withColumn("least", F.least("least", "b"))
+    tied = edges.join(least, "b").select("least", "a").union(least.select("least", "b"))
+    return tied.toDF("a", "b").where("a <> b").distinct()
+
+
 def _links_between_groups(members: DataFrame, labels: DataFrame, single: DataFrame, texts: DataFrame,
                           size: int, percent: int, block: int = 1000) -> DataFrame:
-    """Links that the comparison with each bucket's smallest id could not show.
+    """Pairs of groups to be joined, which the comparison with each bucket's smallest id could not show.
 
     Groups that share a bucket form a cluster. Within it, every document
     outside the largest group is compared with all documents of other groups.
     Clusters are cut into blocks of bounded size, and pairs of blocks are
-    compared in one task each, so only links leave it.
+    compared in one task each, which returns fewer pairs than it has groups.
     """
     grouped = members.join(labels, F.col("doc_id") == F.col("id"), "left").select(
         "doc_id", "low", "bucket", F.coalesce("component", "doc_id").alias("own"))
     lows = grouped.where("doc_id = low").select("bucket", F.col("own").alias("a"))
-    clusters = connected_components(grouped.join(lows, "bucket").where("a <> own")
-                                    .select("a", F.col("own").alias("b")).distinct())
+    meetings = grouped.join(lows, "bucket").where("a <> own").select("a", F.col("own").alias("b")).distinct()
+    clusters = connected_components(_fewer_edges(meetings))
     rows = (grouped.select("doc_id", "own").distinct().join(clusters, F.col("own") == F.col("id"))
             .select("doc_id", "own", F.col("component").alias("cluster")))
     sizes = rows.groupBy("cluster", "own").agg(F.count("*").alias("n")).groupBy("cluster").agg(
         F.max_by("own", F.struct("n", "own")).alias("main"), F.sum("n").alias("n"), F.max("n").alias("largest"))
     # Two documents that share a bucket have already been compared with each other.
     sizes = sizes.where("n > 2")
-    rows = land(rows.join(sizes, "cluster"), "clusters")
+    # Each cluster's sizes are copied for several tasks, so that a large cluster isn't joined by one.
+    sizes = sizes.withColumn("deal", F.explode(F.sequence(F.lit(0), F.lit(DEALS - 1))))
+    rows = rows.withColumn("deal", F.pmod(F.hash("doc_id"), F.lit(DEALS))).join(sizes, ["cluster", "deal"])
+    rows = land(rows, "clusters")
     shares = max(1, rows.count() // block)
     full = _sets_of(texts, rows.select("doc_id"), size)
     rows = rows.join(full, "doc_id").withColumn("part", F.pmod(F.hash("cluster"), F.lit(shares)))
@@ -222,8 +242,8 @@ def _links_between_groups(members: DataFrame, labels: DataFrame, single: DataFra
             .select(*columns, F.lit(True).alias("is_left"), "i", F.explode(every).alias("j")))
     right = (rows.withColumn("j", placed("n"))
              .select(*columns, F.lit(False).alias("is_left"), F.explode(others).alias("i"), "j"))
-    found = left.unionByName(right).groupBy("part", "i", "j").applyInPandas(_cross_links(percent), "a bigint, b bigint")
-    return land(found.distinct(), "links")
+    found = left.unionByName(right).groupBy("part", "i", "j").applyInPandas(_joined_groups(percent), "a bigint, b bigint")
+    return land(found.distinct(), "joined-groups")
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80,
@@ -260,7 +280,10 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
 
     more = _links_between_groups(members, labels, single, texts, shingle_words, percent)
     if not more.isEmpty():
-        labels = connected_components(links.union(more))
+        further = connected_components(more).withColumnsRenamed({"id": "own", "component": "joined"})
+        labels = (labels.join(further, F.col("component") == F.col("own"), "left")
+                  .select("id", F.coalesce("joined", "component").alias("component"))
+                  .union(further.join(labels, F.col("own") == F.col("id"), "left_anti").select("own", "joined")))
 
     groups = (sets.join(labels, F.col("first") == F.col("id"), "left")
               .where("copies > 1 or component is not null")
