@@ -88,10 +88,14 @@ def mixed(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), most_repea
     cuts = _thresholds(places, targets)
     plan = land(targets.join(cuts, F.col("source").eqNullSafe(F.col("of"))).select(
         "of", "source_size", "target", "rounds", "below"), "mix")
-    base = places if set(documents.columns) <= {"doc_id", "source"} else rows.withColumn("place", place)
-    return (base.join(plan, base["source"].eqNullSafe(plan["of"]))
-            .withColumn("times", F.least(F.col("rounds") + (F.col("place") < F.col("below")).cast("int"), F.lit(most_repeats)))
-            .drop("of", "rounds", "below", "place"))
+    # The row travels as one value, so that its columns can have any name.
+    if set(documents.columns) <= {"doc_id", "source"}:
+        base = places.select(F.struct("doc_id", "source", "size").alias("row"), "place")
+    else:
+        base = rows.select(F.struct("*").alias("row"), place.alias("place"))
+    times = F.least(F.col("rounds") + (F.col("place") < F.col("below")).cast("int"), F.lit(most_repeats))
+    return (base.join(plan, F.col("row.source").eqNullSafe(F.col("of")))
+            .select("row.*", "source_size", "target", times.alias("times")))
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

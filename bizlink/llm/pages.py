@@ -14,10 +14,14 @@ option p pre search section select summary table tbody td tfoot th thead title t
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is no text of the page.
 HIDDEN_TAGS = frozenset("script style template noscript title textarea svg math object iframe canvas".split())
+#: Elements that a slash at the end of their tag closes; in all others it means nothing if an end tag follows.
+FOREIGN_TAGS = frozenset(["svg", "math"])
 #: Elements that end an open paragraph or item of the same kind.
 CLOSED_BY_NEXT = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>?""", re.S)
+#: Quotes hold a value together only right after its equals sign.
+VALUE = r"""=\s*(?:"[^"]*"|'[^']*'|[^\s>"'][^\s>]*)?"""
+TAG = re.compile(rf"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|{VALUE})*+)>|<[!?/][^>]*>?", re.S)
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 PART = re.compile(r"[a-z]+")
 
@@ -79,8 +83,8 @@ def text_blocks(page: str) -> list[Block]:
                 keep = len(names) - 1 - names[::-1].index(tag)
                 del names[keep:], labels[keep:]
         elif tag in HIDDEN_TAGS:
-            if not attributes.endswith("/"):
-                close = re.compile(f"</{re.escape(tag)}[^>]*>", re.I).search(page, at)
+            close = re.compile(f"</{re.escape(tag)}[^>]*>", re.I).search(page, at)
+            if not attributes.endswith("/") or (close and tag not in FOREIGN_TAGS):
                 at = close.end() if close else len(page)
         elif tag not in VOID_TAGS:
             if tag in CLOSED_BY_NEXT and tag in names:

@@ -53,7 +53,7 @@ class BoxTree:
 
 def _as_matrix(vectors: pd.Series, width: int) -> np.ndarray:
     """Rows as whole numbers, shorter ones filled with zeros; floats only while they stay exact."""
-    out = np.zeros((len(vectors), width), np.int64)
+    out = np.zeros((len(vectors), max(width, 1)), np.int64)
     for i, v in enumerate(vectors):
         out[i, :len(v)] = v
     return out

@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
@@ -17,7 +18,8 @@ from bizlink.llm.extraction import extract_main_text
 from bizlink.llm.language import identify_languages
 from bizlink.llm.licences import licence_notices
 from bizlink.llm.mixing import mixed
-from bizlink.llm.neardup import near_duplicates
+from bizlink.llm.neardup import _joined_groups, near_duplicates
+from bizlink.llm.pages import text_blocks
 from bizlink.llm.repeats import without_repeats
 from bizlink.llm.tokens import encode_documents
 from bizlink.llm.topk import top_inner_products
@@ -248,3 +250,33 @@ def test_article_text_without_furniture(spark):
     found = {r.page_id: (r.text, r.n_chars) for r in extract_main_text(rows).collect()}
     text = "A title First & best part. Second part of it."
     assert found == {1: (text, len(text)), 2: ("", 0), 3: ("", 0)}
+
+
+@pytest.mark.parametrize("page, texts", [
+    ("<p>a <img alt=it's src=x> b</p><p>don't</p>", ["a b", "don't"]),
+    ("<script src=/a/>var x;</script><p>c</p>", ["c"]),
+    ("<p>a<svg/>b</p><p title=\"x>y\">c</p>", ["ab", "c"]),
+    ("<a href=?q=\"z>e</a>", ["e"]),
+])
+def test_tags_end_where_a_browser_ends_them(page, texts):
+    assert [b.text for b in text_blocks(page)] == texts
+
+
+def test_mix_keeps_columns_of_any_name(spark):
+    names = ["rounds", "below", "of", "place"]
+    rows = spark.createDataFrame([(i, "a", "one two", 1, 2, 3, 4) for i in range(5)],
+                                 ["doc_id", "source", "text", *names])
+    assert [tuple(r) for r in mixed(rows).select(*names).distinct().collect()] == [(1, 2, 3, 4)]
+
+
+def test_top_k_of_vectors_without_components(spark):
+    rows = spark.createDataFrame([(i, []) for i in range(100)], "vec_id bigint, v array<bigint>")
+    found = top_inner_products(rows, rows.where("vec_id = 0"), k=3).collect()
+    assert sorted((r["vec_id"], r["score"]) for r in found) == [(1, 0), (2, 0), (3, 0)]
+
+
+def test_similar_groups_are_joined_by_fewer_pairs_than_groups():
+    one = np.arange(20, dtype=np.uint64).tobytes()
+    rows = pd.DataFrame([(1, i, i, one, side) for i in range(300) for side in (True, False)],
+                        columns=["cluster", "doc_id", "own", "shingles", "is_left"])
+    assert len(_joined_groups(80)(rows)) == 299
