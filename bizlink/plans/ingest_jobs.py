@@ -28,18 +28,30 @@ REPORT_COLUMNS = ["total_rows", "distinct_abns", "active", "cancelled", "earlies
 
 # ---- register archives ----------------------------------------------------------------------
 
+def land_register(members: DataFrame, path: str, rows_per_file: int = 100_000) -> tuple[DataFrame, DataFrame]:
+    """Records and malformed members (archive, member) of the register archives, as landed under ``path``.
+
+    Every member is parsed once: records and failures go into folders of
+    their own in the same write, and whoever counts or lists them later reads
+    only those files.
+    """
+    rows = X.records_and_failures(members)
+    files.write_batched(rows, path, rows_per_file, partition_by=["malformed"])
+    stored = members.sparkSession.read.schema(rows.schema).parquet(path)
+    return (stored.where(~F.col("malformed")).select(*X.RECORD_COLUMNS),
+            stored.where("malformed").select("archive", "member"))
+
+
 def extract_registry(spark: SparkSession, root: str, rows_per_file: int = 100_000) -> DataFrame:
     """Every record of the well-formed XML members as flat text, landed in bounded files.
 
     Members that are not well-formed are skipped and logged (see
     :func:`read_tolerant` for their list).
     """
-    members = read_table(spark, root, "abr_xml")
-    X.log_failed(X.failed_members(members))
-    records = X.extract_records(members, skip_bad=True)
     out = new_output_dir(spark, "registry_raw")
-    files.write_batched(records, out, rows_per_file)
-    return spark.read.parquet(out).select(*X.RECORD_COLUMNS)
+    records, failed = land_register(read_table(spark, root, "abr_xml"), out, rows_per_file)
+    X.log_failed(failed)
+    return records
 
 
 def read_tolerant(spark: SparkSession, root: str, skip_bad: bool = True) -> DataFrame:

@@ -125,6 +125,19 @@ def extract_records(members: DataFrame, skip_bad: bool = False) -> DataFrame:
     return _flatten(good)
 
 
+def records_and_failures(members: DataFrame) -> DataFrame:
+    """Records of the well-formed members and one row for each malformed one, from a single parse.
+
+    ``malformed`` tells them apart; such a row holds only archive and member.
+    """
+    records = F.when(~F.col("failed"), F.col("records"))
+    rows = parse_members(members).select("archive", "member", F.col("failed").alias("malformed"),
+                                         F.posexplode_outer(records).alias("position", "rec"))
+    return (rows.where("malformed or position is not null")
+                .select("archive", "member", F.col("position").cast("int").alias("position"),
+                        *_record_columns(F.col("rec")), "malformed"))
+
+
 def read_register_files(spark: SparkSession, paths: str | list[str], skip_bad: bool = False) -> DataFrame:
     """Flat text records of register XML files read where they are stored.
 

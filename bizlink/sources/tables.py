@@ -37,16 +37,17 @@ TABLE_COLUMNS = {
 }
 
 
-def table_path(root: str, name: str) -> str:
-    """Location of table ``name`` under ``root``: ``name.parquet`` if present, else ``name``.
-
-    Spark's own file system looks, so any store that Spark reads will do.
-    """
-    root = root.rstrip("/")
+def path_exists(path: str) -> bool:
+    """Whether a file or folder is there. Spark's own file system looks, so any store that Spark reads will do."""
     context = SparkSession.active().sparkContext
-    path = context._jvm.org.apache.hadoop.fs.Path(f"{root}/{name}.parquet")
-    found = path.getFileSystem(context._jsc.hadoopConfiguration()).exists(path)
-    return f"{root}/{name}.parquet" if found else f"{root}/{name}"
+    found = context._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(context._jsc.hadoopConfiguration()).exists(found)
+
+
+def table_path(root: str, name: str) -> str:
+    """Location of table ``name`` under ``root``: ``name.parquet`` if present, else ``name``."""
+    path = f"{root.rstrip('/')}/{name}"
+    return f"{path}.parquet" if path_exists(f"{path}.parquet") else path
 
 
 def read_table(spark: SparkSession, root: str, name: str, skip_unreadable: bool = False) -> DataFrame:
