@@ -75,6 +75,16 @@ class HashedTrigramEncoder:
         return np.where(norms > 0, out / np.where(norms > 0, norms, 1.0), out)
 
 
+class CharacterCountEncoder:
+    """Counts a name's characters by their code points modulo ``dim``; stands in for the model it is named after."""
+
+    def __init__(self, name: str = "name-encoder-small-v1", dim: int = 32):
+        self.name, self.dim = name, dim
+
+    def encode(self, texts: list[str]) -> np.ndarray:
+        return np.stack([np.bincount([ord(c) % self.dim for c in t], minlength=self.dim) for t in texts]).astype(float)
+
+
 _ENCODERS: dict[str, object] = {}
 
 
@@ -106,19 +116,28 @@ def embed_names(names: DataFrame, encoder_factory: Callable[[], object], col: st
     return distinct.select(F.lit(model_name).alias("model"), "name", encode("name").alias("vector"))
 
 
+def _usable(vector: str, dim: int):
+    """Whether a stored vector has ``dim`` finite numbers that are not all zero."""
+    finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return F.coalesce((F.size(vector) == dim) & finite & F.exists(vector, lambda x: x != 0), F.lit(False))
+
+
 def embed_cached(names: DataFrame, cache: DataFrame, encoder_factory: Callable[[], object],
                  col: str = "name") -> DataFrame:
-    """Reuse cached vectors of the same model; encode only names not in the cache.
+    """Unit vectors of the distinct names: stored ones of the same model, the encoder's for all others.
 
-    A name cached with several vectors takes the smallest one, so the result
-    has one vector per name. ``source`` tells cached from newly encoded rows.
+    Null and empty names are left out. A stored vector counts if it has as
+    many numbers as the encoder gives, all finite and not all zero; of several
+    the smallest counts. ``cached`` tells the stored ones from the new.
     """
-    model_name = encoder_factory().name
-    wanted = names.select(F.col(col).alias("name")).where(F.col("name").isNotNull()).distinct()
-    cached = (cache.where((F.col("model") == model_name) & F.col("vector").isNotNull())
+    encoder = encoder_factory()
+    wanted = names.select(F.col(col).alias("name")).where("name <> ''").distinct()
+    stored = (cache.where((F.col("model") == encoder.name) & _usable("vector", encoder.dim))
                    .groupBy("name").agg(F.min("vector").alias("vector")))
-    hits = wanted.join(cached, "name").select(F.lit(model_name).alias("model"), "name", "vector",
-                                              F.lit("cache").alias("source"))
-    missing = wanted.join(cached.select("name"), "name", "left_anti")
-    fresh = embed_names(missing, encoder_factory).withColumn("source", F.lit("encoded"))
+    norm = vector_norm("vector")
+    hits = wanted.join(stored, "name").withColumn("norm", norm).select(
+        "name", F.lit(encoder.name).alias("model"), F.lit(True).alias("cached"),
+        F.transform("vector", lambda x: (x.cast("double") / F.col("norm")).cast("float")).alias("vector"))
+    missing = wanted.join(stored, "name", "left_anti")
+    fresh = embed_names(missing, encoder_factory).select("name", "model", F.lit(False).alias("cached"), "vector")
     return hits.unionByName(fresh)
