@@ -3,11 +3,13 @@
 Every window of 50 bytes belongs to the smallest hashed run of 20 bytes inside
 it, its anchor. Neighbouring windows with one anchor form a slice, and equal
 windows lie in slices of equal anchors wherever they occur, so anchors deal the
-work to tasks. Anchors of one document only are left out early. Equal slices
-are merged, with their smallest doc_id. Of the different slices of one anchor,
-those that may share a window go through a suffix array, where equal windows
-stand side by side. At the edge of a common passage, one anchor can have a slice
-from every document; the windows of such an anchor are dealt out one by one.
+work to tasks. Whole copies of earlier texts and anchors of one document only
+are left out early. Slices travel as hashes; equal ones are settled by their
+smallest doc_id. Only where one anchor has different slices do their bytes
+follow: those that may share a window go through a suffix array, where equal
+windows stand side by side. At the edge of a common passage, one anchor can have
+a slice from every document; the windows of such an anchor are dealt out one by
+one.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizlink.llm.bitfilter import bit_table, may_hold
+from bizlink.llm.bitfilter import bit_table, bits_for, may_hold
 from bizlink.llm.suffixes import suffix_array
 from bizlink.llm.tables import land, sliced
 from bizlink.llm.words import _powers, mix, raw_bytes
@@ -29,24 +31,32 @@ from bizlink.sources.tables import read_table
 
 WINDOW, ANCHOR = 50, 20
 #: Different slices that one anchor may bring into a suffix array, and about how many share an array.
-MOST, SHARE = 1000, 50_000
-CHUNK, PLACE = 1 << 20, np.uint64((1 << 21) - 1)
+MOST, SHARE = 1000, 20_000
+#: Bytes hashed at once, which stay in a processor's cache, and bytes of text whose anchors are counted together.
+CHUNK, COUNTED = 1 << 16, 1 << 26
+PLACE, LOW_WORD = np.uint64((1 << 17) - 1), np.uint64((1 << 32) - 1)
 
 
-def _run_hashes(part: np.ndarray, length: int) -> np.ndarray:
-    """Hash of the ``length`` bytes that start at each place of at most ``CHUNK`` and a window."""
-    power, inverse = _powers(1 << 21)
+def _sums(part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Prefix sums from which the hash of any run follows, and the factor of each start."""
+    power, inverse = _powers(1 << 17)
     sums = np.zeros(len(part) + 1, np.uint64)
     np.cumsum((part.astype(np.uint64) + np.uint64(1)) * power[:len(part)], out=sums[1:])
-    return mix((sums[length:] - sums[:-length]) * inverse[:len(part) - length + 1])
+    return sums, inverse
+
+
+def _run_hashes(sums: np.ndarray, inverse: np.ndarray, length: int) -> np.ndarray:
+    """Hash of the ``length`` bytes that start at each place."""
+    return mix((sums[length:] - sums[:-length]) * inverse[:len(sums) - length])
 
 
 def _slices(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Anchor hash, first byte and end of every slice of the texts between the offsets."""
+    """Anchor hash, own hash, first byte and end of every slice of the texts between the offsets."""
     found: list[tuple[np.ndarray, ...]] = []
     for at in range(0, len(data) - WINDOW + 1, CHUNK):
         part = data[at:at + CHUNK + WINDOW - 1]
-        hashes = _run_hashes(part, ANCHOR)
+        sums, inverse = _sums(part)
+        hashes = _run_hashes(sums, inverse, ANCHOR)
         least = (hashes & ~PLACE) | np.arange(len(hashes), dtype=np.uint64)
         for step in (1, 2, 4, 8, 15):
             least = np.minimum(least[:-step], least[step:])
@@ -60,43 +70,89 @@ def _slices(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         edge = np.ones(len(anchor) + 1, bool)
         edge[1:-1] = (anchor[1:] != anchor[:-1]) | ~inside[1:] | ~inside[:-1]
         starts = np.flatnonzero(edge[:-1] & inside)
-        lasts = np.flatnonzero(edge[1:] & inside)
-        found.append((hashes[anchor[starts]], starts + at, lasts + at + WINDOW))
+        ends_here = np.flatnonzero(edge[1:] & inside) + WINDOW
+        own = mix((sums[ends_here] - sums[starts]) * inverse[starts])
+        found.append((hashes[anchor[starts]], own, starts + at, ends_here + at))
     return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else (
-        np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))
+        np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))
 
 
-def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each anchor once per document, at most twice per batch."""
+def _batch_slices(batches: Iterator[pa.RecordBatch], kept) -> Iterator[tuple]:
+    """Bytes, slices and the rows they lie in, of documents that may be in the ``kept`` table."""
     for batch in sliced(batches):
-        data, offsets = raw_bytes(batch.column(1))
-        keys, starts, _ = _slices(data, offsets)
-        rows = np.searchsorted(offsets, starts, "right")
-        order = np.lexsort((rows, keys))
-        keys, rows = keys[order], rows[order]
-        new = np.ones(len(keys), bool)
-        new[1:] = keys[1:] != keys[:-1]
-        other = np.zeros(len(keys), bool)
-        other[1:] = ~new[1:] & (rows[1:] != rows[:-1])
-        both = np.concatenate([keys[new], np.unique(keys[other])])
-        yield pa.RecordBatch.from_arrays([pa.array(both.view(np.int64))], names=["key"])
-
-
-def _shared_slices(shared):
+        batch = batch.take(pa.array(may_hold(kept.value, batch.column("id_key").to_numpy().view(np.uint64))))
+        data, offsets = raw_bytes(batch.column("text"))
+        keys, own, starts, ends = _slices(data, offsets)
+        yield batch.column("doc_id").to_numpy(), data, offsets, keys, own, starts, ends
+
+
+def _codes(keys: np.ndarray, parts: int) -> np.ndarray:
+    """Part number and 32 further bits of each anchor hash; a clash only lets a slice through."""
+    return ((keys >> np.uint64(32)) % np.uint64(parts) << np.uint64(32)) | keys & LOW_WORD
+
+
+def _packed_anchors(kept, parts: int):
+    """Each anchor once per batch, or twice if several of its documents have it, packed by part."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.zeros(0, np.uint64)]
+            for _, _, offsets, keys, _, starts, _ in _batch_slices(iter([batch]), kept):
+                codes, rows = _codes(keys, parts), np.searchsorted(offsets, starts, "right")
+                order = np.lexsort((rows, codes))
+                codes, rows = codes[order], rows[order]
+                new = np.ones(len(codes), bool)
+                new[1:] = codes[1:] != codes[:-1]
+                other = np.zeros(len(codes), bool)
+                other[1:] = ~new[1:] & (rows[1:] != rows[:-1])
+                found += [codes[new], np.unique(codes[other])]
+            codes = np.sort(np.concatenate(found))
+            again = np.zeros(len(codes), bool)
+            again[2:] = codes[2:] == codes[:-2]
+            codes = codes[~again]
+            part, at = np.unique(codes >> np.uint64(32), return_index=True)
+            packed = [x.astype("<u4").tobytes() for x in np.split(codes & LOW_WORD, at[1:])] if len(part) else []
+            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int64)), pa.array(packed, pa.binary())],
+                                             names=["part", "packed"])
+
+    return run
+
+
+def _repeated_anchors(rows: pa.Table) -> pa.Table:
+    """Keys of the anchors that occur twice in one part."""
+    low = np.sort(np.frombuffer(b"".join(rows["packed"].to_pylist()), "<u4")).astype(np.uint64)
+    codes = np.unique(low[1:][low[1:] == low[:-1]]) | np.uint64(rows["part"][0].as_py()) << np.uint64(32)
+    return pa.table({"key": pa.array(mix(codes).view(np.int64))})
+
+
+def _shared_slices(kept, shared, parts: int):
+    """Hashes and places of the slices whose anchors may occur in several documents."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
-            data, offsets = raw_bytes(batch.column(1))
-            keys, starts, ends = _slices(data, offsets)
-            kept = may_hold(shared.value, keys)
-            keys, starts, ends = keys[kept], starts[kept], ends[kept]
-            rows = np.searchsorted(offsets, starts, "right") - 1
-            edges = np.concatenate([[0], np.cumsum(ends - starts)])
-            held = data[np.repeat(starts - edges[:-1], ends - starts) + np.arange(edges[-1])]
-            text = pa.Array.from_buffers(pa.binary(), len(keys), [
-                None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(held.tobytes())])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys.view(np.int64)), batch.column(0).take(pa.array(rows)),
-                 pa.array(starts - offsets[rows]), text], names=["key", "doc_id", "start", "slice"])
+        for doc_ids, _, offsets, keys, own, starts, ends in _batch_slices(batches, kept):
+            held = may_hold(shared.value, mix(_codes(keys, parts)))
+            rows = np.searchsorted(offsets, starts[held], "right") - 1
+            yield pa.RecordBatch.from_arrays([
+                pa.array(keys[held].view(np.int64)), pa.array(own[held].view(np.int64)), pa.array(doc_ids[rows]),
+                pa.array(starts[held] - offsets[rows]), pa.array((ends - starts)[held].astype(np.int32))],
+                names=["key", "own", "doc_id", "start", "size"])
+
+    return run
+
+
+def _slice_bytes(kept, wanted):
+    """Bytes of the slices with wanted anchors; equal slices once per batch, with the smallest doc_id."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for doc_ids, data, offsets, keys, own, starts, ends in _batch_slices(batches, kept):
+            held = may_hold(wanted.value, keys)
+            first = doc_ids[np.searchsorted(offsets, starts[held], "right") - 1]
+            order = np.lexsort((first, own[held], keys[held]))
+            held, first = held[order], first[order]
+            new = np.ones(len(held), bool)
+            new[1:] = (keys[held[1:]] != keys[held[:-1]]) | (own[held[1:]] != own[held[:-1]])
+            held, first = held[new], first[new]
+            text = [data[a:b].tobytes() for a, b in zip(starts[held].tolist(), ends[held].tolist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([
+                pa.array(keys[held].view(np.int64)), pa.array(own[held].view(np.int64)), pa.array(first),
+                pa.array(text, pa.binary())], names=["key", "own", "first", "slice"])
 
     return run
 
@@ -105,7 +161,7 @@ def _may_repeat(slices: list[bytes]) -> np.ndarray:
     """Whether each slice has a window whose hash occurs again; the others share no more than an anchor."""
     data = np.frombuffer(b"".join(slices), np.uint8)
     of = np.repeat(np.arange(len(slices)), [len(s) for s in slices])
-    hashes = np.concatenate([_run_hashes(data[at:at + CHUNK + WINDOW - 1], WINDOW)
+    hashes = np.concatenate([_run_hashes(*_sums(data[at:at + CHUNK + WINDOW - 1]), WINDOW)
                              for at in range(0, len(data) - WINDOW + 1, CHUNK)])
     inside = np.flatnonzero(of[:len(hashes)] == of[WINDOW - 1:])
     order = inside[np.argsort(hashes[inside])]
@@ -117,7 +173,8 @@ def _may_repeat(slices: list[bytes]) -> np.ndarray:
 
 
 def _earlier_windows(rows: pd.DataFrame) -> pd.DataFrame:
-    """For each slice, the stretches whose windows also start in slices of smaller doc_ids."""
+    """The stretches of slices whose windows also start in slices of smaller doc_ids."""
+    rows = rows.sort_values("first").drop_duplicates(["key", "own"], ignore_index=True)
     several = rows["key"].duplicated(keep=False).to_numpy(copy=True)
     if several.any():
         several[several] = _may_repeat(rows["slice"][several].tolist())
@@ -144,18 +201,29 @@ def _earlier_windows(rows: pd.DataFrame) -> pd.DataFrame:
         for run in np.split(earlier, breaks) if len(earlier) else []:
             k = of[run[0]]
             out[places[k]].append({"a": int(run[0] - begin[k]), "b": int(run[-1] - begin[k]) + WINDOW})
-    return pd.DataFrame({"key": rows["key"], "own": rows["own"], "first": rows["first"], "earlier": out})
+    found = pd.DataFrame({"key": rows["key"], "own": rows["own"], "earlier": out})
+    return found[[len(x) > 0 for x in out]]
 
 
 def _earlier_common_windows(slices: DataFrame) -> DataFrame:
     """Like ``_earlier_windows``, without a task that needs all slices of an anchor."""
+    slices = slices.groupBy("key", "own").agg(F.min("first").alias("first"), F.first("slice").alias("slice"))
     windows = (slices.select("key", "own", "first", "slice", F.explode(F.sequence(F.lit(0), F.length("slice") - WINDOW)).alias("a"))
                .select("key", "own", "first", "a", F.xxhash64(F.substring("slice", F.col("a") + 1, F.lit(WINDOW))).alias("window")))
     least = (windows.groupBy("key", "window").agg(F.min("first").alias("least"), F.max("first").alias("last"))
              .where("least < last").drop("last"))
     span = F.struct("a", (F.col("a") + WINDOW).alias("b"))
-    return (windows.join(least, ["key", "window"], "left").groupBy("key", "own", "first")
-            .agg(F.collect_list(F.when(F.col("least") < F.col("first"), span)).alias("earlier")))
+    return (windows.join(least, ["key", "window"]).where(F.col("least") < F.col("first"))
+            .groupBy("key", "own").agg(F.collect_list(span).alias("earlier")))
+
+
+def _whole_copies(ids: DataFrame) -> DataFrame:
+    """Documents whose every text also stands in a document with a smaller doc_id."""
+    first = (ids.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+             .where("first < last").drop("last"))
+    return (ids.join(first, "digest", "left").groupBy("doc_id")
+            .agg(F.min(F.coalesce(F.col("first") < F.col("doc_id"), F.lit(False))).alias("copy"),
+                 F.max("n").alias("n")))
 
 
 def _without(spans) -> tuple[np.ndarray, np.ndarray]:
@@ -193,26 +261,39 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     Rows that repeat a doc_id count as one document. Other columns are ignored.
     """
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    known = texts.where("doc_id is not null")
     spark = documents.sparkSession
-    repeated = land(known.mapInArrow(_anchors, "key bigint").groupBy("key").count().where("count > 1")
-                    .select("key"), "repeated-anchors")
-    shared = spark.sparkContext.broadcast(bit_table(repeated))
-    slices = known.mapInArrow(_shared_slices(shared), "key bigint, doc_id bigint, start bigint, slice binary")
-    slices = land(slices.withColumn("own", F.xxhash64("slice")), "slices")
-    merged = slices.groupBy("key", "own").agg(F.min("doc_id").alias("first"), F.first("slice").alias("slice"))
-    merged = land(merged, "merged-slices")
-    common = land(merged.groupBy("key").count().where(F.col("count") > MOST).select("key"), "common-anchors")
-    shares = max(1, merged.count() // SHARE)
-    earlier = merged.join(common, "key", "left_anti").groupBy(F.pmod(F.hash("key"), F.lit(shares))).applyInPandas(
-        _earlier_windows, "key bigint, own bigint, first bigint, earlier array<struct<a:int,b:int>>")
-    earlier = earlier.unionByName(_earlier_common_windows(merged.join(common, "key", "left_semi")))
-    whole = F.array(F.struct(F.lit(0).alias("a"), F.length("slice").alias("b")))
-    places = slices.select("key", "own", "doc_id", "start", whole.alias("whole")).join(earlier, ["key", "own"])
-    spans = (places.select("doc_id", "start", F.explode(F.when(F.col("doc_id") > F.col("first"), F.col("whole"))
-                                                        .otherwise(F.col("earlier"))).alias("s"))
-             .groupBy("doc_id").agg(F.collect_list(F.struct((F.col("start") + F.col("s.a")).alias("a"),
-                                                            (F.col("start") + F.col("s.b")).alias("b"))).alias("spans")))
+
+    def table(keys: DataFrame):
+        return spark.sparkContext.broadcast(bit_table(keys, bits_for(keys.count())))
+
+    known = texts.where("doc_id is not null").withColumn("id_key", F.xxhash64("doc_id"))
+    ids = known.select("doc_id", F.sha2("text", 256).alias("digest"), F.octet_length("text").alias("n")).where(F.col("n") >= WINDOW)
+    ids = land(_whole_copies(ids), "text-copies")
+    kept = table(ids.where("not copy").select(F.xxhash64("doc_id").alias("key")))
+    parts = 1 + (ids.where("not copy").agg(F.sum("n")).first()[0] or 0) // COUNTED
+    repeated = land(known.mapInArrow(_packed_anchors(kept, parts), "part bigint, packed binary")
+                    .groupBy("part").applyInArrow(_repeated_anchors, "key bigint"), "repeated-anchors")
+    slices = land(known.mapInArrow(_shared_slices(kept, table(repeated), parts),
+                                   "key bigint, own bigint, doc_id bigint, start bigint, size int"), "slices")
+    merged = land(slices.groupBy("key", "own").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")),
+                  "merged-slices")
+    several = land(merged.groupBy("key").count().where("count > 1"), "anchors-of-several-slices")
+    shares = 1 + (several.agg(F.sum("count")).first()[0] or 0) // SHARE
+    held = land(known.mapInArrow(_slice_bytes(kept, table(several.select("key"))),
+                                 "key bigint, own bigint, first bigint, slice binary"), "slice-bytes")
+    common = several.where(F.col("count") > MOST).select("key")
+    earlier = held.join(common, "key", "left_anti").groupBy(F.pmod(F.hash("key"), F.lit(shares))).applyInPandas(
+        _earlier_windows, "key bigint, own bigint, earlier array<struct<a:int,b:int>>")
+    earlier = earlier.unionByName(_earlier_common_windows(held.join(common, "key", "left_semi")))
+    settled = land(merged.join(earlier, ["key", "own"], "left").where("first < last or earlier is not null").drop("last"),
+                   "settled-slices")
+    whole = F.array(F.struct(F.lit(0).alias("a"), F.col("size").alias("b")))
+    spans = (slices.join(settled, ["key", "own"])
+             .select("doc_id", "start", F.explode(F.when(F.col("doc_id") > F.col("first"), whole)
+                                                  .otherwise(F.col("earlier"))).alias("s"))
+             .select("doc_id", (F.col("start") + F.col("s.a")).alias("a"), (F.col("start") + F.col("s.b")).alias("b"))
+             .unionByName(ids.where("copy").select("doc_id", F.lit(0).cast("bigint").alias("a"), F.col("n").cast("bigint").alias("b")))
+             .groupBy("doc_id").agg(F.collect_list(F.struct("a", "b")).alias("spans")))
     return texts.join(land(spans, "repeated-spans"), "doc_id", "left").mapInArrow(
         _cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary")
 

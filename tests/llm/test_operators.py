@@ -80,16 +80,28 @@ def _without_repeats(texts):
             if first.setdefault(data[k:k + 50], i) < i:
                 gone[k:k + 50] = [True] * 50
         kept = bytes(b for b, g in zip(data, gone, strict=True) if not g)
-        wanted[i] = (len(data), sum(gone), hashlib.sha256(kept).hexdigest())
+        spans = sum(g and not before for g, before in zip(gone, [False, *gone], strict=False))
+        wanted[i] = (len(data), sum(gone), spans, hashlib.sha256(kept).hexdigest())
     return wanted
 
 
+def _found_repeats(documents):
+    return {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in without_repeats(documents).collect()}
+
+
 def test_repeats_equal_brute_force(documents, empty):
-    found = {r.doc_id: (r.n_bytes, r.n_removed, r.kept_sha256) for r in without_repeats(documents).collect()}
-    assert found == _without_repeats(_texts())
+    assert _found_repeats(documents) == _without_repeats(_texts())
     assert without_repeats(empty).count() == 0
 
 
+def test_repeats_in_a_text_over_a_megabyte(spark):
+    rng = random.Random(8)
+    long = _words(rng, 180_000)
+    texts = [long[500_000:500_900], long, "x" + long[65_000:66_000] + "y", long[-70:], long[:49], "ab" * 40, "ba" * 40]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert _found_repeats(rows) == _without_repeats(texts)
+
+
 def test_passage_of_very_many_documents_needs_no_large_suffix_array(spark, monkeypatch):
     rng = random.Random(3)
     passage = _words(rng, 20)
@@ -103,8 +115,7 @@ def test_passage_of_very_many_documents_needs_no_large_suffix_array(spark, monke
 
     monkeypatch.setattr(repeats, "_earlier_windows", watched)
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
-    found = {r.doc_id: (r.n_bytes, r.n_removed, r.kept_sha256) for r in without_repeats(rows).collect()}
-    assert found == _without_repeats(texts)
+    assert _found_repeats(rows) == _without_repeats(texts)
 
 
 @pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs the tokenizer files")
