@@ -91,11 +91,22 @@ def _codes(keys: np.ndarray, parts: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) % np.uint64(parts) << np.uint64(32)) | keys & LOW_WORD
 
 
+def _packed(found: list[np.ndarray]) -> pa.RecordBatch:
+    """Codes by part, none more than twice."""
+    codes = np.sort(np.concatenate([np.zeros(0, np.uint64), *found]))
+    again = np.zeros(len(codes), bool)
+    again[2:] = codes[2:] == codes[:-2]
+    codes = codes[~again]
+    part, at = np.unique(codes >> np.uint64(32), return_index=True)
+    packed = [x.astype("<u4").tobytes() for x in np.split(codes & LOW_WORD, at[1:])] if len(part) else []
+    return pa.RecordBatch.from_arrays([pa.array(part.astype(np.int64)), pa.array(packed, pa.binary())], names=["part", "packed"])
+
+
 def _packed_anchors(kept, parts: int):
-    """Each anchor once per batch, or twice if several of its documents have it, packed by part."""
+    """Each anchor once per batch, or twice if several of its documents have it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.zeros(0, np.uint64)]
+            found = []
             for _, _, offsets, keys, _, starts, _ in _batch_slices(iter([batch]), kept):
                 codes, rows = _codes(keys, parts), np.searchsorted(offsets, starts, "right")
                 order = np.lexsort((rows, codes))
@@ -105,25 +116,22 @@ def _packed_anchors(kept, parts: int):
                 other = np.zeros(len(codes), bool)
                 other[1:] = ~new[1:] & (rows[1:] != rows[:-1])
                 found += [codes[new], np.unique(codes[other])]
-            codes = np.sort(np.concatenate(found))
-            again = np.zeros(len(codes), bool)
-            again[2:] = codes[2:] == codes[:-2]
-            codes = codes[~again]
-            part, at = np.unique(codes >> np.uint64(32), return_index=True)
-            packed = [x.astype("<u4").tobytes() for x in np.split(codes & LOW_WORD, at[1:])] if len(part) else []
-            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int64)), pa.array(packed, pa.binary())],
-                                             names=["part", "packed"])
+            yield _packed(found)
 
     return run
 
 
-def _repeated_anchors(rows: pa.Table) -> pa.Table:
-    """Keys of the anchors that occur twice in one part."""
+def _occurring_twice(rows: pa.Table) -> pa.Table:
+    """Keys of the codes that occur twice in one part."""
     low = np.sort(np.frombuffer(b"".join(rows["packed"].to_pylist()), "<u4")).astype(np.uint64)
     codes = np.unique(low[1:][low[1:] == low[:-1]]) | np.uint64(rows["part"][0].as_py()) << np.uint64(32)
     return pa.table({"key": pa.array(mix(codes).view(np.int64))})
 
 
+def _repeated(packed: DataFrame) -> DataFrame:
+    return packed.groupBy("part").applyInArrow(_occurring_twice, "key bigint")
+
+
 def _shared_slices(kept, shared, parts: int):
     """Hashes and places of the slices whose anchors may occur in several documents."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,50 +146,65 @@ def _shared_slices(kept, shared, parts: int):
     return run
 
 
-def _slice_bytes(kept, wanted):
-    """Bytes of the slices with wanted anchors; equal slices once per batch, with the smallest doc_id."""
+def _slice_bytes(kept, several, common, is_common: bool):
+    """Bytes of the slices of anchors with several; equal slices once per batch, with the smallest doc_id."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, data, offsets, keys, own, starts, ends in _batch_slices(batches, kept):
-            held = may_hold(wanted.value, keys)
-            first = doc_ids[np.searchsorted(offsets, starts[held], "right") - 1]
-            order = np.lexsort((first, own[held], keys[held]))
-            held, first = held[order], first[order]
-            new = np.ones(len(held), bool)
-            new[1:] = (keys[held[1:]] != keys[held[:-1]]) | (own[held[1:]] != own[held[:-1]])
-            held, first = held[new], first[new]
-            text = [data[a:b].tobytes() for a, b in zip(starts[held].tolist(), ends[held].tolist(), strict=True)]
-            yield pa.RecordBatch.from_arrays([
-                pa.array(keys[held].view(np.int64)), pa.array(own[held].view(np.int64)), pa.array(first),
-                pa.array(text, pa.binary())], names=["key", "own", "first", "slice"])
+        for batch in batches:
+            found = []
+            for doc_ids, data, offsets, keys, own, starts, ends in _batch_slices(iter([batch]), kept):
+                held = may_hold(several.value, keys)
+                held = held[np.isin(held, held[may_hold(common.value, keys[held])], invert=not is_common)]
+                first = doc_ids[np.searchsorted(offsets, starts[held], "right") - 1]
+                text = [data[a:b].tobytes() for a, b in zip(starts[held].tolist(), ends[held].tolist(), strict=True)]
+                found.append((keys[held].view(np.int64), own[held].view(np.int64), first, np.array(text, object)))
+            if not found:
+                continue
+            keys, own, first, text = (np.concatenate(x) for x in zip(*found, strict=True))
+            order = np.lexsort((first, own, keys))
+            new = np.ones(len(order), bool)
+            new[1:] = (np.diff(keys[order]) != 0) | (np.diff(own[order]) != 0)
+            order = order[new]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys[order]), pa.array(own[order]), pa.array(first[order]), pa.array(text[order], pa.binary())],
+                names=["key", "own", "first", "slice"])
 
     return run
 
 
-def _may_repeat(slices: list[bytes]) -> np.ndarray:
-    """Whether each slice has a window whose hash occurs again; the others share no more than an anchor."""
+def _window_hashes(slices: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of every window of the slices, the slice it lies in, and its start there."""
     data = np.frombuffer(b"".join(slices), np.uint8)
-    of = np.repeat(np.arange(len(slices)), [len(s) for s in slices])
-    hashes = np.concatenate([_run_hashes(*_sums(data[at:at + CHUNK + WINDOW - 1]), WINDOW)
-                             for at in range(0, len(data) - WINDOW + 1, CHUNK)])
+    sizes = np.array([len(s) for s in slices], np.int64)
+    of = np.repeat(np.arange(len(slices)), sizes)
+    hashes = np.concatenate([np.zeros(0, np.uint64), *[
+        _run_hashes(*_sums(data[at:at + CHUNK + WINDOW - 1]), WINDOW) for at in range(0, len(data) - WINDOW + 1, CHUNK)]])
     inside = np.flatnonzero(of[:len(hashes)] == of[WINDOW - 1:])
-    order = inside[np.argsort(hashes[inside])]
-    again = hashes[order[1:]] == hashes[order[:-1]]
-    out = np.zeros(len(slices), bool)
-    out[of[order[1:][again]]] = True
-    out[of[order[:-1][again]]] = True
-    return out
+    return hashes[inside], of[inside], inside - (np.cumsum(sizes) - sizes)[of[inside]]
+
+
+def _repeating_parts(slices: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of the part of each slice that holds all windows whose hashes occur again; empty if none does."""
+    hashes, of, start = _window_hashes(slices)
+    order = np.argsort(hashes)
+    again = np.zeros(len(order) + 1, bool)
+    again[1:-1] = hashes[order[1:]] == hashes[order[:-1]]
+    order = np.sort(order[again[1:] | again[:-1]])
+    low, high = np.zeros(len(slices), np.int64), np.zeros(len(slices), np.int64)
+    high[of[order]] = start[order] + WINDOW
+    low[of[order[::-1]]] = start[order[::-1]]
+    return low, high
 
 
 def _earlier_windows(rows: pd.DataFrame) -> pd.DataFrame:
     """The stretches of slices whose windows also start in slices of smaller doc_ids."""
     rows = rows.sort_values("first").drop_duplicates(["key", "own"], ignore_index=True)
-    several = rows["key"].duplicated(keep=False).to_numpy(copy=True)
-    if several.any():
-        several[several] = _may_repeat(rows["slice"][several].tolist())
+    rows = rows[rows["key"].duplicated(keep=False)].reset_index(drop=True)
+    low, high = _repeating_parts(rows["slice"].tolist())
     out = [[] for _ in range(len(rows))]
-    part = rows[several]
-    if len(part):
-        slices, first = part["slice"].tolist(), part["first"].to_numpy()
+    places = np.flatnonzero(high > low)
+    if len(places):
+        first, low = rows["first"].to_numpy()[places], low[places]
+        slices = [s[a:b] for s, a, b in zip(rows["slice"][places], low, high[places], strict=True)]
         lengths = np.array([len(s) for s in slices])
         begin = np.cumsum(lengths) - lengths
         text = b"".join(slices)
@@ -196,25 +219,54 @@ def _earlier_windows(rows: pd.DataFrame) -> pd.DataFrame:
         starts = np.flatnonzero(new)
         least = np.minimum.reduceat(first[of[order]], starts)[np.cumsum(new) - 1]
         earlier = np.sort(order[least < first[of[order]]])
-        places = np.flatnonzero(several)
         breaks = np.flatnonzero((np.diff(earlier) > 1) | (np.diff(of[earlier]) > 0)) + 1
         for run in np.split(earlier, breaks) if len(earlier) else []:
             k = of[run[0]]
-            out[places[k]].append({"a": int(run[0] - begin[k]), "b": int(run[-1] - begin[k]) + WINDOW})
-    found = pd.DataFrame({"key": rows["key"], "own": rows["own"], "earlier": out})
+            at = int(low[k] - begin[k])
+            out[places[k]].append({"a": at + int(run[0]), "b": at + int(run[-1]) + WINDOW})
+    found = pd.DataFrame({"key": rows["key"], "own": rows["own"], "first": rows["first"], "earlier": out})
     return found[[len(x) > 0 for x in out]]
 
 
+def _packed_windows(parts: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _packed([_codes(_window_hashes(batch.column("slice").to_pylist())[0], parts)])
+
+    return run
+
+
+def _shared_windows(shared, parts: int):
+    """Windows that may occur in several slices."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, of, start = _window_hashes(batch.column("slice").to_pylist())
+            held = may_hold(shared.value, mix(_codes(hashes, parts)))
+            of = pa.array(of[held])
+            yield pa.RecordBatch.from_arrays([
+                *[batch.column(name).take(of) for name in ("key", "own", "first")],
+                pa.array(start[held].astype(np.int32)), pa.array(hashes[held].view(np.int64))],
+                names=["key", "own", "first", "a", "window"])
+
+    return run
+
+
 def _earlier_common_windows(slices: DataFrame) -> DataFrame:
     """Like ``_earlier_windows``, without a task that needs all slices of an anchor."""
-    slices = slices.groupBy("key", "own").agg(F.min("first").alias("first"), F.first("slice").alias("slice"))
-    windows = (slices.select("key", "own", "first", "slice", F.explode(F.sequence(F.lit(0), F.length("slice") - WINDOW)).alias("a"))
-               .select("key", "own", "first", "a", F.xxhash64(F.substring("slice", F.col("a") + 1, F.lit(WINDOW))).alias("window")))
+    slices = land(slices.groupBy("key", "own").agg(F.min("first").alias("first"), F.first("slice").alias("slice")),
+                  "common-slices")
+    parts = 1 + slices.count() * WINDOW // COUNTED
+    shared = _table(land(_repeated(slices.mapInArrow(_packed_windows(parts), "part bigint, packed binary")), "repeated-windows"))
+    windows = slices.mapInArrow(_shared_windows(shared, parts), "key bigint, own bigint, first bigint, a int, window bigint")
     least = (windows.groupBy("key", "window").agg(F.min("first").alias("least"), F.max("first").alias("last"))
              .where("least < last").drop("last"))
     span = F.struct("a", (F.col("a") + WINDOW).alias("b"))
     return (windows.join(least, ["key", "window"]).where(F.col("least") < F.col("first"))
-            .groupBy("key", "own").agg(F.collect_list(span).alias("earlier")))
+            .groupBy("key", "own", "first").agg(F.collect_list(span).alias("earlier")))
+
+
+def _table(keys: DataFrame):
+    return keys.sparkSession.sparkContext.broadcast(bit_table(keys, bits_for(keys.count())))
 
 
 def _whole_copies(ids: DataFrame) -> DataFrame:
@@ -261,36 +313,30 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     Rows that repeat a doc_id count as one document. Other columns are ignored.
     """
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    spark = documents.sparkSession
-
-    def table(keys: DataFrame):
-        return spark.sparkContext.broadcast(bit_table(keys, bits_for(keys.count())))
-
     known = texts.where("doc_id is not null").withColumn("id_key", F.xxhash64("doc_id"))
     ids = known.select("doc_id", F.sha2("text", 256).alias("digest"), F.octet_length("text").alias("n")).where(F.col("n") >= WINDOW)
     ids = land(_whole_copies(ids), "text-copies")
-    kept = table(ids.where("not copy").select(F.xxhash64("doc_id").alias("key")))
+    kept = _table(ids.where("not copy").select(F.xxhash64("doc_id").alias("key")))
     parts = 1 + (ids.where("not copy").agg(F.sum("n")).first()[0] or 0) // COUNTED
-    repeated = land(known.mapInArrow(_packed_anchors(kept, parts), "part bigint, packed binary")
-                    .groupBy("part").applyInArrow(_repeated_anchors, "key bigint"), "repeated-anchors")
-    slices = land(known.mapInArrow(_shared_slices(kept, table(repeated), parts),
+    repeated = land(_repeated(known.mapInArrow(_packed_anchors(kept, parts), "part bigint, packed binary")), "repeated-anchors")
+    slices = land(known.mapInArrow(_shared_slices(kept, _table(repeated), parts),
                                    "key bigint, own bigint, doc_id bigint, start bigint, size int"), "slices")
     merged = land(slices.groupBy("key", "own").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")),
                   "merged-slices")
     several = land(merged.groupBy("key").count().where("count > 1"), "anchors-of-several-slices")
     shares = 1 + (several.agg(F.sum("count")).first()[0] or 0) // SHARE
-    held = land(known.mapInArrow(_slice_bytes(kept, table(several.select("key"))),
-                                 "key bigint, own bigint, first bigint, slice binary"), "slice-bytes")
-    common = several.where(F.col("count") > MOST).select("key")
-    earlier = held.join(common, "key", "left_anti").groupBy(F.pmod(F.hash("key"), F.lit(shares))).applyInPandas(
-        _earlier_windows, "key bigint, own bigint, earlier array<struct<a:int,b:int>>")
-    earlier = earlier.unionByName(_earlier_common_windows(held.join(common, "key", "left_semi")))
-    settled = land(merged.join(earlier, ["key", "own"], "left").where("first < last or earlier is not null").drop("last"),
-                   "settled-slices")
+    tables = _table(several.select("key")), _table(several.where(F.col("count") > MOST).select("key"))
+    rare, common = (known.mapInArrow(_slice_bytes(kept, *tables, is_common), "key bigint, own bigint, first bigint, slice binary")
+                    for is_common in (False, True))
+    earlier = rare.groupBy(F.pmod(F.hash("key"), F.lit(shares))).applyInPandas(
+        _earlier_windows, "key bigint, own bigint, first bigint, earlier array<struct<a:int,b:int>>")
+    earlier = land(earlier.unionByName(_earlier_common_windows(common)), "earlier-windows")
+    settled = merged.where("first < last").drop("last").unionByName(earlier, allowMissingColumns=True)
     whole = F.array(F.struct(F.lit(0).alias("a"), F.col("size").alias("b")))
     spans = (slices.join(settled, ["key", "own"])
-             .select("doc_id", "start", F.explode(F.when(F.col("doc_id") > F.col("first"), whole)
-                                                  .otherwise(F.col("earlier"))).alias("s"))
+             .select("doc_id", "start", F.explode(
+                 F.when(F.col("earlier").isNull() & (F.col("doc_id") > F.col("first")), whole)
+                 .when(F.col("doc_id") == F.col("first"), F.col("earlier"))).alias("s"))
              .select("doc_id", (F.col("start") + F.col("s.a")).alias("a"), (F.col("start") + F.col("s.b")).alias("b"))
              .unionByName(ids.where("copy").select("doc_id", F.lit(0).cast("bigint").alias("a"), F.col("n").cast("bigint").alias("b")))
              .groupBy("doc_id").agg(F.collect_list(F.struct("a", "b")).alias("spans")))
