@@ -11,20 +11,33 @@ from bizlink.session import cut_lineage
 def group_labels(links: DataFrame, left: str, right: str) -> DataFrame:
     """(left, group) of every ``left`` value; group is the smallest one reachable over ``links``.
 
-    Each pass takes the smallest label among all values that share a
-    ``right`` value, then that label's own label, so a long chain shortens by
-    half or more per pass. Only whether a label moved reaches the driver.
+    Values that share a ``right`` value are tied to the smallest of them. Each
+    pass then moves every tie down to the smallest value that its lower end is
+    tied to, and ties all that one value is tied to together, until each value
+    has one tie, to the end of its chain; so passes grow with the logarithm of
+    the longest chain. Joins are by sorting, since a table broadcast in every
+    pass would pile up on the driver; only whether ties can still move gets there.
     """
-    labels = links.select(left, F.col(left).alias("group")).distinct()
-    while True:
-        shared = links.join(labels, left).groupBy(right).agg(F.min("group").alias("near"))
-        near = links.join(shared, right).groupBy(left).agg(F.min("near").alias("near"))
-        own = labels.select(F.col(left).alias("near"), F.col("group").alias("far"))
-        passed = cut_lineage(labels.join(near, left).join(own, "near").select(
-            left, F.least("near", "far").alias("group"), F.col("group").alias("before")))
-        labels = passed.select(left, "group")
-        if passed.where("group <> before").isEmpty():
-            return labels
+    links = links.select(F.col(left).alias("high"), F.col(right).alias("by"))
+    lowest = links.groupBy("by").agg(F.min("high").alias("low"))
+    ties = cut_lineage(links.join(lowest.hint("merge"), "by").where("high > low").select("high", "low").distinct())
+    while not _is_settled(ties):
+        lowest = ties.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("lower"))
+        moved = ties.join(lowest.hint("merge"), "low", "left").select("high", F.coalesce("lower", "low").alias("low"))
+        lowest = moved.groupBy("high").agg(F.min("low").alias("lowest"))
+        together = moved.join(lowest.hint("merge"), "high").where("low > lowest").select("low", "lowest")
+        ties = cut_lineage(lowest.union(together).toDF("high", "low").distinct())
+    values = links.select("high").distinct()
+    return values.join(ties.hint("merge"), "high", "left").select(
+        F.col("high").alias(left), F.coalesce("low", "high").alias("group"))
+
+
+def _is_settled(ties: DataFrame) -> bool:
+    """Whether every value is tied to one lower value at most, which is tied to none."""
+    ends = ties.select(F.col("high").alias("value"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        ties.select("low", F.lit(0), F.lit(1)))
+    return ends.groupBy("value").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where(
+        "up > 1 or up = 1 and down = 1").isEmpty()
 
 
 def entity_groups(links: DataFrame) -> DataFrame:

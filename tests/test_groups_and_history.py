@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import random
 from datetime import date
 
+from bizlink.operators import groups
 from bizlink.operators.groups import entity_groups
 from bizlink.plans import group_jobs
 from bizlink.plans.history_jobs import revalidate_matches
+from bizlink.session import cut_lineage
 
 
 def test_chains_of_any_length_form_one_group(spark):
@@ -53,3 +56,13 @@ def test_stored_matches_are_rechecked(spark):
     assert got[2][0] == "Active" and got[2][2:] == (False, True, True)
     assert got[3] == (None, 1.0, True, False, True)
     assert got[4] == ("Cancelled", None, False, False, True)
+
+
+def test_long_shuffled_chain_takes_few_passes(spark, monkeypatch):
+    passes = []
+    monkeypatch.setattr(groups, "cut_lineage", lambda df: passes.append(1) or cut_lineage(df))
+    numbers = random.Random(4).sample(range(1000, 9999), 600)
+    links = [(str(n), f"s{i + j:03}") for i, n in enumerate(numbers) for j in (0, 1)]
+    labels = groups.group_labels(spark.createDataFrame(links, "abn string, domain string"), "abn", "domain").collect()
+    assert {(r.abn, r.group) for r in labels} == {(str(n), str(min(numbers))) for n in numbers}
+    assert len(passes) <= 10
