@@ -25,6 +25,7 @@ from bizlink.operators.cleaning import clean_registry
 from bizlink.operators.dedup import keep_first
 from bizlink.sources.tables import TABLE_COLUMNS
 from bizlink.streaming import versioned
+from bizlink.streaming.files import file_stream
 
 RESULT_COLUMNS = ["abn", *S.REGISTRY_ATTRS, "match_flag"]
 STATE_COLUMNS = [*S.REGISTRY_STORE_COLUMNS, "source_run_date", "source_order"]
@@ -74,19 +75,14 @@ def _merge_batch(initial: DataFrame, out_root: str, run_ts):
 
 
 def run_registry_stream(spark: SparkSession, source_dir: str, store: DataFrame, out_root: str,
-                        checkpoint_dir: str, pattern: str = "*.parquet", files_per_batch: int = 1,
+                        checkpoint_dir: str, pattern: str = "*.parquet", files_per_batch: int | None = None,
                         run_ts=None) -> DataFrame:
     """Merge every snapshot file available now into the stored register; return the store.
 
     Rerunning with the same ``checkpoint_dir`` and ``out_root`` resumes after
     the last committed batch. ``run_ts`` fixes the merge time (default: now).
     """
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(source_dir).schema
-    rows = (spark.readStream.schema(schema)
-                 .option("pathGlobFilter", pattern)
-                 .option("maxFilesPerTrigger", int(files_per_batch))
-                 .parquet(source_dir)
-                 .select(*TABLE_COLUMNS["abr_entries"]))
+    rows = file_stream(spark, source_dir, pattern, files_per_batch).select(*TABLE_COLUMNS["abr_entries"])
     query = (rows.writeStream
                  .option("checkpointLocation", checkpoint_dir)
                  .foreachBatch(_merge_batch(initial_state(store), out_root, run_ts))

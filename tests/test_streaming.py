@@ -103,3 +103,13 @@ def test_crawl_stream_compaction_keeps_the_table(spark, data_dir, tmp_path):
     assert_same(read_first_pages(spark, out), C.CRAWL_EXTRACT_SQL, root)
     compact_first_pages(spark, out)
     assert_same(read_first_pages(spark, out), C.CRAWL_EXTRACT_SQL, root)
+
+
+def test_small_register_files_share_one_merge(spark, data_dir, tmp_path):
+    from bizlink.streaming import versioned
+    root, src, out = f"{data_dir}/sf0.001", str(tmp_path / "src"), str(tmp_path / "out")
+    spark.read.parquet(f"{root}/abr_entries.parquet").repartition(4).write.parquet(src)
+    store = spark.read.parquet(f"{root}/abr_store.parquet")
+    final = run_registry_stream(spark, src, store, out, str(tmp_path / "ckpt"), run_ts=RUN_TS)
+    assert_same(final.select(*RESULT_COLUMNS), J.REGISTRY_STREAM_UPSERT_SQL, root)
+    assert versioned.latest_version(spark, out) == 0
