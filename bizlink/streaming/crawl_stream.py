@@ -26,26 +26,18 @@ from bizlink import config
 from bizlink.operators.cleaning import choose_shards
 from bizlink.sources.tables import TABLE_COLUMNS
 from bizlink.streaming import versioned
+from bizlink.streaming.files import file_stream
 
 KEYS = ["shard", "url_host_registered_domain"]
 
 
-def _index_schema(spark: SparkSession, source_dir: str, pattern: str):
-    return spark.read.option("pathGlobFilter", pattern).parquet(source_dir).schema
-
-
 def first_pages_stream(spark: SparkSession, source_dir: str, manifest: DataFrame,
                        pattern: str = "*.parquet", crawl: str = config.DEFAULT_CRAWL,
                        tlds: Iterable[str] = config.DEFAULT_TLDS,
                        max_shards: int = config.DEFAULT_MAX_SHARDS,
-                       mime: str = config.HTML_MIME, files_per_batch: int = 1) -> DataFrame:
+                       mime: str = config.HTML_MIME, files_per_batch: int | None = None) -> DataFrame:
     """Streaming frame of the smallest URL per (shard, domain) of the crawl index files."""
-    schema = _index_schema(spark, source_dir, pattern)
-    pages = (spark.readStream.schema(schema)
-                  .option("pathGlobFilter", pattern)
-                  .option("maxFilesPerTrigger", int(files_per_batch))
-                  .parquet(source_dir)
-                  .select(*TABLE_COLUMNS["cc_index"]))
+    pages = file_stream(spark, source_dir, pattern, files_per_batch).select(*TABLE_COLUMNS["cc_index"])
     shards = F.broadcast(choose_shards(manifest, crawl, max_shards)
                          .select(F.col("line_no").alias("shard")))
     kept = (pages.where((F.col("crawl") == crawl)
@@ -112,7 +104,7 @@ def compact_first_pages(spark: SparkSession, out_root: str, crawl: str = config.
 
 def run_first_pages(spark: SparkSession, source_dir: str, manifest: DataFrame, out_root: str,
                     checkpoint_dir: str, pattern: str = "*.parquet",
-                    crawl: str = config.DEFAULT_CRAWL, files_per_batch: int = 1) -> DataFrame:
+                    crawl: str = config.DEFAULT_CRAWL, files_per_batch: int | None = None) -> DataFrame:
     """Process every file available now, then return the result table.
 
     Rerunning with the same ``checkpoint_dir`` and ``out_root`` resumes where

@@ -113,3 +113,12 @@ def test_small_register_files_share_one_merge(spark, data_dir, tmp_path):
     final = run_registry_stream(spark, src, store, out, str(tmp_path / "ckpt"), run_ts=RUN_TS)
     assert_same(final.select(*RESULT_COLUMNS), J.REGISTRY_STREAM_UPSERT_SQL, root)
     assert versioned.latest_version(spark, out) == 0
+
+
+def test_small_crawl_files_share_one_batch(spark, data_dir, tmp_path):
+    from bizlink.streaming import versioned
+    root, src, out = f"{data_dir}/sf0.001", str(tmp_path / "src"), str(tmp_path / "out")
+    spark.read.parquet(f"{root}/cc_index.parquet").repartition(4).write.parquet(src)
+    manifest = spark.read.parquet(f"{root}/cc_manifest.parquet")
+    assert_same(run_first_pages(spark, src, manifest, out, str(tmp_path / "ckpt")), C.CRAWL_EXTRACT_SQL, root)
+    assert versioned.last_delta_batch(spark, out) == 0
