@@ -6,6 +6,7 @@ pairs are close, several tie exactly, and some share only common grams.
 
 from __future__ import annotations
 
+import itertools
 import random
 
 import pytest
@@ -108,6 +109,15 @@ def test_more_names_do_not_mean_a_larger_share_of_pairs(spark):
     assert shares[1] < 0.001 and shares[1] <= 2 * shares[0] + 1e-4
 
 
+def test_names_that_only_share_common_words_are_not_paired(spark):
+    words = ["amber", "canyon", "tiling", "quokka", "velvet", "freight", "lagoon", "bakery", "zephyr", "motors", "jarrah", "pluto"]
+    names = ["".join(x) for x in itertools.permutations(words, 3)]
+    left, right = (spark.createDataFrame([(n,) for n in names[k::2]], "name string") for k in (0, 1))
+    pairs, _ = threshold_candidates(left, right, 6 / 7)
+    close = trigram_threshold_top_k(left, right, len(names), 6 / 7)
+    assert pairs.count() <= 3 * close.count() + len(names)
+
+
 def test_threshold_search_rejects_zero_floor(spark):
     ldf = spark.createDataFrame([("acme",)], "name string")
     with pytest.raises(ValueError):
