@@ -139,6 +139,30 @@ def test_staged_search_equals_brute_force(spark, floors):
         assert [s for _, s, _ in got[name]] == pytest.approx([s for _, s, _ in rows], abs=1e-9)
 
 
+def test_few_pairs_of_a_block_are_scored_exactly():
+    import numpy as np
+
+    from bizlink.operators.knn import _best_k
+
+    rng = np.random.default_rng(3)
+    lefts, rights = (np.abs(rng.normal(size=(n, 12))) ** 3 for n in (300, 900))
+    lefts, rights = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in (lefts, rights))
+    scored = []
+
+    def chunks():
+        for start in range(0, 900, 300):
+            def exact(r, c, own=rights[start:start + 300]):
+                scored.append(len(r))
+                return np.einsum("ij,ij->i", lefts[r], own[c])
+            yield rights[start:start + 300].astype(np.float32), exact
+
+    rows, cols, vals = _best_k(lefts.astype(np.float32), chunks(), 5, 10, step=128)
+    full = np.round(lefts @ rights.T, 10)
+    assert cols.reshape(300, 5).tolist() == np.argsort(-full, axis=1, kind="stable")[:, :5].tolist()
+    assert rows.tolist() == np.repeat(np.arange(300), 5).tolist() and np.allclose(vals, full[rows, cols])
+    assert sum(scored) < 0.1 * full.size
+
+
 def test_block_top_k_matches_a_full_sort_with_ties():
     import numpy as np
 
