@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from bizlink.functions.text import has_domain_suffix, legal_name_key, normalize_domain
 from bizlink.operators.knn import search_vectors
 
 
@@ -19,3 +20,12 @@ def test_grams_are_computed_after_names_are_made_distinct(spark):
     assert "regexp_extract_all" in "".join(lines[:distinct + 1])
     assert "regexp_extract_all" not in "".join(lines[distinct + 1:])
     assert vectors.count() == 3
+
+
+def test_name_keys_and_domains_are_computed_once(spark):
+    rows = spark.range(1).select(F.concat(F.lit("Corner Bakery Pty "), "id").alias("name"),
+                                 F.concat("id", F.lit(".WWW.bakery.com.au")).alias("host"))
+    found = rows.select(legal_name_key("name").alias("key"), has_domain_suffix(normalize_domain("host")).alias("ok"))
+    assert _plan(found).count("regexp_extract_all") == 1
+    assert _plan(found).count("regexp_replace") == 1
+    assert found.collect() == [("cornerbakery0", True)]
