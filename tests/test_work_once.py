@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from bizlink.functions.text import has_domain_suffix, legal_name_key, normalize_domain
 from bizlink.operators.knn import search_vectors
+from bizlink.operators.linking import exact_match, unify_matches
 
 
 def _plan(df) -> str:
@@ -29,3 +30,17 @@ def test_name_keys_and_domains_are_computed_once(spark):
     assert _plan(found).count("regexp_extract_all") == 1
     assert _plan(found).count("regexp_replace") == 1
     assert found.collect() == [("cornerbakery0", True)]
+
+
+def test_unified_rows_are_joined_once(spark):
+    registry = spark.createDataFrame([("1", "cornerbakery"), ("2", "bluegumtiles")], "abn string, registry_key string")
+    web = spark.createDataFrame([("cornerbakery.au", "https://cornerbakery.au", "cornerbakery"),
+                                 ("bluegumtile.au", "https://bluegumtile.au", "bluegumtile")],
+                                "domain string, base_url string, web_key string")
+    fuzzy = spark.createDataFrame([("bluegumtiles", "bluegumtile", 0.95, 0.96, 0.9)],
+                                  "registry_key string, web_key string, match_score double, "
+                                  "semantic_score double, lexical_score double")
+    unified = unify_matches(exact_match(registry, web), fuzzy, web)
+    assert _plan(unified).count("Join ") == 1  # the number of matches, one row
+    assert {(r.abn, r.domain, r.total_matches) for r in unified.collect()} == {
+        ("1", "cornerbakery.au", 2), ("2", "bluegumtile.au", 2)}
