@@ -29,6 +29,7 @@ from bizlink.session import new_output_dir
 from bizlink.sources.tables import read_table
 
 END_ID = 2
+KNOWN_PIECES = 1_000_000
 BLOCK_SCHEMA = ("part bigint, block int, n_ids int, "
                 "documents array<struct<row:int,doc_id:bigint,piece:int,n:int>>, payload binary")
 PIECE_SCHEMA = "part bigint, row int, doc_id bigint, block int, n int, crc bigint"
@@ -61,46 +62,88 @@ def _ends_in_space(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     return _SPACE[a] | wide
 
 
+class Pieces:
+    """Ids of the pieces of text that this process has tokenized, by the hash of each piece."""
+
+    def __init__(self):
+        self.hashes = np.zeros(0, np.uint64)
+        self.begin, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.int32)
+
+    def missing(self, hashes: np.ndarray) -> np.ndarray:
+        """Which of the hashes are not known yet."""
+        if not len(self.hashes):
+            return np.ones(len(hashes), bool)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return self.hashes[at] != hashes
+
+    def add(self, hashes: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> None:
+        """Keep new pieces, whose ids stand end to end."""
+        together = np.concatenate([self.hashes, hashes])
+        order = np.argsort(together)
+        self.hashes = together[order]
+        self.begin = np.concatenate([self.begin, len(self.ids) + np.cumsum(counts) - counts])[order]
+        self.counts = np.concatenate([self.counts, counts])[order]
+        self.ids = np.concatenate([self.ids, ids])
+
+
+_pieces: dict[str, Pieces] = {}
+
+
+def _encode_pieces(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, path: str) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of each byte span end to end, and their numbers.
+
+    Spans that start with white space and do not end in it are encoded together, a few hundred at a time.
+    """
+    tokenizer, size = _tokenizer(path)
+    joined = _SPACE[data[starts]] & ~_ends_in_space(data, ends - 1)
+    whole = data.tobytes()
+    order = np.concatenate([np.flatnonzero(joined), np.flatnonzero(~joined)])
+    spans = [whole[a:b] for a, b in zip(starts[order].tolist(), ends[order].tolist(), strict=True)]
+    together = int(joined.sum())
+    texts = [b"".join(spans[k:min(k + 200, together)]).decode() for k in range(0, together, 200)]
+    texts += [x.decode() for x in spans[together:]]
+    found = [np.array(x.ids, np.int32) for k in range(0, len(texts), 50)
+             for x in tokenizer.encode_batch_fast(texts[k:k + 50], add_special_tokens=False)]
+    ids = np.concatenate([np.zeros(0, np.int32), *found])
+    last = np.searchsorted(np.cumsum(size[ids]), np.cumsum(ends[order] - starts[order])) + 1
+    counts = np.diff(last, prepend=0)
+    back = np.argsort(order)
+    begin, n = (last - counts)[back], counts[back]
+    return ids[np.repeat(begin - np.cumsum(n) + n, n) + np.arange(len(ids))], n
+
+
 def encode_texts(column: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of every text end to end, and the number of ids of each.
 
     A byte-level tokenizer never joins a character to the white space after
-    it, so a text can be cut there and equal pieces encoded once.
+    it, so a text can be cut there and equal pieces encoded once. Pieces stay
+    known to the process, up to ``KNOWN_PIECES``; then it starts afresh.
     """
-    tokenizer, size = _tokenizer(path)
     data, offsets = raw_bytes(column)
     if not len(data):
-        return np.zeros(0, np.int64), np.zeros(len(column), np.int64)
-    cut = _SPACE[data]
-    cut[1:] &= ~_SPACE[data[:-1]]
+        return np.zeros(0, np.int32), np.zeros(len(column), np.int64)
+    space = _SPACE[data]
+    cut = space.copy()
+    cut[1:] &= ~space[:-1]
     at = np.flatnonzero(cut)
-    at = at[at > 0]
-    at = at[~_ends_in_space(data, at - 1)]
-    starts = np.union1d(at, offsets[:-1][np.diff(offsets) > 0])
+    cut[at] = ~_ends_in_space(data, at - 1)
+    cut[offsets[:-1][np.diff(offsets) > 0]] = True
+    starts = np.flatnonzero(cut)
     ends = np.append(starts[1:], len(data))
-    _, first, of = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-    joined = _SPACE[data[starts[first]]] & ~_ends_in_space(data, ends[first] - 1)
-    whole = data.tobytes()
-    ids, counts = [], np.zeros(len(first), np.int64)
-    order = np.concatenate([np.flatnonzero(joined), np.flatnonzero(~joined)])
-    together = order[:joined.sum()]
-    for k in range(0, len(together), 5000):
-        own = together[k:k + 5000]
-        spans = [whole[starts[i]:ends[i]] for i in first[own]]
-        found = np.array(tokenizer.encode(b"".join(spans).decode(), add_special_tokens=False).ids, np.int64)
-        edges = np.searchsorted(np.cumsum(size[found]), np.cumsum([len(x) for x in spans])) + 1
-        counts[own] = np.diff(edges, prepend=0)
-        ids.append(found)
-    alone = [whole[starts[i]:ends[i]].decode() for i in first[order[len(together):]]]
-    for k, found in zip(order[len(together):], tokenizer.encode_batch(alone, add_special_tokens=False), strict=True):
-        counts[k] = len(found.ids)
-        ids.append(np.array(found.ids, np.int64))
-    begin = np.zeros(len(first), np.int64)
-    begin[order] = np.cumsum(counts[order]) - counts[order]
-    n = counts[of]
+    hashes, first, of = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+    known = _pieces.setdefault(path, Pieces())
+    new = known.missing(hashes)
+    if len(known.hashes) + new.sum() > KNOWN_PIECES:
+        known = _pieces[path] = Pieces()
+        new[:] = True
+    known.add(hashes[new], *_encode_pieces(data, starts[first[new]], ends[first[new]], path))
+    at = np.searchsorted(known.hashes, hashes)
+    n = known.counts[at][of]
     total = np.concatenate([[0], np.cumsum(n)])
-    out = np.concatenate(ids)[np.repeat(begin[of] - total[:-1], n) + np.arange(total[-1])]
-    return out, np.diff(total[np.searchsorted(starts, offsets)])
+    out = np.repeat(known.begin[at][of] - total[:-1], n)
+    out += np.arange(total[-1])
+    return known.ids[out], np.diff(total[np.searchsorted(starts, offsets)])
 
 
 def _write_blocks(path: str, block_ids: int):
