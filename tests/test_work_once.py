@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from bizlink.functions.text import has_domain_suffix, legal_name_key, normalize_domain
+from bizlink.operators.cleaning import check_web_rows, valid_registry_rows
 from bizlink.operators.knn import search_vectors
 from bizlink.operators.linking import exact_match, unify_matches
 
@@ -32,6 +33,24 @@ def test_name_keys_and_domains_are_computed_once(spark):
     assert found.collect() == [("cornerbakery0", True)]
 
 
+def test_cleaned_values_are_not_computed_again_by_filters(spark):
+    entries = spark.createDataFrame(
+        [("11 222 333 444", " Corner Bakery Pty ", "PRV", "ACT", "800", "nt", "20230822"),
+         ("11 222 333 445", "Corner Bakery", "PRV", "ACT", "800", "nt", "20230231")],
+        "abn string, entity_name string, entity_type string, entity_status string, postcode string, "
+        "state string, start_date string")
+    valid = valid_registry_rows(entries)
+    assert _plan(valid).count("regexp_extract_all") == 1
+    assert [(r.abn, r.entity_name, r.registry_key) for r in valid.collect()] == [
+        ("11222333444", "Corner Bakery Pty", "cornerbakery")]
+    pages = spark.createDataFrame([("https://corner-bakery.com.au/x", "www.corner-bakery.com.au"),
+                                   ("ftp://corner-bakery.com.au/x", "corner-bakery.com.au")],
+                                  "url string, url_host_registered_domain string")
+    sites = check_web_rows(pages).where("rejected_by IS NULL")
+    assert _plan(sites).count("split(") == 1
+    assert [(r.domain, r.web_key) for r in sites.collect()] == [("corner-bakery.com.au", "corner bakery")]
+
+
 def test_unified_rows_are_joined_once(spark):
     registry = spark.createDataFrame([("1", "cornerbakery"), ("2", "bluegumtiles")], "abn string, registry_key string")
     web = spark.createDataFrame([("cornerbakery.au", "https://cornerbakery.au", "cornerbakery"),
